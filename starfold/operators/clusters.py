@@ -55,5 +55,6 @@ def cluster_shares(profiles: DataFrame, k: int, seed: int) -> DataFrame:
     mean = vector_to_array(Summarizer.mean(F.col("features"))).alias("mean")
     squares = F.zip_with("shares", "mean", lambda own, usual: (own - usual) * (own - usual))
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
-    centred = lookup(assigned.drop("features"), assigned.groupBy("cluster_id").agg(mean), ["cluster_id"])
+    means = assigned.groupBy("cluster_id").agg(mean)
+    centred = lookup(assigned.drop("features"), means, ["cluster_id"])
     return centred.select("rater_id", "n_ratings", "cluster_id", distance.alias("distance"))

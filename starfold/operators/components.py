@@ -47,7 +47,7 @@ def smallest_reachable(edges: DataFrame) -> Measured | None:
         trees = jumped
 
     ends = _moved(_moved(edges, "high", trees), "low", trees)
-    between = ends.select(F.greatest("high", "low").alias("high"), F.least("high", "low").alias("low"))
+    between = ends.select(F.greatest("high", "low"), F.least("high", "low")).toDF("high", "low")
     above = smallest_reachable(materialize(between.distinct()))
     if above is None:
         return trees

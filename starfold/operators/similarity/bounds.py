@@ -19,7 +19,15 @@ from starfold.functions.columns import constant
 from starfold.operators.similarity.kernels import Goal
 
 # How a section sums up its raters' traits, so that the bounds hold for every one of them.
-_EXTREMES = {"pivot": min, "peak": max, "mass": max, "negative": max, "top": max, "bottom": min}
+_EXTREMES = {
+    "pivot": min,
+    "peak": max,
+    "mass": max,
+    "negative": max,
+    "top": max,
+    "bottom": min,
+    "norm": min,
+}
 _SUMMARY = f"struct<section: int, {', '.join(name + ': double' for name in _EXTREMES)}>"
 
 # Traits are banded on a logarithmic scale. There are at most 2 * _BANDS ** 2 cells.
@@ -28,7 +36,7 @@ _BANDS_PER_DOUBLING = 6
 
 
 def traits(pivot_movie: int) -> dict[str, Column]:
-    """The traits of a rating vector, and its ``top`` and ``bottom`` rating."""
+    """The traits of a rating vector, its ``top`` and ``bottom`` rating, and its ``norm``."""
     ratings, norm = F.col("ratings"), F.col("norm")
     top, bottom = F.array_max(ratings), F.array_min(ratings)
     of_pivot = F.get(ratings, (F.array_position("movie_ids", F.lit(pivot_movie)) - 1).cast("int"))
@@ -40,6 +48,7 @@ def traits(pivot_movie: int) -> dict[str, Column]:
         "negative": F.when(bottom < 0, below_zero / norm).otherwise(0.0),
         "top": top,
         "bottom": bottom,
+        "norm": norm,
     }
 
 
@@ -52,8 +61,8 @@ class Sections:
     summaries: Column
 
 
-def cut_sections(raters: DataFrame, goal: Goal, pivot_movie: int, block_size: int) -> Sections:
-    """Group raters of like traits. Neighbouring small cells share a section of one block."""
+def cut_sections(raters: DataFrame, goal: Goal, pivot_movie: int, section_size: int) -> Sections:
+    """Group raters of like traits. Neighbouring small cells share a section."""
     of_rater = traits(pivot_movie)
     telling = of_rater["pivot" if goal.weighting == "distance" else "peak"]
     scale = _band(of_rater["top"] / _BANDS) * 2 + (of_rater["bottom"] < 0).cast("int")
@@ -66,7 +75,7 @@ def cut_sections(raters: DataFrame, goal: Goal, pivot_movie: int, block_size: in
 
     sizes, summaries, section_of_cell = [], [], [0] * (2 * _BANDS**2)
     for one in sorted(cells.collect()):
-        if not sizes or sizes[-1] + one["size"] > block_size:
+        if not sizes or sizes[-1] + one["size"] > section_size:
             summaries.append({"section": len(sizes)} | {name: one[name] for name in _EXTREMES})
             sizes.append(0)
         for name, extreme in _EXTREMES.items():

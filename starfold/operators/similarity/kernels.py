@@ -5,6 +5,7 @@ each person's or movie's short list.
 """
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,9 @@ from starfold import rules
 
 SCORE_STEP = 10.0**-rules.DECIMALS
 # Raters tried first, to learn how good a product has to be before the others are expanded.
-_PROBE = 48
+_PROBE = 64
+# From this share of filled entries on, a dense row is added faster than a sparse one.
+_DENSE_FROM = 0.15
 
 FINDINGS = pa.schema(
     {
@@ -23,6 +26,7 @@ FINDINGS = pa.schema(
         "item_id": pa.int64(),
         "score": pa.float64(),
         "rater_id": pa.int64(),
+        "rater_norm": pa.float64(),
         "rating": pa.float64(),
         "cosine": pa.float64(),
         "n_shared": pa.int64(),
@@ -55,28 +59,43 @@ class Goal:
 
 
 class SparseRows:
-    """A sparse matrix that hands out whole rows."""
-
-    def __init__(self, rows: np.ndarray, columns: np.ndarray, values: np.ndarray, n_rows: int):
-        order = np.argsort(rows, kind="stable")
-        columns, values = columns[order], values[order]
-        self.lengths = np.bincount(rows, minlength=n_rows)
-        ends = np.cumsum(self.lengths).tolist()
-        spans = [slice(start, end) for start, end in zip([0, *ends], ends)]
-        self._columns = [columns[span] for span in spans]
-        self._values = [values[span] for span in spans]
-
-    def take(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The columns and values of the given rows, end to end."""
-        picked = rows.tolist()
+    """A sparse matrix of the given shape, with its entries in order of their rows."""
+
+    def __init__(self, rows: np.ndarray, columns: np.ndarray, values: np.ndarray, shape: tuple):
+        if np.any(rows[1:] < rows[:-1]):
+            # NumPy sorts 16-bit keys by radix, which is several times faster.
+            rows = rows.astype(np.min_scalar_type(shape[0]))
+            order = np.argsort(rows, kind="stable")
+            rows, columns, values = rows[order], columns[order], values[order]
+        self.columns, self.values, self.width = columns, values, shape[1]
+        self.starts = np.searchsorted(rows, np.arange(shape[0] + 1, dtype=rows.dtype))
+        self.lengths = np.diff(self.starts)
+        self._spans = [slice(*span) for span in pairwise(self.starts.tolist())]
+        self._dense: dict[int, np.ndarray] = {}
+
+    def row(self, row: int) -> tuple[np.ndarray, np.ndarray]:
+        """The columns and values of one row."""
+        return self.columns[self._spans[row]], self.values[self._spans[row]]
+
+    def take(self, rows: np.ndarray, per_row: np.ndarray) -> tuple[np.ndarray, ...]:
+        """For each entry of the given rows: its row's number in ``per_row``, column and value."""
+        spans = [slice(0), *map(self._spans.__getitem__, rows.tolist())]
         return (
-            np.concatenate([np.empty(0, np.intp), *map(self._columns.__getitem__, picked)]),
-            np.concatenate([np.empty(0), *map(self._values.__getitem__, picked)]),
+            np.repeat(per_row, self.lengths[rows]),
+            np.concatenate([self.columns[span] for span in spans]),
+            np.concatenate([self.values[span] for span in spans]),
         )
 
-    def spread(self, rows: np.ndarray, per_row: np.ndarray) -> np.ndarray:
-        """Repeat one number per row so that it lines up with ``take(rows)``."""
-        return np.repeat(per_row, self.lengths[rows])
+    def weighted_sum(self, rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """The sum of the rows times their weights. Well-filled rows are kept dense for this."""
+        is_filled = self.lengths[rows] > self.width * _DENSE_FROM
+        weight, columns, values = self.take(rows[~is_filled], weights[~is_filled])
+        total = np.bincount(columns, weight * values, self.width).astype(float, copy=False)
+        for row, weight in zip(rows[is_filled].tolist(), weights[is_filled].tolist()):
+            if row not in self._dense:
+                self._dense[row] = np.bincount(*self.row(row), self.width)
+            total += weight * self._dense[row]
+        return total
 
 
 def flat(table: pa.Table, name: str) -> np.ndarray:
@@ -86,7 +105,21 @@ def flat(table: pa.Table, name: str) -> np.ndarray:
 
 def owners(table: pa.Table, name: str) -> np.ndarray:
     """The row number of each element of ``flat``."""
-    return np.repeat(np.arange(table.num_rows), pc.list_value_length(table[name]).to_numpy())
+    lengths = pc.list_value_length(table[name]).to_numpy()
+    return np.repeat(np.arange(table.num_rows, dtype=np.int32), lengths)
+
+
+def numbered(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ids in ascending order, and each given id's place among them."""
+    distinct = pc.unique(ids).sort()
+    return distinct.to_numpy(), pc.index_in(ids, distinct).to_numpy()
+
+
+def places_in(ascending: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of the ids occur in a sorted array, and where those are."""
+    places = np.searchsorted(ascending, ids).clip(max=len(ascending) - 1)
+    occurs = ascending[places] == ids
+    return occurs, places[occurs]
 
 
 def rounded(numbers: np.ndarray) -> np.ndarray:
@@ -102,9 +135,9 @@ def kth_largest(numbers: np.ndarray, k: int) -> float:
 
 def best_places(scores: np.ndarray, k: int, floor: float) -> np.ndarray:
     """Where the ``k`` best scores are once rounded, ties by place, none below ``floor``."""
-    near = np.flatnonzero(scores >= floor - SCORE_STEP / 2)
-    near = near[scores[near] >= kth_largest(scores[near], k) - SCORE_STEP]
-    return near[np.argsort(-rounded(scores[near]), kind="stable")[:k]]
+    near = np.flatnonzero(scores >= max(floor, kth_largest(scores, k)) - SCORE_STEP)
+    levels = rounded(scores[near])
+    return near[np.argsort(-levels, kind="stable")[: min(k, np.count_nonzero(levels >= floor))]]
 
 
 def stack(pieces: list[tuple], schema: pa.Schema) -> pa.Table:
@@ -121,38 +154,76 @@ class _RaterBlock:
         raters = raters.sort_by("rater_id")
         self.rater_ids, self.norms = raters["rater_id"].to_numpy(), raters["norm"].to_numpy()
         rater, ratings = owners(raters, "ratings"), flat(raters, "ratings")
-        self.movie_ids, movie = np.unique(flat(raters, "movie_ids"), return_inverse=True)
-        self.by_rater = SparseRows(rater, movie, ratings, len(self.rater_ids))
-        self.by_movie = SparseRows(movie, rater, ratings, len(self.movie_ids))
-        starts = np.cumsum(self.by_rater.lengths) - self.by_rater.lengths
-        self.highest = np.maximum.reduceat(ratings, starts)
-        self.lowest = np.minimum.reduceat(ratings, starts)
-
-    def best_movies(self, weights: np.ndarray, seen: np.ndarray, k: int, floor: float) -> tuple:
-        """The best unseen movies with their scores, deciding raters and those raters' ratings."""
-        unseen = np.ones(len(self.movie_ids), bool)
-        unseen[seen] = False
-
-        def products(raters: np.ndarray, floor: float) -> tuple:
-            movie, rating = self.by_rater.take(raters)
-            rater = self.by_rater.spread(raters, raters)
-            score = rounded(weights[rater] * rating)
-            counts = np.flatnonzero((score >= floor) & (score != 0) & unseen[movie])
-            best = np.full(len(unseen), -np.inf)
-            np.maximum.at(best, movie[counts], score[counts])
-            floor = max(floor, kth_largest(best[best > -np.inf], k))
-            top = counts[score[counts] >= np.maximum(best[movie[counts]], floor)]
-            return floor, movie[top], score[top], rater[top], rating[top]
-
-        reach = np.maximum(weights * self.highest, weights * self.lowest)
-        raters = np.flatnonzero((reach >= floor - SCORE_STEP) & (weights != 0))
-        if len(raters) > _PROBE:
-            floor, *_ = products(raters[np.argpartition(-reach[raters], _PROBE)[:_PROBE]], floor)
-            raters = raters[reach[raters] >= floor - SCORE_STEP]
-        _, movie, score, rater, rating = products(raters, floor)
-        _, first = np.unique(movie, return_index=True)
-        top = first[np.argsort(-score[first], kind="stable")[:k]]
-        return self.movie_ids[movie[top]], score[top], rater[top], rating[top]
+        self.movie_ids, movie = numbered(flat(raters, "movie_ids"))
+        shape = len(self.rater_ids), len(self.movie_ids)
+        self.by_rater = SparseRows(rater, movie, ratings, shape)
+        self.by_movie = SparseRows(movie, rater, ratings, shape[::-1])
+        self.highest = np.maximum.reduceat(ratings, self.by_rater.starts[:-1])
+        self.lowest = np.minimum.reduceat(ratings, self.by_rater.starts[:-1])
+        is_top = np.flatnonzero(ratings == self.highest[rater])
+        self.favorites = SparseRows(rater[is_top], movie[is_top], ratings[is_top], shape)
+
+    def best_movies(self, weights: np.ndarray, is_seen: np.ndarray, k: int, floor: float) -> tuple:
+        """The best unseen movies, their scores, their deciding raters and those raters' ratings."""
+
+        def ranked(rater: np.ndarray, movie: np.ndarray, rating: np.ndarray) -> tuple:
+            near = np.flatnonzero(weights[rater] * rating >= floor - SCORE_STEP)
+            rater, movie, rating = rater[near], movie[near], rating[near]
+            score, best = rounded(weights[rater] * rating), np.full(len(is_seen), floor)
+            top = np.flatnonzero((score != 0) & ~is_seen[movie])
+            np.maximum.at(best, movie[top], score[top])
+            top = top[score[top] == best[movie[top]]]
+            top = top[np.lexsort((rater[top], movie[top], -score[top]))]
+            top = top[np.diff(movie[top], prepend=-1) != 0][:k]
+            return movie[top], score[top], rater[top], rating[top]
+
+        reach = weights * self.highest
+        if weights.min() < 0:
+            reach = np.maximum(reach, weights * self.lowest)
+        floor = self._raised(floor, reach, weights, is_seen, k)
+        raters = np.flatnonzero(reach >= floor - SCORE_STEP)
+        raters = raters[weights[raters] != 0]
+        only_ties = rounded(reach[raters]) <= floor
+        if np.count_nonzero(only_ties) <= _PROBE:
+            return ranked(*self.by_rater.take(raters, raters))
+
+        # Many raters can do no more than tie, and ties go to small ids. So read their ratings
+        # in order of movie, and stop where no further movie could get on the list.
+        better = self.by_rater.take(raters[~only_ties], raters[~only_ties])
+        can_tie, n_movies = np.zeros(len(weights), bool), k
+        can_tie[raters[only_ties]] = True
+        while True:
+            n_movies = min(3 * n_movies, len(is_seen))
+            at = np.flatnonzero(can_tie[self.by_movie.columns[: self.by_movie.starts[n_movies]]])
+            movie = np.searchsorted(self.by_movie.starts, at, "right") - 1
+            ties = self.by_movie.columns[at], movie, self.by_movie.values[at]
+            movie, score, *_ = found = ranked(*map(np.concatenate, zip(better, ties)))
+            n_settled = np.count_nonzero((score > floor) | (movie < n_movies))
+            if n_settled == k or n_movies == len(is_seen):
+                return found
+
+    def _raised(
+        self, floor: float, reach: np.ndarray, weights: np.ndarray, is_seen: np.ndarray, k: int
+    ) -> float:
+        """A score that ``k`` movies are sure to have, from the top raters' favourite movies."""
+        n_raters = _PROBE
+        while (enough := kth_largest(reach, n_raters)) > floor:
+            above, level = np.flatnonzero(reach > enough), np.flatnonzero(reach == enough)
+            raters = np.concatenate([above, level])[:n_raters]
+            weight, movie, rating = self.favorites.take(raters, weights[raters])
+            best = np.full(len(is_seen), -np.inf)
+            np.maximum.at(best, movie, weight * rating)
+            scores = rounded(best[(best > -np.inf) & ~is_seen])
+            if np.count_nonzero(scores) >= k:
+                return max(floor, kth_largest(scores[scores != 0], k))
+            n_raters *= 4
+        return floor
+
+    def n_shared(self, raters: np.ndarray, is_seen: np.ndarray) -> np.ndarray:
+        """How many of the seen movies each of these raters rated."""
+        distinct, place = np.unique(raters, return_inverse=True)
+        rater, movie, _ = self.by_rater.take(distinct, np.arange(len(distinct)))
+        return np.bincount(rater[is_seen[movie]], minlength=len(distinct))[place]
 
 
 def search_tile(goal: Goal, queries: pa.Table, raters: pa.Table) -> pa.Table:
@@ -160,29 +231,25 @@ def search_tile(goal: Goal, queries: pa.Table, raters: pa.Table) -> pa.Table:
     if not queries.num_rows or not raters.num_rows:
         return FINDINGS.empty_table()
     block, pieces = _RaterBlock(raters), []
-    movie_ids, width = flat(queries, "movie_ids"), len(block.rater_ids)
-    known = np.isin(movie_ids, block.movie_ids)
-    vectors = SparseRows(
-        owners(queries, "ratings")[known],
-        np.searchsorted(block.movie_ids, movie_ids[known]),
-        flat(queries, "ratings")[known],
-        queries.num_rows,
-    )
+    known, movie = places_in(block.movie_ids, flat(queries, "movie_ids"))
+    query, ratings = owners(queries, "ratings")[known], flat(queries, "ratings")[known]
+    vectors = SparseRows(query, movie, ratings, (queries.num_rows, len(block.movie_ids)))
     headers = zip(*(queries[name].to_pylist() for name in ("query_id", "norm", "floor")))
     for row, (query_id, norm, floor) in enumerate(headers):
-        seen, own = vectors.take(np.array([row]))
-        sharers, theirs = block.by_movie.take(seen)
-        dots = np.bincount(sharers, theirs * block.by_movie.spread(seen, own), width)
-        cosines = dots / (norm * block.norms)
+        seen, own = vectors.row(row)
+        is_seen = np.zeros(vectors.width, bool)
+        is_seen[seen] = True
+        cosines = block.by_movie.weighted_sum(seen, own) / (norm * block.norms)
         weights = goal.weight(cosines)
         if goal.items == "movies":
-            item_ids, scores, rater, ratings = block.best_movies(weights, seen, goal.k, floor)
+            movie, scores, rater, ratings = block.best_movies(weights, is_seen, goal.k, floor)
+            item_ids = block.movie_ids[movie]
         else:
             rater = best_places(weights, goal.k, floor)
             item_ids, scores = block.rater_ids[rater], rounded(weights[rater])
             ratings = np.ones(len(rater))
         if n := len(rater):
             listed = np.full(n, query_id), np.arange(1, n + 1, dtype=np.int32), item_ids, scores
-            n_shared = np.bincount(sharers, minlength=width)[rater]
-            pieces.append((*listed, block.rater_ids[rater], ratings, cosines[rater], n_shared))
+            decided = block.rater_ids[rater], block.norms[rater], ratings, cosines[rater]
+            pieces.append((*listed, *decided, block.n_shared(rater, is_seen)))
     return stack(pieces, FINDINGS)

@@ -1,4 +1,4 @@
-"""Exact top-k search of the raters for many users at once.
+"""Top-k search of the raters for many users at once.
 
 Every rater counts for every user, also one who shares no movie with them. Rather than form
 those pairs, the search takes the raters in waves of ascending id, each many times larger
@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starfold.functions.columns import constant
+from starfold.functions.columns import constant, draw
 from starfold.operators.ranking import best_first, top_per_group
 from starfold.operators.similarity import bounds
 from starfold.operators.similarity.kernels import FINDINGS, SCORE_STEP, Goal, search_tile
@@ -21,18 +21,24 @@ from starfold.operators.similarity.tiles import Section, meet
 from starfold.sources.checkpoints import Measured, materialize, measure
 
 # The movies with the smallest ids, which win all ties, are looked at one by one.
-_FRONT_LENGTH = 1024
+_FRONT_LENGTH = 512
 # Bounds are widened by this share to cover floating-point error.
 _SAFETY = 1e-12
+# A number must exceed a score by half a step to be rounded above it, and come within half a
+# step to be rounded to it. Both margins err on the side of visiting.
+_TO_BEAT, _TO_TIE = 0.4 * SCORE_STEP, -0.6 * SCORE_STEP
+_INFINITY = float("inf")
 
 
 @dataclass(frozen=True)
 class Sizes:
-    """How the work is cut up. These change the cost of a search and never its result."""
+    """How the work is cut up. These change the cost of an exact search, never its result."""
 
-    block: int = 1 << 19
-    """Ratings of raters in one tile."""
-    batch: int = 1 << 18
+    block: int = 1 << 22
+    """Ratings of raters in one tile. A full block takes about 400 MB in its task."""
+    section: int = 1 << 20
+    """Ratings up to which unlike raters are put in one section."""
+    batch: int = 1 << 19
     """Ratings of users in one tile."""
     growth: int = 12
     """The factor by which a wave multiplies the raters searched."""
@@ -53,8 +59,7 @@ class RaterIndex:
         self.vectors = self._first_wave.rows
         self._later_waves: list[DataFrame] = []
         self._sections: dict[tuple, bounds.Sections] = {}
-        while self._first_wave.totals["ratings"] > sizes.block and self._first_wave.count > 2:
-            self._split_first_wave()
+        self._cut_waves()
         if self._later_waves:
             self._pivot_movie, self._front = self._telling_movies()
 
@@ -67,21 +72,34 @@ class RaterIndex:
         """
         vectors = queries.rows.withColumnRenamed(queries.rows.columns[0], "query_id")
         everyone = vectors.withColumns({"section": F.lit(0), "floor": F.lit(_lowest_score(goal))})
-        only_section = Section(blocks=1, batches=queries.totals["ratings"] / self.sizes.batch)
-        raters = self._first_wave.rows.withColumn("section", F.lit(0))
-        found = _visit(goal, everyone, raters, [only_section])
+        shape = self._shape(self._first_wave.totals["ratings"], queries.totals["ratings"])
+        first_raters = self._first_wave.rows.withColumn("section", F.lit(0))
+        found = _visit(goal, everyone, first_raters, [shape])
+        if shape.blocks > 1:
+            found = _merged(found, goal)
         for wave in range(len(self._later_waves)):
-            found = materialize(found)
-            more = self._search_wave(wave, vectors, found, goal, tolerance)
-            found = _merged(found.unionByName(more), goal)
+            found, sections = materialize(found), self._sections_of(wave, goal)
+            visits = self._route(vectors, found, sections, goal, tolerance)
+            loads = dict(visits.groupBy("section").agg(F.sum("n_ratings")).collect())
+            shapes = [self._shape(size, loads.get(at, 0)) for at, size in enumerate(sections.sizes)]
+            found = _merged(found.unionByName(_visit(goal, visits, sections.raters, shapes)), goal)
         return found
 
-    def _split_first_wave(self) -> None:
-        raters, size = self._first_wave.rows, self._first_wave.totals["ratings"]
-        share = min(0.5, max(1 / self.sizes.growth, 0.8 * self.sizes.block / size))
-        cut = raters.agg(F.percentile_approx("rater_id", share)).first()[0]
-        self._later_waves.insert(0, raters.where(F.col("rater_id") > cut))
-        self._first_wave = hold_vectors(raters.where(F.col("rater_id") <= cut))
+    def _wave_order(self) -> Column:
+        return F.col("rater_id")
+
+    def _cut_waves(self) -> None:
+        """Take the last wave off the raters, again and again, until one block is left."""
+        order = self._wave_order()
+        while (size := self._first_wave.totals["ratings"]) > self.sizes.block:
+            raters = self._first_wave.rows
+            share = min(0.5, max(1 / self.sizes.growth, 0.8 * self.sizes.block / size))
+            cut = raters.agg(F.percentile_approx(order, share)).first()[0]
+            earlier = hold_vectors(raters.where(order <= cut))
+            if earlier.count == self._first_wave.count:
+                return
+            self._first_wave = earlier
+            self._later_waves.insert(0, raters.where(order > cut))
 
     def _telling_movies(self) -> tuple[int, list[dict]]:
         """The most rated movie, and the movies of smallest id with their top ratings."""
@@ -94,74 +112,102 @@ class RaterIndex:
         front = movies.orderBy("movie_id").limit(_FRONT_LENGTH).select("movie_id", "top")
         return pivot, [movie.asDict() for movie in front.collect()]
 
-    def _search_wave(
-        self, wave: int, vectors: DataFrame, found: DataFrame, goal: Goal, tolerance: float
-    ) -> DataFrame:
-        """What the raters of one later wave add to the lists ``found`` so far."""
+    def _sections_of(self, wave: int, goal: Goal) -> bounds.Sections:
         if (wave, goal.weighting) not in self._sections:
             self._sections[wave, goal.weighting] = bounds.cut_sections(
-                self._later_waves[wave], goal, self._pivot_movie, self.sizes.block
+                self._later_waves[wave], goal, self._pivot_movie, self.sizes.section
             )
-        sections = self._sections[wave, goal.weighting]
-
-        def is_needed(section: Column) -> Column:
-            user, floor = F.col("traits"), F.col("floor") + tolerance
-            reach = bounds.reach(goal, user, section)
-            reach += F.abs(reach) * _SAFETY
-            _, weight = bounds.weight_range(goal, user, section)
-            in_tie = F.least(reach, F.col("tie_rating") * weight * (1 + _SAFETY))
-            return (reach >= floor + 0.4 * SCORE_STEP) | (in_tie >= floor - 0.6 * SCORE_STEP)
-
+        return self._sections[wave, goal.weighting]
+
+    def _shape(self, of_raters: int, of_users: int) -> Section:
+        return Section(of_raters / self.sizes.block, of_users / self.sizes.batch)
+
+    def _route(
+        self,
+        vectors: DataFrame,
+        found: DataFrame,
+        sections: bounds.Sections,
+        goal: Goal,
+        tolerance: float,
+    ) -> DataFrame:
+        """One row per user and section that could change their list, with the list's floor."""
+        lists = found.groupBy("query_id").agg(*self._list_summary(goal))
         of_user = [trait.alias(name) for name, trait in bounds.traits(self._pivot_movie).items()]
+        needed = F.filter(sections.summaries, lambda one: self._is_needed(one, goal, tolerance))
         routed = materialize(
-            self._with_floors(vectors, found, goal)
-            .withColumn("traits", F.struct(*of_user))
-            .select(
-                *vectors.columns,
-                "floor",
-                F.filter(sections.summaries, is_needed)["section"].alias("sections"),
-            )
+            vectors.join(lists, "query_id", "left")
+            .withColumn("floor", F.coalesce("floor", F.lit(_lowest_score(goal))))
+            .withColumns({"traits": F.struct(*of_user), "tie_rating": self._tie_rating(goal)})
+            .select(*vectors.columns, "floor", needed["section"].alias("sections"))
         )
-        visits = routed.withColumn("section", F.explode("sections")).drop("sections")
-        loads = dict(visits.groupBy("section").agg(F.sum("n_ratings")).collect())
-        shapes = [
-            Section(size / self.sizes.block, loads.get(section, 0) / self.sizes.batch)
-            for section, size in enumerate(sections.sizes)
-        ]
-        return _visit(goal, visits, sections.raters, shapes)
+        return routed.withColumn("section", F.explode("sections")).drop("sections")
 
-    def _with_floors(self, vectors: DataFrame, found: DataFrame, goal: Goal) -> DataFrame:
-        """Add the score to beat, and the top rating of any item that would win a tie with it."""
+    def _list_summary(self, goal: Goal) -> list[Column]:
         is_last = F.col("list_rank") == goal.k
-        lists = found.groupBy("query_id").agg(
+        return [
             F.max(F.when(is_last, F.col("score"))).alias("floor"),
             F.max(F.when(is_last, F.col("item_id"))).alias("last_item"),
             F.collect_list("item_id").alias("listed"),
-        )
-        return (
-            vectors.join(lists, "query_id", "left")
-            .withColumn("floor", F.coalesce("floor", F.lit(_lowest_score(goal))))
-            .withColumn("tie_rating", self._tie_rating(goal))
-        )
+        ]
+
+    def _is_needed(self, section: Column, goal: Goal, tolerance: float) -> Column:
+        user, floor = F.col("traits"), F.col("floor") + tolerance
+        reach = bounds.reach(goal, user, section)
+        reach += F.abs(reach) * _SAFETY
+        _, weight = bounds.weight_range(goal, user, section)
+        reach_of_ties = F.least(reach, F.col("tie_rating") * weight * (1 + _SAFETY))
+        return (reach >= floor + _TO_BEAT) | (reach_of_ties >= floor + _TO_TIE)
 
     def _tie_rating(self, goal: Goal) -> Column:
-        """Infinite where any tie has to be followed up, and minus that where none has."""
-        unknown = F.lit(float("inf"))
+        """The top rating of any item that would get on a user's list by a mere tie.
+
+        Most lists on a large corpus consist of ties at the top of the scale, so this is what
+        settles them. It is infinite where unknown, and minus infinity if there is no such item.
+        """
         if goal.weighting == "similarity":
-            return unknown
+            return F.lit(_INFINITY)
         if goal.items == "raters":
-            return -unknown
+            return F.lit(-_INFINITY)
+
+        def is_rival(movie: Column) -> Column:
+            taken = [F.array_contains(ids, movie["movie_id"]) for ids in ("listed", "movie_ids")]
+            return (movie["movie_id"] < F.col("last_item")) & ~taken[0] & ~taken[1]
+
         front = constant(self._front, "array<struct<movie_id: bigint, top: double>>")
-        taken = F.concat("listed", "movie_ids")
-        ahead = F.filter(front, lambda movie: movie["movie_id"] < F.col("last_item"))
-        rivals = F.filter(ahead, lambda movie: ~F.array_contains(taken, movie["movie_id"]))
-        covered = (F.col("last_item") <= self._front[-1]["movie_id"]) & (F.col("floor") > 0)
-        return F.when(covered, F.coalesce(F.array_max(rivals["top"]), -unknown)).otherwise(unknown)
+        top = F.coalesce(F.array_max(F.filter(front, is_rival)["top"]), F.lit(-_INFINITY))
+        is_covered = (F.col("last_item") <= self._front[-1]["movie_id"]) & (F.col("floor") > 0)
+        return F.when(is_covered, top).otherwise(_INFINITY)
+
+
+class ApproximateRaterIndex(RaterIndex):
+    """Finds most of each user's nearest raters, with true cosines, for a part of the work.
+
+    Bounds exclude few raters from being similar, yet those with many ratings seldom are, and
+    they cost the most. Here the waves are drawn at random, so a user's neighbours so far are a
+    fair sample of those to come. The user skips raters whose vectors are longer than those of
+    all but a share ``miss`` of that sample, and so loses about that share of their list.
+    """
+
+    def __init__(self, vectors: DataFrame, miss: float, seed: int, sizes: Sizes = Sizes()):
+        self._miss, self._seed = miss, seed
+        super().__init__(vectors, sizes)
+
+    def _wave_order(self) -> Column:
+        return draw("waves", self._seed, "rater_id")
+
+    def _list_summary(self, goal: Goal) -> list[Column]:
+        longest = F.percentile_approx("rater_norm", 1 - self._miss)
+        limit = F.when(F.count("*") == goal.k, longest).alias("longest")
+        return [*super()._list_summary(goal), limit]
+
+    def _is_needed(self, section: Column, goal: Goal, tolerance: float) -> Column:
+        is_likely = section["norm"] <= F.coalesce("longest", F.lit(_INFINITY))
+        return is_likely & super()._is_needed(section, goal, tolerance)
 
 
 def _lowest_score(goal: Goal) -> float:
     """Neighbours need a positive cosine. Any other list takes any score."""
-    return SCORE_STEP if (goal.items, goal.weighting) == ("raters", "similarity") else -float("inf")
+    return SCORE_STEP if (goal.items, goal.weighting) == ("raters", "similarity") else -_INFINITY
 
 
 def _visit(goal: Goal, queries: DataFrame, raters: DataFrame, shapes: list[Section]) -> DataFrame:

@@ -15,8 +15,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from starfold.functions.columns import bucket, constant
 
-# With many tiles, each core gets at least this many tasks, which evens out their ends.
-_TASKS_PER_CORE = 2
+# Where tiles differ in cost, each core gets several tasks, which evens out their ends.
+_TASKS_PER_CORE = 3
 
 
 @dataclass(frozen=True)
@@ -31,7 +31,7 @@ def by_tile(rows: DataFrame, tiles: Column, n_tiles: int) -> GroupedData:
     """Copy each row to its array of ``tiles``, and deal the tiles out to tasks in turn."""
     spark = rows.sparkSession
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tasks = min(n_tiles, max(configured, _TASKS_PER_CORE * spark.sparkContext.defaultParallelism))
+    tasks = min(n_tiles, _TASKS_PER_CORE * (configured + spark.sparkContext.defaultParallelism))
     # A cogroup loses columns that its two sides inherit from one table, so they are renewed.
     renewed = [F.col(name).alias(name) for name in rows.columns]
     return (
@@ -54,13 +54,14 @@ def meet(
     Both sides have their id first, and a column ``section`` that indexes ``sections``.
     Candidates of a section without queries are not shuffled at all.
     """
+    # Batches are cut smaller than their limit where cores would otherwise stay idle.
     cores = queries.sparkSession.sparkContext.defaultParallelism
-    work = sum(ceil(one.blocks) * one.batches for one in sections)
+    wanted_tiles = cores if len(sections) == 1 else cores * _TASKS_PER_CORE
+    work = sum(one.blocks * one.batches for one in sections) or 1.0
     grid, n_tiles = [], 0
     for one in sections:
-        share = int(cores * (one.batches / work)) if work else 0
         blocks = max(1, ceil(one.blocks))
-        batches = max(ceil(one.batches), share)
+        batches = ceil(max(one.batches, wanted_tiles * (one.blocks * one.batches / work) / blocks))
         grid.append({"first": n_tiles, "blocks": blocks, "batches": batches})
         n_tiles += blocks * batches
 

@@ -25,12 +25,13 @@ def apply_feedback(spark: SparkSession, tables: str, store: str | None = None) -
 
 
 def rating_history(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
-    """Write ``rating_history``: for each event the rating before and after, and how long it held."""
+    """Write ``rating_history``: the rating before and after each event, and how long it held."""
     data = Store(spark, tables, store)
     events = feedback.event_steps(data.read("feedback_events")).distinct()
     logged = data.read_or_empty("rating_log", events.schema)
     stored = user_ratings_of(data).join(events.select(PAIR).distinct(), PAIR, "left_semi")
-    openings = feedback.opening_steps(stored.join(logged.select(PAIR).distinct(), PAIR, "left_anti"))
+    untouched = stored.join(logged.select(PAIR).distinct(), PAIR, "left_anti")
+    openings = feedback.opening_steps(untouched)
     unlogged = events.join(logged, "event_id", "left_anti")
     replayed = feedback.replay(logged.unionByName(unlogged).unionByName(openings))
     history = replayed.where(F.isnotnull("event_id")).select(
@@ -64,7 +65,8 @@ def feedback_changes(data: Store, events: DataFrame) -> dict[str, Change]:
 
     final = materialize(final.join(held.select(*PAIR, "rating_id"), PAIR, "left"))
     is_inserted = F.isnull("rating_id")
-    inserted = number_rows(final.where(is_inserted), PAIR, "rating_id", highest(stored, "rating_id"))
+    last_id = highest(stored, "rating_id")
+    inserted = number_rows(final.where(is_inserted), PAIR, "rating_id", last_id)
     rows = final.where(~is_inserted).unionByName(inserted)
 
     refused = feedback.refused_events(events)

@@ -24,7 +24,8 @@ new_movies AS (
 merged_movies AS (
     SELECT *, false AS is_new FROM movies
     UNION ALL
-    SELECT (SELECT coalesce(max(catalog_pos), 0) FROM movies) + row_number() OVER (ORDER BY line_no),
+    SELECT row_number() OVER (ORDER BY line_no)
+        + (SELECT coalesce(max(catalog_pos), 0) FROM movies),
         movie_id, movie_name, release_year, NULL, NULL, true
     FROM new_movies),
 merged_genres AS (

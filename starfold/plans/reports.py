@@ -14,7 +14,13 @@ from starfold.operators.catalog import catalog_entries, catalog_ids, genres_of
 from starfold.operators.joins import lookup
 from starfold.operators.ordering import first_per_key
 from starfold.operators.ranking import top_overall, top_per_group
-from starfold.operators.ratings import by_mean, complete_rows, movie_means, rating_counts, well_known
+from starfold.operators.ratings import (
+    by_mean,
+    complete_rows,
+    movie_means,
+    rating_counts,
+    well_known,
+)
 from starfold.operators.results import ranked_entries
 from starfold.plans.inputs import corpus_of, user_ratings_of
 from starfold.sources.checkpoints import materialize, measure
@@ -66,7 +72,7 @@ def genre_rating_trends(spark: SparkSession, tables: str, store: str | None = No
     """Track each genre's volume, audience, mean rating and share of ratings by year."""
     data = Store(spark, tables, store)
     year = F.year(from_epoch_seconds(F.col("epoch_seconds"))).alias("rating_year")
-    dated = corpus_of(data).select("rater_id", "movie_id", "rating", year).dropna(subset="rating_year")
+    dated = corpus_of(data).select("rater_id", "movie_id", "rating", year).dropna()
     # A rating counts towards its year's total under the first of its genres only.
     is_first = F.row_number().over(Window.partitionBy("movie_id").orderBy("genre")) == 1
     genres = genres_of(data.read("movie_genres")).withColumn("is_first", is_first)
@@ -118,7 +124,10 @@ def approx_audience_sizes(spark: SparkSession, tables: str, store: str | None =
     per_movie = materialize(
         complete_rows(data.read("corpus_ratings"), "rater_id")
         .groupBy("movie_id")
-        .agg(F.count("*").alias("n_rows"), F.hll_sketch_agg("rater_id", _SKETCH_BITS).alias("raters"))
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.hll_sketch_agg("rater_id", _SKETCH_BITS).alias("raters"),
+        )
     )
     merged = F.sum("n_rows").alias("n_rows"), F.hll_union_agg("raters").alias("raters")
     by_genre = per_movie.join(genres_of(data.read("movie_genres")), "movie_id")
@@ -165,7 +174,9 @@ def approx_activity_quantiles(
     )
 
 
-def recommendation_exposure(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
+def recommendation_exposure(
+    spark: SparkSession, tables: str, store: str | None = None
+) -> DataFrame:
     """Show how often and how high each catalog movie is recommended, next to its audience."""
     data = Store(spark, tables, store)
     listed = measure(

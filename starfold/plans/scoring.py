@@ -13,7 +13,7 @@ from starfold.operators.ordering import first_per_key, last_per_key
 from starfold.operators.ratings import active_ratings, complete_rows, rating_counts, rating_vectors
 from starfold.operators.recommending import best_movies, best_raters, index_raters
 from starfold.operators.similarity import movies
-from starfold.operators.similarity.search import RaterIndex
+from starfold.operators.similarity.search import ApproximateRaterIndex, RaterIndex
 from starfold.plans.inputs import corpus_of, user_ratings_of
 from starfold.session import side_by_side
 from starfold.sources.checkpoints import materialize
@@ -117,9 +117,10 @@ def score_profiles(
     scored = profiles.readable(checked)
     lists = materialize(profile_lists(scored, raters))
     answers = results.result_maps(scored.drop("pairs"), lists, "fetch_id")
+    answers = answers.withColumnRenamed("result", "recommendations")
     data.commit(
         {
-            "profile_results": Export(answers.withColumnRenamed("result", "recommendations"), "json"),
+            "profile_results": Export(answers, "json"),
             "unreadable_rating_lines": Replace(unreadable_lines),
             "unreadable_profiles": Replace(profiles.unreadable(checked)),
         }
@@ -143,6 +144,23 @@ def nearest_raters(
     return best_raters(user_ratings_of(data), _index(data), "similarity", k).drop("weight")
 
 
+def approx_nearest_raters(
+    spark: SparkSession,
+    tables: str,
+    store: str | None = None,
+    *,
+    k: int = rules.NEIGHBORS,
+    miss: float = 0.1,
+    seed: int = 0,
+) -> DataFrame:
+    """List nearly the most similar raters, giving up about a share ``miss`` of them for speed."""
+    data = Store(spark, tables, store)
+    vectors = rating_vectors(corpus_of(data), "rater_id", rules.ACTIVE_RATER_ABOVE)
+    raters = ApproximateRaterIndex(vectors, miss, seed)
+    nearest = best_raters(user_ratings_of(data), raters, "similarity", k)
+    return nearest.select("user_id", "list_rank", "rater_id", "cosine")
+
+
 def recommend_neighbor_mean(
     spark: SparkSession,
     tables: str,

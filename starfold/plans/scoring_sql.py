@@ -95,7 +95,8 @@ hidden AS (
     WHERE rating >= 4
     QUALIFY {rank("user_id", "epoch_seconds DESC, rating_id DESC")} = 1),
 asking AS (
-    SELECT * FROM own SEMI JOIN hidden USING (user_id) ANTI JOIN hidden h USING (user_id, movie_id)),
+    SELECT * FROM own
+    SEMI JOIN hidden USING (user_id) ANTI JOIN hidden h USING (user_id, movie_id)),
 {cosines("asking")},
 found AS (
     SELECT 'distance' AS weighting, * FROM ({lists("asking")})

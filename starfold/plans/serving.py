@@ -50,7 +50,8 @@ def recommendation_page(
 
     Movies outside the catalog are passed over. ``site`` is put before each IMDb path.
     """
-    return _write_pages(Store(spark, tables, store), site)
+    data = Store(spark, tables, store)
+    return _write_pages(data, seen_movies(data.read("user_ratings")), site)
 
 
 def feedback_to_pages(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
@@ -63,7 +64,7 @@ def feedback_to_pages(spark: SparkSession, tables: str, store: str | None = None
     data.commit(feedback_changes(data, data.read("feedback_events")))
     scored, _ = refresh_due_users(data)
     fresh = scored.select("user_id", F.lit(True).alias("is_fresh"))
-    shown = _write_pages(data).drop("link_path")
+    shown = _write_pages(data, user_ratings_of(data)).drop("link_path")
     return shown.join(fresh, "user_id", "left").fillna({"is_fresh": False})
 
 
@@ -83,7 +84,8 @@ def cold_start_fallback(spark: SparkSession, tables: str, store: str | None = No
     ratings = user_ratings_of(data)
     steps = next_steps(data.read("app_users"), ratings)
     waiting = steps.where(F.col("next_step") == "rate_more").select("user_id")
-    known = well_known(movie_means(corpus_of(data))).join(catalog_ids(data.read("movies")), "movie_id")
+    means = well_known(movie_means(corpus_of(data)))
+    known = means.join(catalog_ids(data.read("movies")), "movie_id")
     chart = number_rows(known, by_mean(), "position")
     shown = first_unseen(waiting, chart, ratings[["user_id", "movie_id"]], rules.PAGE_LENGTH, [])
     return shown.select("user_id", "movie_id", "slot", "mean_rating")
@@ -98,7 +100,8 @@ def exhausted_lists(spark: SparkSession, tables: str, store: str | None = None)
     )
     seen = seen_movies(data.read("user_ratings")).withColumn("seen", F.lit(True))
     known = catalog_ids(data.read("movies")).withColumn("known", F.lit(True))
-    marked = lookup(entries, known, ["movie_id"], "left").join(seen, ["user_id", "movie_id"], "left")
+    placed = lookup(entries, known, ["movie_id"], "left")
+    marked = placed.join(seen, ["user_id", "movie_id"], "left")
     is_left = F.isnotnull("movie_id") & F.isnull("seen")
     counts = marked.groupBy("user_id").agg(
         F.count("movie_id").alias("n_entries"),
@@ -109,8 +112,7 @@ def exhausted_lists(spark: SparkSession, tables: str, store: str | None = None)
     return counts.withColumn("needs_rescore", F.col("n_showable") < rules.PAGE_LENGTH)
 
 
-def _write_pages(data: Store, site: str = "") -> DataFrame:
+def _write_pages(data: Store, seen: DataFrame, site: str = "") -> DataFrame:
     entries = results.ranked_entries(data.read("app_users"))
-    seen = seen_movies(data.read("user_ratings"))
     pages = serving.pages(entries, seen, data.read("movies"), site=site)
     return data.put("recommendation_pages", pages)

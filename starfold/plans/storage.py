@@ -130,7 +130,12 @@ def publish_dataset(
 
 
 def sample_small_corpus(
-    spark: SparkSession, tables: str, store: str | None = None, *, share: float = 0.05, seed: int = 0
+    spark: SparkSession,
+    tables: str,
+    store: str | None = None,
+    *,
+    share: float = 0.05,
+    seed: int = 0,
 ) -> DataFrame:
     """Write ``small_corpus``, a rating file of whole raters drawn at random, for cheap scoring.
 

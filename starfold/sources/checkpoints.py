@@ -7,7 +7,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, AtomicType, DataType, NumericType, StringType
+from pyspark.sql.types import ArrayType, AtomicType, DataType, NumericType, StringType, StructType
 
 from starfold.sources import files
 
@@ -75,6 +75,8 @@ def _bytes(value: Column, kind: DataType) -> Column:
         content = F.octet_length(value)
     elif isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
         content = F.array_size(value) * _WORD
+    elif isinstance(kind, StructType):
+        content = sum(_bytes(value[field.name], field.dataType) for field in kind)
     elif isinstance(kind, AtomicType):
         return F.lit(_WORD)
     else:

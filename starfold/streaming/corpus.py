@@ -67,7 +67,8 @@ def stream_movie_stats(
             "movie_chart": Replace(chart.select("movie_id", "top_rank")),
         }
 
-    rows = complete_rows(read_stream(data, "corpus_ratings", feed), "rater_id").drop("epoch_seconds")
-    run(data, "movie_stats", first_arrivals(rows, ["rater_id", "movie_id"], "rating_id"), step, feed)
+    rows = complete_rows(read_stream(data, "corpus_ratings", feed), "rater_id")
+    ratings = first_arrivals(rows.drop("epoch_seconds"), ["rater_id", "movie_id"], "rating_id")
+    run(data, "movie_stats", ratings, step, feed)
     totals = data.read_or_empty("movie_totals", _TOTALS).drop("rating_sum")
     return totals.join(data.read_or_empty("movie_chart", _CHART), "movie_id", "left")

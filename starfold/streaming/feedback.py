@@ -82,8 +82,9 @@ def stream_rating_sessions(
     def step(steps: DataFrame) -> dict[str, Change]:
         rebuilt, reopened = steps, data.read_or_empty("rating_sessions", schema)
         if data.has("rating_sessions"):
-            reach = steps.groupBy("user_id").agg((F.min("ts") - seconds(SESSION_GAP)).alias("reach"))
-            reopened = lookup(reopened, reach, ["user_id"]).where(F.col("last_ts") >= F.col("reach"))
+            reach = (F.min("ts") - seconds(SESSION_GAP)).alias("reach")
+            of_senders = lookup(reopened, steps.groupBy("user_id").agg(reach), ["user_id"])
+            reopened = of_senders.where(F.col("last_ts") >= F.col("reach"))
             starts = measure(
                 reopened.groupBy("user_id").agg(F.min("first_ts").alias("since")),
                 earliest=F.min("since").cast("string"),

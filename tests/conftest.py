@@ -1,8 +1,10 @@
+import itertools
 import os
 
 import pytest
 
 from starfold.session import build_session
+from starfold.sources import files
 from tests.hostile import hostile_rows
 from tests.support import write_tables
 
@@ -48,6 +50,25 @@ def store(tmp_path):
     return str(tmp_path / "store")
 
 
+@pytest.fixture
+def stop_at_commit(monkeypatch):
+    """Makes a job stop once, just before or just after its n-th commit from now."""
+
+    def arm(n: int = 1, after: bool = False):
+        create_text, commits = files.create_text, itertools.count(1)
+
+        def stopping(*arguments):
+            stops = next(commits) == n
+            if after or not stops:
+                create_text(*arguments)
+            if stops:
+                raise InterruptedError("stopped by the test")
+
+        monkeypatch.setattr(files, "create_text", stopping)
+
+    return arm
+
+
 @pytest.fixture
 def as_on_a_cluster(spark):
     """Make small data take the paths of large data, in a time zone with daylight saving."""

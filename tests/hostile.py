@@ -104,6 +104,9 @@ def hostile_rows(seed: int = 0) -> dict[str, list[tuple]]:
     def mostly(usual, *odd):
         return rng.choice(odd) if rng.random() < 0.04 else usual
 
+    def stars():
+        return rng.choice(STARS)
+
     def hot(key, others):
         return key if rng.random() < 1 / 3 else rng.choice(others)
 
@@ -120,16 +123,16 @@ def hostile_rows(seed: int = 0) -> dict[str, list[tuple]]:
 
     def ratings(people, sizes, common):
         rows = [
-            (mostly(person, None), mostly(movie, None, 5000), mostly(rng.choice(STARS), *ODD_RATINGS))
+            (mostly(person, None), mostly(movie, None, 5000), mostly(stars(), *ODD_RATINGS))
             for person in people
             for movie in [*common, *rng.choices(MOVIES, k=rng.choice(sizes))]
         ]
-        rows += [(people[3], HOT_MOVIE, rng.choice(STARS)) for _ in range(len(rows) // 2)]
+        rows += [(people[3], HOT_MOVIE, stars()) for _ in range(len(rows) // 2)]
         return rng.sample(rows, len(rows))
 
     def result():
         listed = rng.sample([*MOVIES, 5000], rng.choice([3, 30, 60]))
-        return json.dumps({movie: rng.choice(STARS) for movie in listed})
+        return json.dumps({movie: stars() for movie in listed})
 
     def lines(header, fixed, made):
         return numbered([(line,) for line in [header, *fixed, header, *made]], first=-4)
@@ -200,6 +203,6 @@ def hostile_rows(seed: int = 0) -> dict[str, list[tuple]]:
             ]
         ),
         "result_posts": delivered(posts),
-        "profile_docs": numbered([(body,) for body in [*(profile() for _ in range(40)), *PROFILES]]),
+        "profile_docs": numbered(zip([*(profile() for _ in range(40)), *PROFILES])),
     }
     return {name: rng.sample(rows, len(rows)) for name, rows in tables.items()}
