@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from starfold.plans import (
     accounts,
     database,
+    evaluation,
     feedback,
     imports,
     models,
@@ -26,7 +27,8 @@ from starfold.streaming import corpus as corpus_streams
 from starfold.streaming import feedback as feedback_streams
 from starfold.streaming.runner import Feed
 
-_BATCH = imports, accounts, feedback, scoring, serving, reports, models, storage, database
+_SERVICE = imports, accounts, feedback, scoring, serving, storage, database
+_ANALYSIS = reports, models, evaluation
 _STREAMS = feedback_streams, corpus_streams, account_streams
 
 # A job is a function of those modules that opens with these arguments.
@@ -34,7 +36,7 @@ _JOB_ARGUMENTS = ["spark", "tables", "store"]
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name.replace("_", "-"): function
-    for module in (*_BATCH, *_STREAMS)
+    for module in (*_SERVICE, *_ANALYSIS, *_STREAMS)
     for name, function in vars(module).items()
     if inspect.isfunction(function) and inspect.getfullargspec(function).args == _JOB_ARGUMENTS
 }

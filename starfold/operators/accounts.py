@@ -21,7 +21,7 @@ def requests_of_kind(requests: DataFrame, kind: str) -> DataFrame:
     return with_email_key(requests.where(F.col("kind") == kind).drop("kind").distinct())
 
 
-def judge_signups(signups: DataFrame, users: DataFrame, order: list[str]) -> DataFrame:
+def decide_signups(signups: DataFrame, users: DataFrame, order: list[str]) -> DataFrame:
     """Add each signup's ``outcome``.
 
     It is ``blank``, ``taken`` by one of the users, a ``repeat`` of a signup that comes
@@ -38,13 +38,13 @@ def judge_signups(signups: DataFrame, users: DataFrame, order: list[str]) -> Dat
         taken=F.isnull("creator"),
         repeat=F.col("request_id") != F.col("creator"),
     )
-    judged = lookup(signups, free, ["email_key"], "left")
-    return judged.select(*signups.columns, outcome.alias("outcome"))
+    decided = lookup(signups, free, ["email_key"], "left")
+    return decided.select(*signups.columns, outcome.alias("outcome"))
 
 
-def new_accounts(judged: DataFrame, order: list[str], after: int) -> DataFrame:
+def new_accounts(decided: DataFrame, order: list[str], after: int) -> DataFrame:
     """A user row and its request_id for each created signup, with ids following ``after``."""
-    created = number_rows(judged.where(F.col("outcome") == "created"), order, "user_id", after)
+    created = number_rows(decided.where(F.col("outcome") == "created"), order, "user_id", after)
     no_result = F.lit(None).cast("string").alias("recommendations")
     return created.select("user_id", "email", no_result, "request_id")
 

@@ -13,6 +13,7 @@ from starfold.operators.ordering import number_rows
 from starfold.sources.checkpoints import materialize, measure
 
 _PROFILES_PER_TASK = 50_000
+_MIN_TASKS = 8
 _MAX_ITERATIONS = 60
 _SETTLED_WITHIN = 1e-3
 
@@ -43,8 +44,9 @@ def cluster_shares(profiles: DataFrame, k: int, seed: int) -> DataFrame:
     if not held.count:
         return profiles.drop("shares").withColumns({"cluster_id": F.lit(0), "distance": F.lit(0.0)})
     # Seeding samples by partition, so a layout fixed by the data makes the result repeatable.
+    tasks = max(_MIN_TASKS, ceil(held.count / _PROFILES_PER_TASK))
     points = materialize(
-        held.rows.repartition(ceil(held.count / _PROFILES_PER_TASK), "rater_id")
+        held.rows.repartition(tasks, "rater_id")
         .sortWithinPartitions("rater_id")
         .withColumn("features", array_to_vector("shares"))
     )

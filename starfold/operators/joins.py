@@ -45,10 +45,11 @@ def lookup(
 def absent(rows: DataFrame, stored: DataFrame, key: list[str]) -> DataFrame:
     """The ``rows``, one per key, whose key no ``stored`` row has.
 
-    A few new rows are checked by a scan of the stored table, without shuffling it.
+    Only stored files within the new rows' range of keys are read. A few new rows are checked
+    by that scan alone, without shuffling the stored table.
     """
-    new = measure(rows)
-    known = stored.select(key)
+    new = measure(rows, low=F.min(key[0]), high=F.max(key[0]))
+    known = stored.select(key).where(F.col(key[0]).between(*map(F.lit, new.totals.values())))
     if fits_broadcast(new):
         known = known.join(F.broadcast(new.rows.select(key)), key, "left_semi")
     return new.rows.join(known.distinct(), key, "left_anti")

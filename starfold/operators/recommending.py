@@ -1,6 +1,6 @@
 """Neighbourhood recommenders. Each ranks unseen movies for any number of users."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starfold import rules
@@ -9,6 +9,7 @@ from starfold.operators.ranking import best_first, top_per_group
 from starfold.operators.ratings import rating_vectors
 from starfold.operators.similarity.kernels import Goal
 from starfold.operators.similarity.search import RaterIndex, Sizes, hold_vectors
+from starfold.sources.checkpoints import materialize
 
 
 def index_raters(
@@ -61,9 +62,10 @@ def best_raters(user_ratings: DataFrame, raters: RaterIndex, weighting: str, k:
 
 
 def neighbor_means(
-    user_ratings: DataFrame, neighbors: DataFrame, raters: RaterIndex, k: int, min_votes: int = 2
+    user_ratings: DataFrame, raters: RaterIndex, n_neighbors: int, k: int, min_votes: int = 2
 ) -> DataFrame:
-    """Rank movies that several of a user's ``neighbors`` rated by their cosine-weighted mean."""
+    """Rank movies that several of a user's nearest raters rated by their cosine-weighted mean."""
+    neighbors = materialize(best_raters(user_ratings, raters, "similarity", n_neighbors))
     vectors = raters.vectors.select("rater_id", "movie_ids", "ratings")
     vote = F.inline(F.arrays_zip("movie_ids", "ratings")).alias("movie_id", "rating")
     mean = F.sum(F.col("cosine") * F.col("rating")) / F.sum("cosine")
@@ -92,7 +94,7 @@ def neighbor_movies(user_ratings: DataFrame, similar: DataFrame, k: int) -> Data
     return _best_unseen(scores, user_ratings, k)
 
 
-def _rounded(name: str):
+def _rounded(name: str) -> Column:
     return F.round(name, rules.DECIMALS)
 
 

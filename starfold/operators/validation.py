@@ -15,7 +15,7 @@ from starfold.functions.numbers import parse_decimal, parse_integer
 from starfold.functions.times import from_epoch_seconds
 from starfold.operators.catalog import catalog_ids
 from starfold.operators.joins import lookup
-from starfold.sources.checkpoints import materialize
+from starfold.sources.checkpoints import measure
 
 _PARSERS = {schemas.LONG: parse_integer, schemas.DOUBLE: parse_decimal, schemas.TEXT: lambda x: x}
 
@@ -25,34 +25,34 @@ def first_line(lines: DataFrame) -> str | None:
     return lines.agg(F.min_by("raw_line", "line_no")).first()[0]
 
 
-def read_records(
-    lines: DataFrame, layout: StructType, header: str | None = None, exact: bool = False
-) -> DataFrame:
+def read_records(lines: DataFrame, layout: StructType, exact: bool = False) -> DataFrame:
     """Split lines into the typed fields of ``layout``, null where a value is unreadable.
 
-    Adds ``is_header`` and ``is_whole``: well quoted, with enough fields, and with no further
-    ones if ``exact``. The header is the first of these lines unless it is given.
+    Adds ``is_whole``: well quoted, with enough fields, and with no further ones if ``exact``.
     """
-    header = first_line(lines) if header is None else header
     n_fields = F.coalesce(F.array_size("fields"), F.lit(0))
+    is_whole = n_fields == len(layout) if exact else n_fields >= len(layout)
     texts = {name: text.unquote(F.get("fields", at)) for at, name in enumerate(layout.names)}
     return (
         lines.withColumn("fields", text.csv_fields(F.col("raw_line")))
-        .withColumns(
-            {
-                "is_header": F.col("raw_line").eqNullSafe(F.lit(header)),
-                "is_whole": n_fields == len(layout) if exact else n_fields >= len(layout),
-                **texts,
-            }
-        )
+        .withColumns({"is_whole": is_whole, **texts})
         .withColumns({one.name: _PARSERS[one.dataType](F.col(one.name)) for one in layout})
     )
 
 
-def _judged(records: DataFrame, values: list[str], **faults: Column) -> DataFrame:
-    status = first_match("ok", header=F.col("is_header"), bad_fields=~F.col("is_whole"), **faults)
-    kept = [F.when(F.col("status") == "ok", F.col(name)).alias(name) for name in values]
-    return records.withColumn("status", status).select("line_no", "raw_line", "status", *kept)
+def _checked(
+    records: DataFrame, values: list[str], faults: dict[str, Column], header: str | None = None
+) -> DataFrame:
+    """Parse the lines once, for all later uses. The same pass finds the header if none is given."""
+    fault = first_match("ok", bad_fields=~F.col("is_whole"), **faults)
+    parsed = measure(
+        records.select("line_no", "raw_line", fault.alias("status"), *values),
+        header=F.min_by("raw_line", "line_no"),
+    )
+    is_header = F.col("raw_line") == F.lit(parsed.totals["header"] if header is None else header)
+    status = F.when(is_header, "header").otherwise(F.col("status"))
+    kept = {name: F.when(F.col("status") == "ok", F.col(name)) for name in values}
+    return parsed.rows.withColumn("status", status).withColumns(kept)
 
 
 def check_movie_lines(lines: DataFrame) -> DataFrame:
@@ -71,7 +71,7 @@ def check_movie_lines(lines: DataFrame) -> DataFrame:
     )
     values = ["movie_id", "movie_name", "release_year", "genres"]
     faults = {"bad_id": F.isnull("movie_id"), "bad_year": F.isnull("release_year")}
-    return materialize(_judged(records, values, **faults))
+    return _checked(records, values, faults)
 
 
 def _rating_faults() -> dict[str, Column]:
@@ -80,16 +80,16 @@ def _rating_faults() -> dict[str, Column]:
 
 def check_rating_lines(lines: DataFrame, header: str | None = None) -> DataFrame:
     """Check a rating file. Values: rater_id, movie_id, rating, epoch_seconds and rated_at."""
-    records = read_records(lines, schemas.RATING_FILE, header)
+    records = read_records(lines, schemas.RATING_FILE)
     faults = _rating_faults() | {"bad_time": F.isnull("epoch_seconds")}
-    checked = materialize(_judged(records, schemas.RATING_FILE.names, **faults))
+    checked = _checked(records, schemas.RATING_FILE.names, faults, header)
     return checked.withColumn("rated_at", from_epoch_seconds(F.col("epoch_seconds")))
 
 
 def check_scoring_lines(lines: DataFrame) -> DataFrame:
     """Check a rating file for scoring, which has no use for times and so accepts any."""
     records = read_records(lines, schemas.SCORING_FILE)
-    return materialize(_judged(records, schemas.SCORING_FILE.names, **_rating_faults()))
+    return _checked(records, schemas.SCORING_FILE.names, _rating_faults())
 
 
 def check_link_lines(lines: DataFrame, movies: DataFrame) -> DataFrame:
@@ -101,7 +101,7 @@ def check_link_lines(lines: DataFrame, movies: DataFrame) -> DataFrame:
     records = read_records(lines, schemas.LINK_FILE, exact=True).withColumns(
         {name: text.empty_to_null(F.col(name)) for name in ("imdb_id", "tmdb_id")}
     )
-    checked = materialize(_judged(records, schemas.LINK_FILE.names, bad_id=F.isnull("movie_id")))
+    checked = _checked(records, schemas.LINK_FILE.names, {"bad_id": F.isnull("movie_id")})
     last_lines = (
         accepted(checked)
         .groupBy("movie_id")
@@ -131,7 +131,7 @@ def unbracketed_titles(lines: DataFrame) -> DataFrame:
     """The lines of a movie file whose stripped title doesn't end in a closing bracket."""
     records = read_records(lines, schemas.MOVIE_FILE[:2])
     return (
-        records.where(F.col("is_whole") & ~F.col("is_header"))
+        records.where(F.col("is_whole") & (F.col("raw_line") != F.lit(first_line(lines))))
         .select("line_no", "movie_id", text.strip(F.col("title")).alias("title"))
         .where(~F.col("title").endswith(")"))
     )

@@ -21,9 +21,9 @@ def register_users(spark: SparkSession, tables: str, store: str | None = None) -
     data = Store(spark, tables, store)
     users, by_time = data.read_or_empty("app_users"), ["ts", "request_id"]
     signups = accounts.requests_of_kind(data.read("account_requests"), "signup")
-    judged = accounts.judge_signups(signups, users, by_time)
-    created = accounts.new_accounts(judged, by_time, highest(users, "user_id"))
-    refused = judged.where(F.col("outcome") != "created").withColumnRenamed("outcome", "reason")
+    decided = accounts.decide_signups(signups, users, by_time)
+    created = accounts.new_accounts(decided, by_time, highest(users, "user_id"))
+    refused = decided.where(F.col("outcome") != "created").withColumnRenamed("outcome", "reason")
     data.commit(
         {"app_users": Append(created.select(users.columns)), "refused_signups": Replace(refused)}
     )

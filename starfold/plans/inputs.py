@@ -2,9 +2,14 @@
 
 from pyspark.sql import DataFrame
 
-from starfold.operators.ratings import current_ratings
+from starfold import rules
+from starfold.operators.ratings import current_ratings, rating_vectors
+from starfold.operators.similarity.search import RaterIndex
 from starfold.sources.store import Store
 
+# The note that says which version of the corpus the stored rater vectors were built from.
+VECTORS_SOURCE = "corpus of rater_vectors"
+
 
 def corpus_of(store: Store) -> DataFrame:
     """One rating per corpus rater and movie."""
@@ -14,3 +19,16 @@ def corpus_of(store: Store) -> DataFrame:
 def user_ratings_of(store: Store) -> DataFrame:
     """One rating per user and movie. A rating of 0 means that the movie is ignored."""
     return current_ratings(store.read("user_ratings"), "user_id")
+
+
+def vectors_of(store: Store) -> DataFrame:
+    """The active raters' vectors: the stored ones if they are up to date, else built anew."""
+    if store.has("rater_vectors"):
+        if store.note(VECTORS_SOURCE) == store.version_of("corpus_ratings"):
+            return store.read("rater_vectors").drop("vector_size")
+    return rating_vectors(corpus_of(store), "rater_id", rules.ACTIVE_RATER_ABOVE)
+
+
+def raters_of(store: Store) -> RaterIndex:
+    """The active raters, ready to be searched."""
+    return RaterIndex(vectors_of(store))

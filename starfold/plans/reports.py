@@ -155,7 +155,7 @@ def approx_activity_quantiles(
     *,
     percents: Sequence[int] = (10, 25, 50, 75, 90, 95, 99),
 ) -> DataFrame:
-    """Estimate percentiles of the ratings per rater and per movie, to judge the thresholds."""
+    """Estimate percentiles of the ratings per rater and per movie, for setting thresholds."""
 
     def member(side: str) -> Column:
         return F.struct(F.lit(side).alias("side"), F.col(f"{side}_id").alias("member_id"))

@@ -1,7 +1,6 @@
 """Score users against the corpus of raters."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,19 +8,17 @@ from pyspark.sql import functions as F
 from starfold import rules
 from starfold.operators import profiles, recommending, results, validation
 from starfold.operators.accounts import due_users
-from starfold.operators.ordering import first_per_key, last_per_key
-from starfold.operators.ratings import active_ratings, complete_rows, rating_counts, rating_vectors
+from starfold.operators.ordering import first_per_key
+from starfold.operators.ratings import active_ratings, complete_rows
 from starfold.operators.recommending import best_movies, best_raters, index_raters
 from starfold.operators.similarity import movies
 from starfold.operators.similarity.search import ApproximateRaterIndex, RaterIndex
-from starfold.plans.inputs import corpus_of, user_ratings_of
-from starfold.session import side_by_side
-from starfold.sources.checkpoints import materialize
+from starfold.plans.inputs import VECTORS_SOURCE, corpus_of, raters_of, user_ratings_of, vectors_of
+from starfold.sources.checkpoints import materialize, measure
 from starfold.sources.lines import documents_of, lines_of
 from starfold.sources.store import Export, Patch, Replace, Store
 
 _LIST = ["user_id", "movie_id", "score", "list_rank"]
-_LIKED_FROM = 4.0
 
 
 def recommend_top_movies(
@@ -44,7 +41,7 @@ def recommend_top_movies(
     ratings = user_ratings_of(data)
     if user_ids is not None:
         ratings = ratings.where(F.col("user_id").isin(list(user_ids)))
-    raters = index_rating_file(data, rating_file)[0] if rating_file else _index(data)
+    raters = index_rating_file(data, rating_file)[0] if rating_file else raters_of(data)
     return data.put("recommendations", best_movies(ratings, raters, weighting, k).select(_LIST))
 
 
@@ -53,7 +50,7 @@ def recommend_by_similarity(
 ) -> DataFrame:
     """Rank each user's unseen movies with the cosine as weight, so like minds count most."""
     data = Store(spark, tables, store)
-    return best_movies(user_ratings_of(data), _index(data), "similarity", k).select(_LIST)
+    return best_movies(user_ratings_of(data), raters_of(data), "similarity", k).select(_LIST)
 
 
 def approx_top_movies(
@@ -70,7 +67,7 @@ def approx_top_movies(
     corpus this settles most users after the first wave or two.
     """
     data = Store(spark, tables, store)
-    lists = best_movies(user_ratings_of(data), _index(data), k=k, tolerance=tolerance)
+    lists = best_movies(user_ratings_of(data), raters_of(data), k=k, tolerance=tolerance)
     return lists.select("user_id", "list_rank", "movie_id", "score")
 
 
@@ -82,7 +79,8 @@ def refresh_recommendations(
     A user for whom nothing is found gets an empty result, and so isn't due again. With
     ``force``, users who have a result are scored anew as well. Returns the new entries.
     """
-    _, lists = refresh_due_users(Store(spark, tables, store), force)
+    data = Store(spark, tables, store)
+    _, lists = score_and_store(data, data.read("app_users"), force)
     return lists
 
 
@@ -93,7 +91,7 @@ def explain_recommendations(
     data = Store(spark, tables, store)
     ratings = user_ratings_of(data)
     of_due = ratings.join(due_users(data.read("app_users"), ratings), "user_id", "left_semi")
-    return best_movies(of_due, _index(data), k=k).select(
+    return best_movies(of_due, raters_of(data), k=k).select(
         "user_id", "movie_id", "list_rank", "score", "rater_id", "rating", "weight", "n_shared"
     )
 
@@ -133,7 +131,7 @@ def top_weighted_raters(
 ) -> DataFrame:
     """List the active raters who weigh most in each user's scoring: the least similar ones."""
     data = Store(spark, tables, store)
-    return best_raters(user_ratings_of(data), _index(data), "distance", k)
+    return best_raters(user_ratings_of(data), raters_of(data), "distance", k)
 
 
 def nearest_raters(
@@ -141,7 +139,7 @@ def nearest_raters(
 ) -> DataFrame:
     """List the active raters whose ratings are most like each user's."""
     data = Store(spark, tables, store)
-    return best_raters(user_ratings_of(data), _index(data), "similarity", k).drop("weight")
+    return best_raters(user_ratings_of(data), raters_of(data), "similarity", k).drop("weight")
 
 
 def approx_nearest_raters(
@@ -155,8 +153,7 @@ def approx_nearest_raters(
 ) -> DataFrame:
     """List nearly the most similar raters, giving up about a share ``miss`` of them for speed."""
     data = Store(spark, tables, store)
-    vectors = rating_vectors(corpus_of(data), "rater_id", rules.ACTIVE_RATER_ABOVE)
-    raters = ApproximateRaterIndex(vectors, miss, seed)
+    raters = ApproximateRaterIndex(vectors_of(data), miss, seed)
     nearest = best_raters(user_ratings_of(data), raters, "similarity", k)
     return nearest.select("user_id", "list_rank", "rater_id", "cosine")
 
@@ -171,39 +168,19 @@ def recommend_neighbor_mean(
 ) -> DataFrame:
     """Rank unseen movies by the nearest raters' weighted mean, so that no one rater decides."""
     data = Store(spark, tables, store)
-    ratings, raters = user_ratings_of(data), _index(data)
-    nearest = materialize(best_raters(ratings, raters, "similarity", neighbors))
-    return recommending.neighbor_means(ratings, nearest, raters, k)
-
-
-def compare_weightings(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
-    """Hide each user's latest liked movie, and measure how well each weighting finds it again."""
-    data = Store(spark, tables, store)
-    ratings, raters = materialize(user_ratings_of(data)), _index(data)
-    scorable = rating_counts(ratings, "user_id").where(F.col("n_ratings") >= rules.RATINGS_TO_SCORE)
-    liked = ratings.where(F.col("rating") >= _LIKED_FROM).join(scorable, "user_id", "left_semi")
-    pair = ["user_id", "movie_id"]
-    hidden = materialize(last_per_key(liked, ["user_id"], ["epoch_seconds", "rating_id"])[pair])
-    shown = ratings.join(hidden, "user_id", "left_semi").join(hidden, pair, "left_anti")
-
-    def trial(weighting: str) -> DataFrame:
-        return hidden.join(best_movies(shown, raters, weighting), pair, "left").agg(
-            F.lit(weighting).alias("weighting"),
-            F.count("*").alias("n_users"),
-            F.count("list_rank").alias("n_hits"),
-            F.avg(F.isnotnull("list_rank").cast("int")).alias("hit_rate"),
-            F.avg(F.coalesce(1 / F.col("list_rank"), F.lit(0.0))).alias("mean_reciprocal_rank"),
-        )
-
-    return reduce(DataFrame.union, side_by_side(spark, trial, ["distance", "similarity"]))
+    return recommending.neighbor_means(user_ratings_of(data), raters_of(data), neighbors, k)
 
 
 def rater_vectors(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
-    """Write ``rater_vectors``: each active rater's sparse vector, indexed by movie id."""
+    """Write ``rater_vectors``: each active rater's sparse vector, indexed by movie id.
+
+    Until the corpus changes, scoring jobs on this store start from these vectors.
+    """
     data = Store(spark, tables, store)
     size = complete_rows(data.read("corpus_ratings"), "rater_id").agg(F.max("movie_id") + 1)
-    vectors = rating_vectors(corpus_of(data), "rater_id", rules.ACTIVE_RATER_ABOVE)
-    return data.put("rater_vectors", vectors.withColumn("vector_size", size.scalar()))
+    vectors = Replace(vectors_of(data).withColumn("vector_size", size.scalar()))
+    data.commit({"rater_vectors": vectors}, {VECTORS_SOURCE: data.version_of("corpus_ratings")})
+    return data.read("rater_vectors")
 
 
 def similar_movies(
@@ -250,14 +227,17 @@ def recommend_from_similar_movies(
     return recommending.neighbor_movies(user_ratings_of(Store(spark, tables, store)), similar, k)
 
 
-def refresh_due_users(data: Store, force: bool = False) -> tuple[DataFrame, DataFrame]:
-    """Score the due users and commit their results. Returns those users and their lists."""
+def score_and_store(data: Store, users: DataFrame, force: bool) -> tuple[DataFrame, DataFrame]:
+    """Score the due ones among these users and commit their results. Returns them and the lists."""
     ratings = user_ratings_of(data)
-    due = materialize(due_users(data.read("app_users"), ratings, force))
-    of_due = ratings.join(due, "user_id", "left_semi")
-    lists = materialize(best_movies(of_due, _index(data)).select(_LIST))
-    data.commit({"app_users": Patch(results.with_lists(due, lists), due.select("user_id"))})
-    return due, lists
+    due = measure(due_users(users, ratings, force))
+    # A scheduled run often finds nobody due, and then has no need to read the corpus.
+    raters = raters_of(data) if due.count else index_raters(corpus_of(data).limit(0))
+    of_due = ratings.join(due.rows, "user_id", "left_semi")
+    lists = materialize(best_movies(of_due, raters).select(_LIST))
+    scored = results.with_lists(due.rows, lists)
+    data.commit({"app_users": Patch(scored, due.rows.select("user_id"))})
+    return due.rows, lists
 
 
 def index_rating_file(data: Store, path: str | None) -> tuple[RaterIndex, DataFrame]:
@@ -271,7 +251,3 @@ def profile_lists(readable: DataFrame, raters: RaterIndex) -> DataFrame:
     """The distance-weighted list of each profile."""
     lists = best_movies(profiles.profile_ratings(readable), raters, person="fetch_id")
     return lists.join(readable.drop("pairs"), "fetch_id").select("fetch_id", *_LIST)
-
-
-def _index(data: Store) -> RaterIndex:
-    return index_raters(corpus_of(data))

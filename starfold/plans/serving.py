@@ -13,7 +13,7 @@ from starfold.operators.ranking import first_unseen
 from starfold.operators.ratings import by_mean, movie_means, seen_movies, well_known
 from starfold.plans.feedback import feedback_changes
 from starfold.plans.inputs import corpus_of, user_ratings_of
-from starfold.plans.scoring import refresh_due_users
+from starfold.plans.scoring import score_and_store
 from starfold.sources.checkpoints import materialize
 from starfold.sources.store import Patch, Replace, Store
 
@@ -62,7 +62,7 @@ def feedback_to_pages(spark: SparkSession, tables: str, store: str | None = None
     """
     data = Store(spark, tables, store)
     data.commit(feedback_changes(data, data.read("feedback_events")))
-    scored, _ = refresh_due_users(data)
+    scored, _ = score_and_store(data, data.read("app_users"), force=False)
     fresh = scored.select("user_id", F.lit(True).alias("is_fresh"))
     shown = _write_pages(data, user_ratings_of(data)).drop("link_path")
     return shown.join(fresh, "user_id", "left").fillna({"is_fresh": False})
@@ -112,6 +112,20 @@ def exhausted_lists(spark: SparkSession, tables: str, store: str | None = None)
     return counts.withColumn("needs_rescore", F.col("n_showable") < rules.PAGE_LENGTH)
 
 
+def rescore_exhausted_lists(
+    spark: SparkSession, tables: str, store: str | None = None
+) -> DataFrame:
+    """Score anew the users whose result no longer fills a page, and return the new entries.
+
+    A refresh leaves every stored result alone, so without this job pages only ever shrink.
+    """
+    data = Store(spark, tables, store)
+    worn_out = exhausted_lists(spark, tables, store).where("needs_rescore")
+    users = data.read("app_users").join(worn_out, "user_id", "left_semi")
+    _, lists = score_and_store(data, users, force=True)
+    return lists
+
+
 def _write_pages(data: Store, seen: DataFrame, site: str = "") -> DataFrame:
     entries = results.ranked_entries(data.read("app_users"))
     pages = serving.pages(entries, seen, data.read("movies"), site=site)

@@ -70,3 +70,10 @@ SELECT user_id, count(fate) AS n_entries, count(*) FILTER (fate = 'seen') AS n_s
     count(*) FILTER (fate = 'unknown') AS n_unknown,
     count(*) FILTER (fate = 'showable') AS n_showable, n_showable < 25 AS needs_rescore
 FROM app_users LEFT JOIN marked USING (user_id) WHERE recommendations IS NOT NULL GROUP BY 1"""
+
+RESCORED_LISTS = f"""
+WITH {CORPUS}, {OWN},
+asking AS (
+    SELECT * FROM own SEMI JOIN (FROM ({LIST_REMAINDERS}) WHERE needs_rescore) USING (user_id)
+    QUALIFY count(*) OVER (PARTITION BY user_id) >= 10),
+{cosines("asking")} {lists("asking")}"""

@@ -24,6 +24,13 @@ _NATURAL_KEYS = {
 }
 
 
+def read_table(
+    spark: SparkSession, tables: str | None, store: str | None = None, *, name: str
+) -> DataFrame:
+    """Return the current rows of a table, to look at them or hand them on."""
+    return Store(spark, tables, store).read(name)
+
+
 def integrity_audit(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
     """Count each stored table's missing keys, repeated keys, and unknown movies and users."""
     data = Store(spark, tables, store)

@@ -14,6 +14,10 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Spark drops a checkpoint once no DataFrame uses it, which long streams depend on.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Jobs run many small plans, and streams repeat theirs, so generated code is worth keeping.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 _CONCURRENT_ACTIONS = 8

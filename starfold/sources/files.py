@@ -21,6 +21,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """A text that changes when the file or folder at ``path`` does."""
+    file_system, hadoop_path = _resolve(spark, path)
+    changed = file_system.getFileStatus(hadoop_path).getModificationTime()
+    return f"{path} {changed} {file_system.getContentSummary(hadoop_path).getLength()}"
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     file_system, hadoop_path = _resolve(spark, path)

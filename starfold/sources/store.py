@@ -21,12 +21,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starfold import schemas
+from starfold.operators.joins import lookup
 from starfold.session import side_by_side
 from starfold.sources import files
 from starfold.sources.checkpoints import new_folder
 
-# A table with this many folders has all but its first merged by the next write.
-_MAX_PARTS = 12
+# A write absorbs the table's newest folders once there are this many of one level, like a
+# carry in counting. Both the folders and the rewrites of a row grow only logarithmically.
+_PER_LEVEL = 3
 _COMMITTING = threading.Lock()
 
 
@@ -99,6 +101,12 @@ class Store:
         parts = self._manifest["tables"][name]["parts"]
         return [files.join(self.root, part["rows"]) for part in parts]
 
+    def version_of(self, name: str) -> str:
+        """A text that changes whenever the table does."""
+        if self.has(name):
+            return self._manifest["tables"][name]["parts"][-1]["rows"]
+        return files.fingerprint(self.spark, self.input_path(name))
+
     def input_path(self, name: str) -> str:
         """Where the input folder keeps a table."""
         if self.tables is None:
@@ -110,6 +118,8 @@ class Store:
         if self.has(name):
             table = self._manifest["tables"][name]
             return self._rows(table, table["parts"])
+        if name not in schemas.TABLES:
+            raise FileNotFoundError(f"no job has written {name} to {self.root}")
         return self.spark.read.schema(schemas.TABLES[name]).parquet(self.input_path(name))
 
     def read_or_empty(self, name: str, schema: StructType | str | None = None) -> DataFrame:
@@ -158,37 +168,45 @@ class Store:
 
     def _write(self, name: str, change: Change) -> dict:
         """Write one change into new folders and return the table's manifest entry."""
-        rows, keys = change.rows, change.keys if isinstance(change, Patch) else None
-        kept, key = [], []
-        if isinstance(change, Append | Patch) and self.has(name):
-            table = self._manifest["tables"][name]
-            kept, key = table["parts"], table["key"] or (keys.columns if keys else [])
-            if keys and keys.columns != key:
-                raise ValueError(f"{name} is patched by {key}, not by {keys.columns}")
-            if len(kept) >= _MAX_PARTS:
-                kept, merged = kept[:1], kept[1:]
-                rows = _patched(self._rows(table, merged), rows, keys)
-                keys = _union([keys, *[self._keys(table, part) for part in merged]])
-                keys = keys and keys.distinct()
-            rows = rows.to(StructType.fromJson(table["schema"]))
-        elif isinstance(change, Append | Patch):
-            rows = _patched(self.read(name), rows, keys) if self._is_input(name) else rows
-            keys = None
-
+        if isinstance(change, Append | Patch):
+            keys = change.keys if isinstance(change, Patch) else None
+            if self.has(name):
+                return self._extend(name, change.rows, keys)
+            if self._is_input(name):
+                change = Replace(_patched(self.read(name), change.rows, keys))
         part = {"rows": f"{name}/{uuid.uuid4().hex}"}
         target = files.join(self.root, part["rows"])
         if isinstance(change, Export):
-            rows.write.format(change.format).options(**change.options).save(target)
+            change.rows.write.format(change.format).options(**change.options).save(target)
         else:
-            rows.write.parquet(target)
-        if keys:
+            change.rows.write.parquet(target)
+        return {"schema": change.rows.schema.toNullable().jsonValue(), "key": [], "parts": [part]}
+
+    def _extend(self, name: str, rows: DataFrame, keys: DataFrame | None) -> dict:
+        """Add a folder to a table, leaving the bulk of its rows where they are."""
+        table = self._manifest["tables"][name]
+        if keys is not None:
+            if table["key"] not in ([], keys.columns):
+                raise ValueError(f"{name} is patched by {table['key']}, not by {keys.columns}")
+            table = table | {"key": keys.columns}
+        kept, level = table["parts"], 0
+        while [part.get("level") for part in kept[-_PER_LEVEL:]] == [level] * _PER_LEVEL:
+            kept, level = kept[:-_PER_LEVEL], level + 1
+        if merged := table["parts"][len(kept) :]:
+            rows = _patched(self._rows(table, merged), rows, keys)
+            all_keys = [self._keys(table, part) for part in merged if "keys" in part]
+            all_keys += [] if keys is None else [keys]
+            keys = _union(all_keys).distinct() if all_keys else None
+
+        part = {"rows": f"{name}/{uuid.uuid4().hex}", "level": level}
+        typed = rows.to(StructType.fromJson(table["schema"]))
+        typed.write.parquet(files.join(self.root, part["rows"]))
+        if keys is not None:
             part["keys"] = part["rows"] + "-replaced-keys"
             keys.write.parquet(files.join(self.root, part["keys"]))
-        return {"schema": rows.schema.toNullable().jsonValue(), "key": key, "parts": [*kept, part]}
+        return table | {"parts": [*kept, part]}
 
-    def _keys(self, table: dict, part: dict) -> DataFrame | None:
-        if "keys" not in part:
-            return None
+    def _keys(self, table: dict, part: dict) -> DataFrame:
         schema = StructType.fromJson(table["schema"])
         key_schema = StructType([schema[column] for column in table["key"]])
         return self.spark.read.schema(key_schema).parquet(files.join(self.root, part["keys"]))
@@ -219,10 +237,10 @@ def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
 
 
 def _patched(old: DataFrame, rows: DataFrame, keys: DataFrame | None) -> DataFrame:
-    remaining = old.join(keys, keys.columns, "left_anti").select(old.columns) if keys else old
-    return remaining.unionByName(rows)
+    if keys is not None:
+        old = lookup(old, keys, keys.columns, "left_anti").select(old.columns)
+    return old.unionByName(rows)
 
 
-def _union(frames: list[DataFrame | None]) -> DataFrame | None:
-    present = [frame for frame in frames if frame]
-    return reduce(DataFrame.unionByName, present) if present else None
+def _union(frames: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, frames)

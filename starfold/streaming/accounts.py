@@ -31,18 +31,18 @@ def stream_signups(
         signups = accounts.requests_of_kind(requests, "signup")
         signups = append_once(data, "signup_outcomes", signups, "request_id").rows
         users = data.read_or_empty("app_users")
-        judged = accounts.judge_signups(signups, users, by_arrival)
+        decided = accounts.decide_signups(signups, users, by_arrival)
         if data.has("signup_outcomes"):
-            taken = judged.where(outcome == "taken").select("email_key").distinct()
+            taken = decided.where(outcome == "taken").select("email_key").distinct()
             given_out = data.read("signup_outcomes").where(outcome == "created")
             repeats = lookup(given_out, taken, ["email_key"], "left_semi")
             repeats = repeats.select("email_key", F.lit("repeat").alias("instead"))
-            judged = lookup(judged, repeats, ["email_key"], "left")
-            judged = judged.withColumn("outcome", F.coalesce("instead", outcome))
-        created = accounts.new_accounts(judged, by_arrival, highest(users, "user_id"))
+            decided = lookup(decided, repeats, ["email_key"], "left")
+            decided = decided.withColumn("outcome", F.coalesce("instead", outcome))
+        created = accounts.new_accounts(decided, by_arrival, highest(users, "user_id"))
         return {
             "app_users": Append(created.select(users.columns)),
-            "signup_outcomes": Append(judged.select("request_id", "email_key", "outcome")),
+            "signup_outcomes": Append(decided.select("request_id", "email_key", "outcome")),
         }
 
     run(data, "signups", read_stream(data, "account_requests", feed), step, feed)

@@ -156,7 +156,7 @@ def stream_model_updates(
     corpus_model(data)
 
     def is_outdated() -> bool:
-        return data.note("model of live_recommendations") != data.folders("movie_factors")
+        return data.note("model of live_recommendations") != data.version_of("movie_factors")
 
     def solved(ratings: DataFrame) -> dict[str, DataFrame]:
         model, ratings = corpus_model(data), materialize(ratings)
@@ -166,7 +166,7 @@ def stream_model_updates(
 
     def solve_for_everyone() -> None:
         everyone = {name: Replace(rows) for name, rows in solved(user_ratings_of(data)).items()}
-        data.commit(everyone, {"model of live_recommendations": data.folders("movie_factors")})
+        data.commit(everyone, {"model of live_recommendations": data.version_of("movie_factors")})
 
     def step(events: DataFrame) -> dict[str, Change]:
         data.commit(feedback_changes(data, events))

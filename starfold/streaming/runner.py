@@ -1,7 +1,7 @@
 """Read a table as a stream, and commit each batch to the store exactly once."""
 
 from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +11,7 @@ from starfold import schemas
 from starfold.operators.joins import absent
 from starfold.sources import files
 from starfold.sources.checkpoints import materialize
-from starfold.sources.store import Append, Change, Store
+from starfold.sources.store import Append, Change, ConflictError, Store
 
 # No event is ever too late, so keyed state never expires. It belongs on disk, not on the heap.
 _STATE_SETTINGS = {
@@ -75,7 +75,8 @@ def run(
     """Commit ``step(batch)`` for each batch, until the feed ends or the job is stopped.
 
     The batch's number is committed with its changes. Spark repeats a batch if the job stopped
-    before Spark recorded it, and the number then shows whether it was applied.
+    before Spark recorded it, and the number then shows whether it was applied. If another job
+    changes one of the tables meanwhile, the step is worked out again on the new state.
     """
     progress = f"last batch of {name}"
 
@@ -83,8 +84,10 @@ def run(
         # Even a batch that is skipped must be computed, or Spark's own state would miss it.
         rows = materialize(batch)
         data.refresh()
-        if number > data.note(progress, -1):
-            data.commit(step(rows), {progress: number})
+        while number > data.note(progress, -1):
+            with suppress(ConflictError):
+                data.commit(step(rows), {progress: number})
+            data.refresh()
 
     checkpoint = files.join(data.root, "_streams", name)
     if data.note(progress) is not None and not files.exists(data.spark, checkpoint):

@@ -19,7 +19,7 @@ def pairs(spark, rows):
 
 
 def test_appends_and_patches_add_up_across_merges_of_folders(spark, store, monkeypatch):
-    monkeypatch.setattr(store_module, "_MAX_PARTS", 3)
+    monkeypatch.setattr(store_module, "_PER_LEVEL", 1)
     rng, data, expected = random.Random(0), Store(spark, None, store), []
     for step in range(9):
         rows = [(key, step) for key in rng.sample(range(8), 3)]
@@ -32,7 +32,7 @@ def test_appends_and_patches_add_up_across_merges_of_folders(spark, store, monke
             expected = [row for row in expected if row[0] not in gone]
         expected += rows
         assert rows_of(Store(spark, None, store).read("table")) == sorted(expected)
-        assert len(data.folders("table")) <= 3
+        assert len(data.folders("table")) == 1 + step.bit_count()
 
 
 def test_jobs_on_different_tables_share_a_store_but_not_a_table(spark, store):

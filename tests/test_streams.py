@@ -9,11 +9,11 @@ from pyspark.errors import StreamingQueryException
 from starfold.operators import factors
 from starfold.plans import feedback, feedback_sql, models, serving, serving_sql
 from starfold.plans.inputs import user_ratings_of
-from starfold.sources.store import Store
+from starfold.sources.store import Append, Store
 from starfold.streaming import accounts, corpus
 from starfold.streaming import feedback as events
 from starfold.streaming import final_states_sql as final
-from starfold.streaming.runner import Feed
+from starfold.streaming.runner import Feed, read_stream, run
 from tests.hostile import hostile_rows
 from tests.support import arrow_table, assert_matches_sql, assert_same_rows, rows_of, sql_rows
 
@@ -40,7 +40,7 @@ def follow(spark, hostile_tables, store, tmp_path, stop_at_commit):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
 
-    def run(job, table, batches):
+    def through(job, table, batches):
         def deliver(*numbers):
             for at in numbers:
                 pq.write_table(arrow_table(table, batches[at]), inbox / f"{at}.parquet")
@@ -58,7 +58,7 @@ def follow(spark, hostile_tables, store, tmp_path, stop_at_commit):
                 start()
         return start()
 
-    return run
+    return through
 
 
 @pytest.mark.parametrize(
@@ -144,3 +144,17 @@ def test_a_stream_refuses_to_start_over_on_top_of_its_own_output(spark, hostile_
     Store(spark, None, store).commit({}, {"last batch of daily_feedback": 3})
     with pytest.raises(FileNotFoundError, match="committed batches"):
         events.stream_daily_feedback(spark, hostile_tables, store)
+
+
+def test_a_batch_is_worked_out_again_if_another_job_overtakes_it(spark, hostile_tables, store):
+    data, attempts = Store(spark, hostile_tables, store), []
+
+    def step(batch):
+        attempts.append(data.has("table"))
+        if len(attempts) == 1:
+            Store(spark, None, store).put("table", spark.range(1))
+        return {"table": Append(spark.range(1, 2))}
+
+    run(data, "overtaken", read_stream(data, "result_posts", Feed()), step, Feed())
+    assert attempts == [False, True]
+    assert rows_of(data.read("table")) == [(0,), (1,)]

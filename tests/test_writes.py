@@ -18,6 +18,7 @@ from starfold.plans import (
     serving,
     storage,
 )
+from starfold.plans.inputs import vectors_of
 from starfold.sources.store import Store
 from tests.hostile import hostile_rows
 from tests.support import arrow_table, assert_matches_sql, assert_same_rows, rows_of, write_tables
@@ -207,3 +208,17 @@ def test_a_snapshot_is_exact_and_survives_a_failed_successor(
     with pytest.raises(InterruptedError):
         storage.snapshot_tables(spark, sample_tables, target=store)
     assert_same_rows(state(spark, None, store), state(spark, hostile_tables, None))
+
+
+def test_stored_vectors_are_used_until_the_corpus_changes(spark, hostile_tables, store):
+    def source():
+        return {path.split("/")[-3] for path in vectors_of(data).inputFiles()}
+
+    scoring.rater_vectors(spark, hostile_tables, store)
+    data = Store(spark, hostile_tables, store)
+    assert source() == {"rater_vectors"}
+    lists = scoring.recommend_top_movies(spark, hostile_tables, store)
+    assert_matches_sql(lists, scoring_sql.DISTANCE_LISTS, hostile_tables)
+    imports.import_ratings(spark, hostile_tables, store)
+    data.refresh()
+    assert source() == {"corpus_ratings"}
