@@ -1,23 +1,19 @@
-"""The arithmetic inside one task. Spark decides which vectors meet there.
+"""One tile of the rater search: a batch of users against a block of raters.
 
-Pairs of people or movies exist only as entries of a NumPy array. What leaves the task is
-each person's or movie's short list.
+Pairs of people exist only as entries of a NumPy array. What leaves the task is a short list
+per user.
 """
 
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
-from starfold import rules
+from starfold.operators.similarity import arrays
+from starfold.operators.similarity.arrays import SCORE_STEP, SparseRows, flat, owners, rounded
 
-SCORE_STEP = 10.0**-rules.DECIMALS
-# Raters tried first, to learn how good a product has to be before the others are expanded.
+# Raters tried first, to learn how good a product has to be before the others are read.
 _PROBE = 64
-# From this share of filled entries on, a dense row is added faster than a sparse one.
-_DENSE_FROM = 0.15
 
 FINDINGS = pa.schema(
     {
@@ -58,95 +54,6 @@ class Goal:
         return 1 - cosine if self.weighting == "distance" else cosine
 
 
-class SparseRows:
-    """A sparse matrix of the given shape, with its entries in order of their rows."""
-
-    def __init__(self, rows: np.ndarray, columns: np.ndarray, values: np.ndarray, shape: tuple):
-        if np.any(rows[1:] < rows[:-1]):
-            # NumPy sorts 16-bit keys by radix, which is several times faster.
-            rows = rows.astype(np.min_scalar_type(shape[0]))
-            order = np.argsort(rows, kind="stable")
-            rows, columns, values = rows[order], columns[order], values[order]
-        self.columns, self.values, self.width = columns, values, shape[1]
-        self.starts = np.searchsorted(rows, np.arange(shape[0] + 1, dtype=rows.dtype))
-        self.lengths = np.diff(self.starts)
-        self._spans = [slice(*span) for span in pairwise(self.starts.tolist())]
-        self._dense: dict[int, np.ndarray] = {}
-
-    def row(self, row: int) -> tuple[np.ndarray, np.ndarray]:
-        """The columns and values of one row."""
-        return self.columns[self._spans[row]], self.values[self._spans[row]]
-
-    def take(self, rows: np.ndarray, per_row: np.ndarray) -> tuple[np.ndarray, ...]:
-        """For each entry of the given rows: its row's number in ``per_row``, column and value."""
-        spans = [slice(0), *map(self._spans.__getitem__, rows.tolist())]
-        return (
-            np.repeat(per_row, self.lengths[rows]),
-            np.concatenate([self.columns[span] for span in spans]),
-            np.concatenate([self.values[span] for span in spans]),
-        )
-
-    def weighted_sum(self, rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """The sum of the rows times their weights. Well-filled rows are kept dense for this."""
-        is_filled = self.lengths[rows] > self.width * _DENSE_FROM
-        weight, columns, values = self.take(rows[~is_filled], weights[~is_filled])
-        total = np.bincount(columns, weight * values, self.width).astype(float, copy=False)
-        for row, weight in zip(rows[is_filled].tolist(), weights[is_filled].tolist()):
-            if row not in self._dense:
-                self._dense[row] = np.bincount(*self.row(row), self.width)
-            total += weight * self._dense[row]
-        return total
-
-
-def flat(table: pa.Table, name: str) -> np.ndarray:
-    """The elements of an array column, end to end."""
-    return pc.list_flatten(table[name]).to_numpy()
-
-
-def owners(table: pa.Table, name: str) -> np.ndarray:
-    """The row number of each element of ``flat``."""
-    lengths = pc.list_value_length(table[name]).to_numpy()
-    return np.repeat(np.arange(table.num_rows, dtype=np.int32), lengths)
-
-
-def numbered(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct ids in ascending order, and each given id's place among them."""
-    distinct = pc.unique(ids).sort()
-    return distinct.to_numpy(), pc.index_in(ids, distinct).to_numpy()
-
-
-def places_in(ascending: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which of the ids occur in a sorted array, and where those are."""
-    places = np.searchsorted(ascending, ids).clip(max=len(ascending) - 1)
-    occurs = ascending[places] == ids
-    return occurs, places[occurs]
-
-
-def rounded(numbers: np.ndarray) -> np.ndarray:
-    """Round to the decimals at which scores tie, halves away from zero."""
-    scale = 10.0**rules.DECIMALS
-    return np.trunc(numbers * scale + np.copysign(0.5, numbers)) / scale + 0.0
-
-
-def kth_largest(numbers: np.ndarray, k: int) -> float:
-    """The k-th largest number; minus infinity if there are fewer."""
-    return np.partition(numbers, -k)[-k] if len(numbers) >= k else -np.inf
-
-
-def best_places(scores: np.ndarray, k: int, floor: float) -> np.ndarray:
-    """Where the ``k`` best scores are once rounded, ties by place, none below ``floor``."""
-    near = np.flatnonzero(scores >= max(floor, kth_largest(scores, k)) - SCORE_STEP)
-    levels = rounded(scores[near])
-    return near[np.argsort(-levels, kind="stable")[: min(k, np.count_nonzero(levels >= floor))]]
-
-
-def stack(pieces: list[tuple], schema: pa.Schema) -> pa.Table:
-    """Join tuples of equally long arrays into one table."""
-    if not pieces:
-        return schema.empty_table()
-    return pa.table([np.concatenate(column) for column in zip(*pieces)], schema=schema)
-
-
 class _RaterBlock:
     """Some raters' ratings, by rater and by movie. Both are numbered in order of their ids."""
 
@@ -154,7 +61,7 @@ class _RaterBlock:
         raters = raters.sort_by("rater_id")
         self.rater_ids, self.norms = raters["rater_id"].to_numpy(), raters["norm"].to_numpy()
         rater, ratings = owners(raters, "ratings"), flat(raters, "ratings")
-        self.movie_ids, movie = numbered(flat(raters, "movie_ids"))
+        self.movie_ids, movie = arrays.numbered(flat(raters, "movie_ids"))
         shape = len(self.rater_ids), len(self.movie_ids)
         self.by_rater = SparseRows(rater, movie, ratings, shape)
         self.by_movie = SparseRows(movie, rater, ratings, shape[::-1])
@@ -163,67 +70,73 @@ class _RaterBlock:
         is_top = np.flatnonzero(ratings == self.highest[rater])
         self.favorites = SparseRows(rater[is_top], movie[is_top], ratings[is_top], shape)
 
-    def best_movies(self, weights: np.ndarray, is_seen: np.ndarray, k: int, floor: float) -> tuple:
-        """The best unseen movies, their scores, their deciding raters and those raters' ratings."""
-
-        def ranked(rater: np.ndarray, movie: np.ndarray, rating: np.ndarray) -> tuple:
-            near = np.flatnonzero(weights[rater] * rating >= floor - SCORE_STEP)
-            rater, movie, rating = rater[near], movie[near], rating[near]
-            score, best = rounded(weights[rater] * rating), np.full(len(is_seen), floor)
-            top = np.flatnonzero((score != 0) & ~is_seen[movie])
-            np.maximum.at(best, movie[top], score[top])
-            top = top[score[top] == best[movie[top]]]
-            top = top[np.lexsort((rater[top], movie[top], -score[top]))]
-            top = top[np.diff(movie[top], prepend=-1) != 0][:k]
-            return movie[top], score[top], rater[top], rating[top]
-
-        reach = weights * self.highest
-        if weights.min() < 0:
-            reach = np.maximum(reach, weights * self.lowest)
-        floor = self._raised(floor, reach, weights, is_seen, k)
-        raters = np.flatnonzero(reach >= floor - SCORE_STEP)
-        raters = raters[weights[raters] != 0]
-        only_ties = rounded(reach[raters]) <= floor
-        if np.count_nonzero(only_ties) <= _PROBE:
-            return ranked(*self.by_rater.take(raters, raters))
-
-        # Many raters can do no more than tie, and ties go to small ids. So read their ratings
-        # in order of movie, and stop where no further movie could get on the list.
-        better = self.by_rater.take(raters[~only_ties], raters[~only_ties])
-        can_tie, n_movies = np.zeros(len(weights), bool), k
-        can_tie[raters[only_ties]] = True
-        while True:
-            n_movies = min(3 * n_movies, len(is_seen))
-            at = np.flatnonzero(can_tie[self.by_movie.columns[: self.by_movie.starts[n_movies]]])
-            movie = np.searchsorted(self.by_movie.starts, at, "right") - 1
-            ties = self.by_movie.columns[at], movie, self.by_movie.values[at]
-            movie, score, *_ = found = ranked(*map(np.concatenate, zip(better, ties)))
-            n_settled = np.count_nonzero((score > floor) | (movie < n_movies))
-            if n_settled == k or n_movies == len(is_seen):
-                return found
+    def n_shared(self, raters: np.ndarray, is_seen: np.ndarray) -> np.ndarray:
+        """How many of the seen movies each of these raters rated."""
+        distinct, place = np.unique(raters, return_inverse=True)
+        rater, movie, _ = self.by_rater.take(distinct, np.arange(len(distinct)))
+        return np.bincount(rater[is_seen[movie]], minlength=len(distinct))[place]
+
+
+class _MovieList:
+    """One user's best unseen movies in a block, found while reading few of its ratings."""
 
-    def _raised(
-        self, floor: float, reach: np.ndarray, weights: np.ndarray, is_seen: np.ndarray, k: int
-    ) -> float:
+    def __init__(self, block: _RaterBlock, weights: np.ndarray, is_seen: np.ndarray, k: int):
+        self.block, self.weights, self.is_seen, self.k = block, weights, is_seen, k
+        self.reach = weights * block.highest
+        if weights.min() < 0:
+            self.reach = np.maximum(self.reach, weights * block.lowest)
+
+    def best(self, floor: float) -> tuple:
+        """The movies from ``floor`` up, their scores, deciding raters and those raters' ratings."""
+        floor = self._raised(floor)
+        raters = np.flatnonzero(self.reach >= floor - SCORE_STEP)
+        raters = raters[self.weights[raters] != 0]
+        only_ties = rounded(self.reach[raters]) <= floor
+        if np.count_nonzero(only_ties) > _PROBE:
+            return self._with_ties(floor, raters[~only_ties], raters[only_ties])
+        return self._ranked(floor, *self.block.by_rater.take(raters, raters))
+
+    def _raised(self, floor: float) -> float:
         """A score that ``k`` movies are sure to have, from the top raters' favourite movies."""
         n_raters = _PROBE
-        while (enough := kth_largest(reach, n_raters)) > floor:
-            above, level = np.flatnonzero(reach > enough), np.flatnonzero(reach == enough)
+        while (enough := arrays.kth_largest(self.reach, n_raters)) > floor:
+            above, level = np.flatnonzero(self.reach > enough), np.flatnonzero(self.reach == enough)
             raters = np.concatenate([above, level])[:n_raters]
-            weight, movie, rating = self.favorites.take(raters, weights[raters])
-            best = np.full(len(is_seen), -np.inf)
+            weight, movie, rating = self.block.favorites.take(raters, self.weights[raters])
+            best = np.full(len(self.is_seen), -np.inf)
             np.maximum.at(best, movie, weight * rating)
-            scores = rounded(best[(best > -np.inf) & ~is_seen])
-            if np.count_nonzero(scores) >= k:
-                return max(floor, kth_largest(scores[scores != 0], k))
+            scores = rounded(best[(best > -np.inf) & ~self.is_seen])
+            if np.count_nonzero(scores) >= self.k:
+                return max(floor, arrays.kth_largest(scores[scores != 0], self.k))
             n_raters *= 4
         return floor
 
-    def n_shared(self, raters: np.ndarray, is_seen: np.ndarray) -> np.ndarray:
-        """How many of the seen movies each of these raters rated."""
-        distinct, place = np.unique(raters, return_inverse=True)
-        rater, movie, _ = self.by_rater.take(distinct, np.arange(len(distinct)))
-        return np.bincount(rater[is_seen[movie]], minlength=len(distinct))[place]
+    def _with_ties(self, floor: float, above: np.ndarray, tying: np.ndarray) -> tuple:
+        """Ties go to small ids, so read the tying raters by movie, only as far as it matters."""
+        by_movie, better = self.block.by_movie, self.block.by_rater.take(above, above)
+        is_tying, n_movies = np.zeros(by_movie.width, bool), self.k
+        is_tying[tying] = True
+        while True:
+            n_movies = min(3 * n_movies, len(self.is_seen))
+            at = np.flatnonzero(is_tying[by_movie.columns[: by_movie.starts[n_movies]]])
+            movie = np.searchsorted(by_movie.starts, at, "right") - 1
+            ties = by_movie.columns[at], movie, by_movie.values[at]
+            movie, score, *_ = found = self._ranked(floor, *map(np.concatenate, zip(better, ties)))
+            n_settled = np.count_nonzero((score > floor) | (movie < n_movies))
+            if n_settled == self.k or n_movies == len(self.is_seen):
+                return found
+
+    def _ranked(self, floor: float, rater: np.ndarray, movie: np.ndarray, rating: np.ndarray):
+        """The list that these ratings give."""
+        near = np.flatnonzero(self.weights[rater] * rating >= floor - SCORE_STEP)
+        rater, movie, rating = rater[near], movie[near], rating[near]
+        score, best = rounded(self.weights[rater] * rating), np.full(len(self.is_seen), floor)
+        counted = np.flatnonzero((score != 0) & ~self.is_seen[movie])
+        np.maximum.at(best, movie[counted], score[counted])
+        decisive = counted[score[counted] == best[movie[counted]]]
+        in_order = decisive[np.lexsort((rater[decisive], movie[decisive], -score[decisive]))]
+        top = in_order[np.diff(movie[in_order], prepend=-1) != 0][: self.k]
+        return movie[top], score[top], rater[top], rating[top]
 
 
 def search_tile(goal: Goal, queries: pa.Table, raters: pa.Table) -> pa.Table:
@@ -231,7 +144,7 @@ def search_tile(goal: Goal, queries: pa.Table, raters: pa.Table) -> pa.Table:
     if not queries.num_rows or not raters.num_rows:
         return FINDINGS.empty_table()
     block, pieces = _RaterBlock(raters), []
-    known, movie = places_in(block.movie_ids, flat(queries, "movie_ids"))
+    known, movie = arrays.places_in(block.movie_ids, flat(queries, "movie_ids"))
     query, ratings = owners(queries, "ratings")[known], flat(queries, "ratings")[known]
     vectors = SparseRows(query, movie, ratings, (queries.num_rows, len(block.movie_ids)))
     headers = zip(*(queries[name].to_pylist() for name in ("query_id", "norm", "floor")))
@@ -242,14 +155,14 @@ def search_tile(goal: Goal, queries: pa.Table, raters: pa.Table) -> pa.Table:
         cosines = block.by_movie.weighted_sum(seen, own) / (norm * block.norms)
         weights = goal.weight(cosines)
         if goal.items == "movies":
-            movie, scores, rater, ratings = block.best_movies(weights, is_seen, goal.k, floor)
+            movie, scores, rater, ratings = _MovieList(block, weights, is_seen, goal.k).best(floor)
             item_ids = block.movie_ids[movie]
         else:
-            rater = best_places(weights, goal.k, floor)
+            rater = arrays.best_places(weights, goal.k, floor)
             item_ids, scores = block.rater_ids[rater], rounded(weights[rater])
             ratings = np.ones(len(rater))
         if n := len(rater):
             listed = np.full(n, query_id), np.arange(1, n + 1, dtype=np.int32), item_ids, scores
             decided = block.rater_ids[rater], block.norms[rater], ratings, cosines[rater]
             pieces.append((*listed, *decided, block.n_shared(rater, is_seen)))
-    return stack(pieces, FINDINGS)
+    return arrays.stack(pieces, FINDINGS)

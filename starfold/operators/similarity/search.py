@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from starfold.functions.columns import constant, draw
 from starfold.operators.ranking import best_first, top_per_group
 from starfold.operators.similarity import bounds
-from starfold.operators.similarity.kernels import FINDINGS, SCORE_STEP, Goal, search_tile
+from starfold.operators.similarity.arrays import SCORE_STEP
+from starfold.operators.similarity.kernels import FINDINGS, Goal, search_tile
 from starfold.operators.similarity.tiles import Section, meet
 from starfold.sources.checkpoints import Measured, materialize, measure
 
@@ -38,8 +39,8 @@ class Sizes:
     """Ratings of raters in one tile. A full block takes about 400 MB in its task."""
     section: int = 1 << 20
     """Ratings up to which unlike raters are put in one section."""
-    batch: int = 1 << 19
-    """Ratings of users in one tile."""
+    batch: int = 1 << 20
+    """Ratings of users in one tile, plus the entries of their lists."""
     growth: int = 12
     """The factor by which a wave multiplies the raters searched."""
 
@@ -72,7 +73,8 @@ class RaterIndex:
         """
         vectors = queries.rows.withColumnRenamed(queries.rows.columns[0], "query_id")
         everyone = vectors.withColumns({"section": F.lit(0), "floor": F.lit(_lowest_score(goal))})
-        shape = self._shape(self._first_wave.totals["ratings"], queries.totals["ratings"])
+        load = queries.totals["ratings"] + queries.count * goal.k
+        shape = self._shape(self._first_wave.totals["ratings"], load)
         first_raters = self._first_wave.rows.withColumn("section", F.lit(0))
         found = _visit(goal, everyone, first_raters, [shape])
         if shape.blocks > 1:
@@ -80,26 +82,27 @@ class RaterIndex:
         for wave in range(len(self._later_waves)):
             found, sections = materialize(found), self._sections_of(wave, goal)
             visits = self._route(vectors, found, sections, goal, tolerance)
-            loads = dict(visits.groupBy("section").agg(F.sum("n_ratings")).collect())
+            per_section = visits.groupBy("section").agg(F.sum(F.col("n_ratings") + goal.k))
+            loads = dict(per_section.collect())
             shapes = [self._shape(size, loads.get(at, 0)) for at, size in enumerate(sections.sizes)]
             found = _merged(found.unionByName(_visit(goal, visits, sections.raters, shapes)), goal)
         return found
 
-    def _wave_order(self) -> Column:
-        return F.col("rater_id")
+    def _comes_early(self, raters: DataFrame, share: float) -> Column:
+        """Picks about this share of the raters to be searched before the others."""
+        return F.col("rater_id") <= raters.agg(F.percentile_approx("rater_id", share)).first()[0]
 
     def _cut_waves(self) -> None:
         """Take the last wave off the raters, again and again, until one block is left."""
-        order = self._wave_order()
         while (size := self._first_wave.totals["ratings"]) > self.sizes.block:
             raters = self._first_wave.rows
             share = min(0.5, max(1 / self.sizes.growth, 0.8 * self.sizes.block / size))
-            cut = raters.agg(F.percentile_approx(order, share)).first()[0]
-            earlier = hold_vectors(raters.where(order <= cut))
+            is_early = self._comes_early(raters, share)
+            earlier = hold_vectors(raters.where(is_early))
             if earlier.count == self._first_wave.count:
                 return
             self._first_wave = earlier
-            self._later_waves.insert(0, raters.where(order > cut))
+            self._later_waves.insert(0, raters.where(~is_early))
 
     def _telling_movies(self) -> tuple[int, list[dict]]:
         """The most rated movie, and the movies of smallest id with their top ratings."""
@@ -192,8 +195,8 @@ class ApproximateRaterIndex(RaterIndex):
         self._miss, self._seed = miss, seed
         super().__init__(vectors, sizes)
 
-    def _wave_order(self) -> Column:
-        return draw("waves", self._seed, "rater_id")
+    def _comes_early(self, raters: DataFrame, share: float) -> Column:
+        return draw(f"wave {len(self._later_waves)}", self._seed, "rater_id") < share
 
     def _list_summary(self, goal: Goal) -> list[Column]:
         longest = F.percentile_approx("rater_norm", 1 - self._miss)

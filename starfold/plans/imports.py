@@ -154,17 +154,27 @@ def load_dataset(
     if unknown := set(only) - set(FILE_KINDS):
         raise ValueError(f"a release has no {sorted(unknown)}; choose from {FILE_KINDS}")
     data = Store(spark, tables, store)
-    last_movie = highest(data.read_or_empty("movies"), "catalog_pos")
-    last_rating = highest(data.read_or_empty("corpus_ratings"), "rating_id")
-    importers = {"movies": _import_movies, "links": _import_links, "ratings": _import_ratings}
+    paths = {kind: release and files.join(release, f"{kind}.csv") for kind in only}
 
-    def load(kinds: list[str]) -> None:
-        for kind in kinds:
-            if kind in only:
-                importers[kind](data, release and files.join(release, f"{kind}.csv"))
+    def load_catalog() -> int:
+        last_movie = highest(data.read_or_empty("movies"), "catalog_pos")
+        if "movies" in paths:
+            _import_movies(data, paths["movies"])
+        if "links" in paths:
+            _import_links(data, paths["links"])
+        return last_movie
 
-    side_by_side(spark, load, [["movies", "links"], ["ratings"]])
+    def load_ratings() -> int:
+        if "ratings" in paths:
+            return _import_ratings(data, paths["ratings"])
+        return highest(data.read_or_empty("corpus_ratings"), "rating_id")
 
+    last_ids = side_by_side(spark, lambda load: load(), [load_catalog, load_ratings])
+    return _loaded_movies(data, *last_ids)
+
+
+def _loaded_movies(data: Store, last_movie: int, last_rating: int) -> DataFrame:
+    """The catalog with its counts. What comes after the two last ids is new."""
     n_genres = (
         genres_of(data.read_or_empty("movie_genres"))
         .groupBy("movie_id")

@@ -2,12 +2,13 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, AtomicType, DataType, NumericType, StringType, StructType
+from pyspark.sql.types import ArrayType, AtomicType, BinaryType, NumericType, StringType, StructType
 
 from starfold.sources import files
 
@@ -56,7 +57,7 @@ class Measured:
 
 def measure(rows: DataFrame, **totals: Column) -> Measured:
     """Materialize ``rows`` and take their size and ``totals`` in the same pass."""
-    width = sum((_bytes(F.col(field.name), field.dataType) for field in rows.schema), F.lit(_WORD))
+    width = F.lit(_row_bytes(F.col, rows.schema))
     observation = Observation()
     observed = rows.observe(
         observation,
@@ -69,16 +70,20 @@ def measure(rows: DataFrame, **totals: Column) -> Measured:
     return Measured(held, seen["count"], seen["bytes"] or 0, {name: seen[name] for name in totals})
 
 
-def _bytes(value: Column, kind: DataType) -> Column:
-    """About the room that a value takes in a row."""
-    if isinstance(kind, StringType):
-        content = F.octet_length(value)
-    elif isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
-        content = F.array_size(value) * _WORD
-    elif isinstance(kind, StructType):
-        content = sum(_bytes(value[field.name], field.dataType) for field in kind)
-    elif isinstance(kind, AtomicType):
-        return F.lit(_WORD)
-    else:
-        content = F.octet_length(F.to_json(value)) * 2
-    return F.coalesce(content.cast("bigint"), F.lit(0)) + 2 * _WORD
+def _row_bytes(column: Callable[[str], Column], schema: StructType) -> Column | int:
+    """About the room that a row takes: a word per field, plus the content of the long ones."""
+    size = _WORD * (1 + len(schema))
+    for field in schema:
+        kind = field.dataType
+        if isinstance(kind, StringType | BinaryType):
+            content = F.octet_length(column(field.name))
+        elif isinstance(kind, AtomicType):
+            continue
+        elif isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
+            content = F.array_size(column(field.name)) * _WORD
+        elif isinstance(kind, StructType):
+            content = F.lit(_row_bytes(column(field.name).getField, kind))
+        else:
+            content = F.octet_length(F.to_json(column(field.name))) * 2
+        size += F.coalesce(content.cast("bigint"), F.lit(0))
+    return size

@@ -75,6 +75,7 @@ def as_on_a_cluster(spark):
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.crossJoin.enabled": "false",
         "spark.sql.session.timeZone": "America/New_York",
     }
     before = {name: spark.conf.get(name) for name in settings}

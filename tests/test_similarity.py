@@ -173,8 +173,9 @@ def test_distance_lists_skip_most_of_the_corpus(spark, work, hot_movie):
     sizes = Sizes(block=1500, section=200, batch=1000, growth=3)
     index = index_raters(frame(spark, raters, "rater_id"), above=0, sizes=sizes)
     best_movies(frame(spark, users, "user_id"), index, k=8)
-    everything = sum(map(len, users.values())) / 1000 * sum(map(len, raters.values())) / 1500
-    assert sum(work) < 0.4 * everything
+    batches = sum(len(vector) + 8 for vector in users.values()) / sizes.batch
+    blocks = sum(map(len, raters.values())) / sizes.block
+    assert sum(work) < 0.4 * batches * blocks
 
 
 def test_a_tolerance_saves_work_and_bounds_the_loss(spark, work):
