@@ -25,7 +25,6 @@ def best_movies(
     weighting: str = "distance",
     k: int = rules.LIST_LENGTH,
     person: str = "user_id",
-    tolerance: float = 0.0,
 ) -> DataFrame:
     """Rank each person's unrated movies by the largest nonzero product of weight and rating.
 
@@ -35,7 +34,7 @@ def best_movies(
     weight, and n_shared, the number of movies that both rated.
     """
     goal = Goal("movies", weighting, k)
-    found = raters.search(hold_vectors(rating_vectors(ratings, person)), goal, tolerance)
+    found = raters.search(hold_vectors(rating_vectors(ratings, person)), goal)
     return found.select(
         F.col("query_id").alias(person),
         F.col("item_id").alias("movie_id"),

@@ -49,6 +49,11 @@ class Goal:
         if self.k < 1:
             raise ValueError("a list needs room for at least one entry")
 
+    @property
+    def lowest_score(self) -> float:
+        """Neighbours need a positive cosine. Any other list takes any score."""
+        return SCORE_STEP if (self.items, self.weighting) == ("raters", "similarity") else -np.inf
+
     def weight(self, cosine):
         """The weight for a cosine, be it an array or a column."""
         return 1 - cosine if self.weighting == "distance" else cosine

@@ -13,12 +13,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starfold.functions.columns import constant, draw
+from starfold.functions.columns import constant
 from starfold.operators.ranking import best_first, top_per_group
 from starfold.operators.similarity import bounds
 from starfold.operators.similarity.arrays import SCORE_STEP
+from starfold.operators.similarity.bounds import Sections
 from starfold.operators.similarity.kernels import FINDINGS, Goal, search_tile
-from starfold.operators.similarity.tiles import Section, meet
+from starfold.operators.similarity.tiles import Shape, meet
 from starfold.sources.checkpoints import Measured, materialize, measure
 
 # The movies with the smallest ids, which win all ties, are looked at one by one.
@@ -59,33 +60,33 @@ class RaterIndex:
         self._first_wave = hold_vectors(vectors)
         self.vectors = self._first_wave.rows
         self._later_waves: list[DataFrame] = []
-        self._sections: dict[tuple, bounds.Sections] = {}
+        self._sections: dict[tuple, Sections] = {}
         self._cut_waves()
         if self._later_waves:
             self._pivot_movie, self._front = self._telling_movies()
 
-    def search(self, queries: Measured, goal: Goal, tolerance: float = 0.0) -> DataFrame:
+    def search(self, queries: Measured, goal: Goal) -> DataFrame:
         """List the best ``goal.k`` items for each of the ``hold_vectors``, as ``FINDINGS``.
 
         Ties go to the smaller item id, and ``rater_id`` is the smallest that gives the score.
-        With a ``tolerance``, sections that could raise a floor by no more are skipped too, so
-        each score is at most that far below the exact list's score at the same rank.
         """
-        vectors = queries.rows.withColumnRenamed(queries.rows.columns[0], "query_id")
-        everyone = vectors.withColumns({"section": F.lit(0), "floor": F.lit(_lowest_score(goal))})
+        users = queries.rows.withColumnRenamed(queries.rows.columns[0], "query_id")
         load = queries.totals["ratings"] + queries.count * goal.k
         shape = self._shape(self._first_wave.totals["ratings"], load)
+        everyone = users.withColumns({"section": F.lit(0), "floor": F.lit(goal.lowest_score)})
         first_raters = self._first_wave.rows.withColumn("section", F.lit(0))
         found = _visit(goal, everyone, first_raters, [shape])
         if shape.blocks > 1:
             found = _merged(found, goal)
-        for wave in range(len(self._later_waves)):
-            found, sections = materialize(found), self._sections_of(wave, goal)
-            visits = self._route(vectors, found, sections, goal, tolerance)
+
+        for number in range(len(self._later_waves)):
+            found, wave = materialize(found), self._sections_of(number, goal)
+            visits = self._route(users, found, wave, goal)
             per_section = visits.groupBy("section").agg(F.sum(F.col("n_ratings") + goal.k))
             loads = dict(per_section.collect())
-            shapes = [self._shape(size, loads.get(at, 0)) for at, size in enumerate(sections.sizes)]
-            found = _merged(found.unionByName(_visit(goal, visits, sections.raters, shapes)), goal)
+            shapes = [self._shape(size, loads.get(at, 0)) for at, size in enumerate(wave.sizes)]
+            if loads:
+                found = _merged(found.unionByName(_visit(goal, visits, wave.raters, shapes)), goal)
         return found
 
     def _comes_early(self, raters: DataFrame, share: float) -> Column:
@@ -115,33 +116,26 @@ class RaterIndex:
         front = movies.orderBy("movie_id").limit(_FRONT_LENGTH).select("movie_id", "top")
         return pivot, [movie.asDict() for movie in front.collect()]
 
-    def _sections_of(self, wave: int, goal: Goal) -> bounds.Sections:
+    def _sections_of(self, wave: int, goal: Goal) -> Sections:
         if (wave, goal.weighting) not in self._sections:
             self._sections[wave, goal.weighting] = bounds.cut_sections(
                 self._later_waves[wave], goal, self._pivot_movie, self.sizes.section
             )
         return self._sections[wave, goal.weighting]
 
-    def _shape(self, of_raters: int, of_users: int) -> Section:
-        return Section(of_raters / self.sizes.block, of_users / self.sizes.batch)
-
-    def _route(
-        self,
-        vectors: DataFrame,
-        found: DataFrame,
-        sections: bounds.Sections,
-        goal: Goal,
-        tolerance: float,
-    ) -> DataFrame:
+    def _shape(self, of_raters: int, of_users: int) -> Shape:
+        return Shape(of_raters / self.sizes.block, of_users / self.sizes.batch)
+
+    def _route(self, users: DataFrame, found: DataFrame, wave: Sections, goal: Goal) -> DataFrame:
         """One row per user and section that could change their list, with the list's floor."""
         lists = found.groupBy("query_id").agg(*self._list_summary(goal))
         of_user = [trait.alias(name) for name, trait in bounds.traits(self._pivot_movie).items()]
-        needed = F.filter(sections.summaries, lambda one: self._is_needed(one, goal, tolerance))
+        needed = F.filter(wave.summaries, lambda one: self._is_needed(one, goal, F.col("floor")))
         routed = materialize(
-            vectors.join(lists, "query_id", "left")
-            .withColumn("floor", F.coalesce("floor", F.lit(_lowest_score(goal))))
+            users.join(lists, "query_id", "left")
+            .withColumn("floor", F.coalesce("floor", F.lit(goal.lowest_score)))
             .withColumns({"traits": F.struct(*of_user), "tie_rating": self._tie_rating(goal)})
-            .select(*vectors.columns, "floor", needed["section"].alias("sections"))
+            .select(*users.columns, "floor", needed["section"].alias("sections"))
         )
         return routed.withColumn("section", F.explode("sections")).drop("sections")
 
@@ -153,8 +147,8 @@ class RaterIndex:
             F.collect_list("item_id").alias("listed"),
         ]
 
-    def _is_needed(self, section: Column, goal: Goal, tolerance: float) -> Column:
-        user, floor = F.col("traits"), F.col("floor") + tolerance
+    def _is_needed(self, section: Column, goal: Goal, floor: Column) -> Column:
+        user = F.col("traits")
         reach = bounds.reach(goal, user, section)
         reach += F.abs(reach) * _SAFETY
         _, weight = bounds.weight_range(goal, user, section)
@@ -182,38 +176,7 @@ class RaterIndex:
         return F.when(is_covered, top).otherwise(_INFINITY)
 
 
-class ApproximateRaterIndex(RaterIndex):
-    """Finds most of each user's nearest raters, with true cosines, for a part of the work.
-
-    Bounds exclude few raters from being similar, yet those with many ratings seldom are, and
-    they cost the most. Here the waves are drawn at random, so a user's neighbours so far are a
-    fair sample of those to come. The user skips raters whose vectors are longer than those of
-    all but a share ``miss`` of that sample, and so loses about that share of their list.
-    """
-
-    def __init__(self, vectors: DataFrame, miss: float, seed: int, sizes: Sizes = Sizes()):
-        self._miss, self._seed = miss, seed
-        super().__init__(vectors, sizes)
-
-    def _comes_early(self, raters: DataFrame, share: float) -> Column:
-        return draw(f"wave {len(self._later_waves)}", self._seed, "rater_id") < share
-
-    def _list_summary(self, goal: Goal) -> list[Column]:
-        longest = F.percentile_approx("rater_norm", 1 - self._miss)
-        limit = F.when(F.count("*") == goal.k, longest).alias("longest")
-        return [*super()._list_summary(goal), limit]
-
-    def _is_needed(self, section: Column, goal: Goal, tolerance: float) -> Column:
-        is_likely = section["norm"] <= F.coalesce("longest", F.lit(_INFINITY))
-        return is_likely & super()._is_needed(section, goal, tolerance)
-
-
-def _lowest_score(goal: Goal) -> float:
-    """Neighbours need a positive cosine. Any other list takes any score."""
-    return SCORE_STEP if (goal.items, goal.weighting) == ("raters", "similarity") else -_INFINITY
-
-
-def _visit(goal: Goal, queries: DataFrame, raters: DataFrame, shapes: list[Section]) -> DataFrame:
+def _visit(goal: Goal, queries: DataFrame, raters: DataFrame, shapes: list[Shape]) -> DataFrame:
     def kernel(batch, block):
         return search_tile(goal, batch, block)
 

@@ -20,8 +20,8 @@ _TASKS_PER_CORE = 3
 
 
 @dataclass(frozen=True)
-class Section:
-    """Candidates that the same queries need: how many blocks and batches the two fill."""
+class Shape:
+    """How many blocks a section of the candidates fills, and how many batches need it."""
 
     blocks: float
     batches: float
@@ -45,7 +45,7 @@ def by_tile(rows: DataFrame, tiles: Column, n_tiles: int) -> GroupedData:
 def meet(
     queries: DataFrame,
     candidates: DataFrame,
-    sections: list[Section],
+    sections: list[Shape],
     kernel: Callable[[pa.Table, pa.Table], pa.Table],
     schema: pa.Schema,
 ) -> DataFrame:

@@ -12,7 +12,8 @@ from starfold.operators.ordering import first_per_key
 from starfold.operators.ratings import active_ratings, complete_rows
 from starfold.operators.recommending import best_movies, best_raters, index_raters
 from starfold.operators.similarity import movies
-from starfold.operators.similarity.search import ApproximateRaterIndex, RaterIndex
+from starfold.operators.similarity.approximate import LikelyNeighborIndex, TolerantRaterIndex
+from starfold.operators.similarity.search import RaterIndex
 from starfold.plans.inputs import VECTORS_SOURCE, corpus_of, raters_of, user_ratings_of, vectors_of
 from starfold.sources.checkpoints import materialize, measure
 from starfold.sources.lines import documents_of, lines_of
@@ -60,14 +61,16 @@ def approx_top_movies(
     *,
     k: int = rules.LIST_LENGTH,
     tolerance: float = 0.0199,
+    exempt: float = 0.04,
 ) -> DataFrame:
-    """Distance-weighted lists whose every score is within ``tolerance`` of the exact list's.
+    """List nearly the best distance-weighted movies, at a cost per user that levels off.
 
-    Raters who could improve a list by no more than that are never read for it. On a large
-    corpus this settles most users after the first wave or two.
+    Every score is within ``tolerance`` of the exact list's at the same rank, except perhaps for
+    the share ``exempt`` of users with the most ratings.
     """
     data = Store(spark, tables, store)
-    lists = best_movies(user_ratings_of(data), raters_of(data), k=k, tolerance=tolerance)
+    raters = TolerantRaterIndex(vectors_of(data), tolerance, exempt)
+    lists = best_movies(user_ratings_of(data), raters, k=k)
     return lists.select("user_id", "list_rank", "movie_id", "score")
 
 
@@ -153,7 +156,7 @@ def approx_nearest_raters(
 ) -> DataFrame:
     """List nearly the most similar raters, giving up about a share ``miss`` of them for speed."""
     data = Store(spark, tables, store)
-    raters = ApproximateRaterIndex(vectors_of(data), miss, seed)
+    raters = LikelyNeighborIndex(vectors_of(data), miss, seed)
     nearest = best_raters(user_ratings_of(data), raters, "similarity", k)
     return nearest.select("user_id", "list_rank", "rater_id", "cosine")
 

@@ -1,6 +1,6 @@
 """The folder that jobs read their tables from and commit their output to.
 
-Every write goes to a new folder of plain Parquet, CSV or text. One small manifest, written
+Every write goes to a new folder of plain Parquet or text files. One small manifest, written
 last, then names the folders that make up each table. So several tables change together or
 not at all, a job that stops leaves the earlier state readable, and nothing is ever deleted.
 
@@ -78,6 +78,8 @@ class Store:
     """
 
     def __init__(self, spark: SparkSession, tables: str | None, root: str | None = None):
+        if tables is not None and not files.exists(spark, str(tables)):
+            raise FileNotFoundError(f"there is no input folder {tables}")
         self.spark = spark
         self.tables = tables
         self.root = root or new_folder(spark, "store")
@@ -175,12 +177,12 @@ class Store:
             if self._is_input(name):
                 change = Replace(_patched(self.read(name), change.rows, keys))
         part = {"rows": f"{name}/{uuid.uuid4().hex}"}
-        target = files.join(self.root, part["rows"])
+        form = {"format": "parquet"}
         if isinstance(change, Export):
-            change.rows.write.format(change.format).options(**change.options).save(target)
-        else:
-            change.rows.write.parquet(target)
-        return {"schema": change.rows.schema.toNullable().jsonValue(), "key": [], "parts": [part]}
+            form = {"format": change.format, **change.options}
+        change.rows.write.save(files.join(self.root, part["rows"]), **form)
+        schema = change.rows.schema.toNullable().jsonValue()
+        return {"schema": schema, "form": form, "key": [], "parts": [part]}
 
     def _extend(self, name: str, rows: DataFrame, keys: DataFrame | None) -> dict:
         """Add a folder to a table, leaving the bulk of its rows where they are."""
@@ -221,7 +223,7 @@ class Store:
             if age and "keys" in part
         ]
         if not patches:
-            return reader.parquet(*folders)
+            return reader.load(folders, **table["form"])
         aged = [reader.parquet(at).withColumn("_age", F.lit(age)) for age, at in enumerate(folders)]
         replaced = [F.col(f"old.{column}") == F.col(f"new.{column}") for column in table["key"]]
         replaced.append(F.col("old._age") < F.col("new._age"))

@@ -7,7 +7,8 @@ import pytest
 
 from starfold.operators.ratings import rating_vectors
 from starfold.operators.recommending import best_raters
-from starfold.operators.similarity.search import ApproximateRaterIndex, Sizes
+from starfold.operators.similarity.approximate import LikelyNeighborIndex
+from starfold.operators.similarity.search import Sizes
 from starfold.plans import reports, scoring, scoring_sql, serving, storage
 from starfold.plans.common_sql import ACTIVE, CORPUS, GENRES
 from starfold.plans.inputs import corpus_of, user_ratings_of
@@ -31,7 +32,7 @@ def test_nearly_the_nearest_raters(spark, hostile_tables):
 
 def test_nearly_the_nearest_raters_over_several_waves(spark, sample_tables):
     data, sizes = Store(spark, sample_tables), Sizes(block=4000, section=500, growth=4)
-    raters = ApproximateRaterIndex(rating_vectors(corpus_of(data), "rater_id", 25), 0.1, 0, sizes)
+    raters = LikelyNeighborIndex(rating_vectors(corpus_of(data), "rater_id", 25), 0.1, 0, sizes)
     found = best_raters(user_ratings_of(data), raters, "similarity", 20)
     assert 0.85 <= recall(found.select("user_id", "cosine"), sample_tables) < 1
 

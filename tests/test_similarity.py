@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from starfold.operators.ratings import rating_vectors
 from starfold.operators.recommending import best_movies, index_raters
 from starfold.operators.similarity import kernels, movies, search
+from starfold.operators.similarity.approximate import TolerantRaterIndex
 from starfold.operators.similarity.kernels import Goal
 from starfold.operators.similarity.search import RaterIndex, Sizes, hold_vectors
 from tests.support import assert_same_rows, rows_of
@@ -132,7 +133,7 @@ def test_one_tile_equals_brute_force(users, raters, goal, k):
                     "movie_ids": sorted(vector),
                     "ratings": [vector[movie] for movie in sorted(vector)],
                     "norm": norm(vector),
-                    "floor": search._lowest_score(goal),
+                    "floor": goal.lowest_score,
                 }
                 for at, vector in enumerate(vectors)
             ]
@@ -180,17 +181,27 @@ def test_distance_lists_skip_most_of_the_corpus(spark, work, hot_movie):
 
 def test_a_tolerance_saves_work_and_bounds_the_loss(spark, work):
     users, raters = world("hot movie")
-    index = index_raters(frame(spark, raters, "rater_id"), above=0, sizes=SMALL)
+    # The world's own heavy users have seen so much that their lists never fill.
+    users |= people(random.Random(2), 4, [35], [3, 4, 5], hot_movie=30)
+    vectors = rating_vectors(frame(spark, raters, "rater_id"), "rater_id")
 
-    def lists(tolerance):
+    def lists(index):
         work.clear()
-        found = best_movies(frame(spark, users, "user_id"), index, k=8, tolerance=tolerance)
+        found = best_movies(frame(spark, users, "user_id"), index, k=8)
         return rows_of(found.select("user_id", "list_rank", "score")), sum(work)
 
-    (exact, exact_work), (rough, rough_work) = lists(0.0), lists(0.2)
-    assert rough_work < exact_work
-    assert [row[:2] for row in rough] == [row[:2] for row in exact]
-    assert all(0 <= best[2] - found[2] <= 0.2 for best, found in zip(exact, rough))
+    def users_off(rough):
+        assert [row[:2] for row in rough] == [row[:2] for row in exact]
+        return {best[0] for best, row in zip(exact, rough) if not 0 <= best[2] - row[2] <= 0.2}
+
+    exact, exact_work = lists(RaterIndex(vectors, SMALL))
+    rough, rough_work = lists(TolerantRaterIndex(vectors, 0.2, 0.0, SMALL))
+    heavy = {user for user, vector in users.items() if len(vector) > 30}
+    exempt = (len(heavy) + 0.5) / len(users)
+    rougher, rougher_work = lists(TolerantRaterIndex(vectors, 0.2, exempt, SMALL))
+    assert rougher_work < rough_work < exact_work
+    assert not users_off(rough)
+    assert users_off(rougher) <= heavy
 
 
 @pytest.mark.parametrize("sharding", [movies.Sharding(), movies.Sharding(shard=500, fan_in=3)])

@@ -10,7 +10,7 @@ from pyspark.errors import AnalysisException
 from starfold.sources import store as store_module
 from starfold.sources.checkpoints import measure, shared_folder
 from starfold.sources.lines import read_lines
-from starfold.sources.store import Append, ConflictError, Patch, Replace, Store
+from starfold.sources.store import Append, ConflictError, Export, Patch, Replace, Store
 from tests.support import rows_of
 
 
@@ -59,6 +59,17 @@ def test_a_missing_input_table_is_an_error_unless_the_job_starts_it(spark, tmp_p
     assert data.read_or_empty("movies").isEmpty()
 
 
+def test_a_mistyped_input_folder_is_not_taken_for_an_empty_one(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="no input folder"):
+        Store(spark, str(tmp_path / "mistyped"))
+
+
+def test_exports_can_be_read_back_as_tables(spark, store):
+    data = Store(spark, None, store)
+    data.commit({"file": Export(pairs(spark, [(1, None)]), "csv", {"header": "true"})})
+    assert rows_of(data.read("file")) == [(1, None)]
+
+
 def test_lines_keep_their_order_across_files_and_splits(spark, tmp_path):
     texts = {name: [f"{name} {n}" if n % 9 else "" for n in range(300)] for name in "cab"}
     (tmp_path / "c.csv").write_text("\n".join(texts["c"]))

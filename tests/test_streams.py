@@ -1,6 +1,8 @@
 """Streams end in the same state whatever their batches, and however they are stopped."""
 
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow.parquet as pq
 import pytest
@@ -158,3 +160,23 @@ def test_a_batch_is_worked_out_again_if_another_job_overtakes_it(spark, hostile_
     run(data, "overtaken", read_stream(data, "result_posts", Feed()), step, Feed())
     assert attempts == [False, True]
     assert rows_of(data.read("table")) == [(0,), (1,)]
+
+
+def test_a_stream_on_a_timer_takes_in_files_until_stopped(spark, hostile_tables, store, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    with ThreadPoolExecutor(1) as pool:
+        feed = Feed(str(inbox), every=0.2)
+        job = pool.submit(events.stream_daily_feedback, spark, hostile_tables, store, feed=feed)
+        while not spark.streams.active and not job.done():
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            for at, rows in enumerate(shuffled("feedback_events")):
+                pq.write_table(arrow_table("feedback_events", rows), tmp_path / "draft")
+                (tmp_path / "draft").rename(inbox / f"{at}.parquet")
+                time.sleep(0.3)
+                query.processAllAvailable()
+        finally:
+            query.stop()
+        assert_matches_sql(job.result(), final.DAILY_FEEDBACK, hostile_tables)
