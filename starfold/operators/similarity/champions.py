@@ -1,0 +1,115 @@
+"""Nearly the nearest raters, without bringing every user to every block of raters.
+
+A movie's champions are the raters in whose vectors it has the largest share (Manning,
+Raghavan and Schütze, 2008, section 7.1.3). A user meets only the champions of the movies that
+they rated, by a join on the movie, and gets true cosines with those. How deep the lists must
+be depends on the data, so that is measured: a small sample of users is searched exactly.
+"""
+
+from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from starfold.functions.columns import bucket, draw
+from starfold.operators.joins import lookup
+from starfold.operators.similarity.kernels import FINDINGS, Goal, search_tile
+from starfold.operators.similarity.search import RaterIndex, Sizes, hold_vectors, merge_findings
+from starfold.sources.checkpoints import Measured, measure
+
+# Shares are ranked in this many levels, so that no movie's raters have to be sorted.
+_LEVELS = 512
+# A person is listed, and looks for champions, under this many of their best-rated movies.
+_MOVIES_PER_PERSON = 48
+# This many users give the recall to about a percent.
+_SAMPLE_SIZE = 300
+
+
+class ChampionIndex(RaterIndex):
+    """Finds about the share ``recall`` of the users' most similar raters.
+
+    The search is exact where that is cheaper, with fewer than ``exact_below`` raters, and where
+    no depth of the lists reaches the recall.
+    """
+
+    def __init__(
+        self, vectors: DataFrame, recall: float, seed: int, exact_below: int, sizes: Sizes = Sizes()
+    ):
+        super().__init__(vectors, sizes)
+        self._recall, self._seed, self._exact_below = recall, seed, exact_below
+
+    def search(self, queries: Measured, goal: Goal) -> DataFrame:
+        """List nearly the best ``goal.k`` raters for each query, as ``FINDINGS``."""
+        if self.n_raters < self._exact_below:
+            return super().search(queries, goal)
+        users = queries.rows.withColumnRenamed(queries.rows.columns[0], "query_id")
+        standings = measure(_standings(self.vectors))
+        depth = self._depth_for_recall(users, standings, goal)
+        if depth is None or depth == float("inf"):
+            return super().search(queries, goal)
+
+        lists = measure(self._lists(users, standings.rows.where(F.col("n_ahead") <= depth), goal))
+        askers = lookup(_by_movie(users), lists, ["movie_id"])
+        champions = lookup(_by_movie(self.vectors), lists, ["movie_id"]).where("level >= lowest")
+        batches = _tiles(askers.withColumn("floor", F.lit(goal.lowest_score)), "batch", "block")
+        found = batches.cogroup(_tiles(champions, "block", "batch")).applyInArrow(
+            lambda batch, block: search_tile(goal, batch, block), from_arrow_schema(FINDINGS)
+        )
+        return merge_findings(found, goal)
+
+    def _depth_for_recall(self, users: DataFrame, standings: Measured, goal: Goal) -> float | None:
+        """How many raters may be ahead of a champion, if the sample is to find its neighbours."""
+        drawn = users.orderBy(draw("sample", self._seed, "query_id")).limit(_SAMPLE_SIZE)
+        sample = hold_vectors(drawn)
+        pairs = measure(super().search(sample, goal).select("query_id", "rater_id"))
+        neighbors = _by_movie(lookup(self.vectors, pairs, ["rater_id"]))
+        shared = neighbors.join(_by_movie(sample.rows), ["query_id", "movie_id"], "left_semi")
+        depths = (
+            lookup(shared, standings, ["movie_id", "level"])
+            .groupBy(pairs.rows.columns)
+            .agg(F.min("n_ahead").cast("double").alias("depth"))
+        )
+        needed = pairs.rows.join(depths, pairs.rows.columns, "left").fillna(float("inf"), "depth")
+        return needed.agg(F.percentile_approx("depth", self._recall, 10**6)).first()[0]
+
+    def _lists(self, users: DataFrame, listed: DataFrame, goal: Goal) -> DataFrame:
+        """Per movie, its champions' ``lowest`` level and the blocks and batches that it fills."""
+        supply = listed.groupBy("movie_id").agg(
+            F.min("level").alias("lowest"),
+            F.ceil(F.sum("n_ratings") / self.sizes.block).alias("block_count"),
+        )
+        batches = F.ceil(F.sum(F.col("n_ratings") + goal.k) / self.sizes.batch)
+        demand = _by_movie(users).groupBy("movie_id").agg(batches.alias("batch_count"))
+        return supply.join(demand, "movie_id")
+
+
+def _by_movie(vectors: DataFrame) -> DataFrame:
+    """A copy of each vector for each of its best-rated movies, with that movie's level."""
+    best_first = F.sort_array(F.arrays_zip("ratings", "movie_ids"), asc=False)
+    entry = F.inline(F.slice(best_first, 1, _MOVIES_PER_PERSON)).alias("rating", "movie_id")
+    level = F.ceil(F.col("rating") / F.col("norm") * _LEVELS)
+    return vectors.select("*", entry).withColumn("level", level).where("level > 0").drop("rating")
+
+
+def _standings(raters: DataFrame) -> DataFrame:
+    """Per movie and level, its raters' n_ratings and the number of raters on higher levels."""
+    higher = (
+        Window.partitionBy("movie_id")
+        .orderBy(F.desc("level"))
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    return (
+        _by_movie(raters)
+        .groupBy("movie_id", "level")
+        .agg(F.count("*").alias("n_raters"), F.sum("n_ratings").alias("n_ratings"))
+        .withColumn("n_ahead", F.coalesce(F.sum("n_raters").over(higher), F.lit(0)))
+    )
+
+
+def _tiles(vectors: DataFrame, own: str, other: str) -> GroupedData:
+    """Put each vector in one part of its ``own`` side, to meet all parts of the ``other``."""
+    part = bucket(F.col(f"{own}_count"), "query_id" if own == "batch" else "rater_id")
+    partners = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(f"{other}_count") - 1))
+    placed = vectors.withColumn(own, part).withColumn(other, partners)
+    return placed.drop("level", "lowest", "block_count", "batch_count").groupBy(
+        "movie_id", "block", "batch"
+    )

@@ -22,7 +22,6 @@ FINDINGS = pa.schema(
         "item_id": pa.int64(),
         "score": pa.float64(),
         "rater_id": pa.int64(),
-        "rater_norm": pa.float64(),
         "rating": pa.float64(),
         "cosine": pa.float64(),
         "n_shared": pa.int64(),
@@ -168,6 +167,6 @@ def search_tile(goal: Goal, queries: pa.Table, raters: pa.Table) -> pa.Table:
             ratings = np.ones(len(rater))
         if n := len(rater):
             listed = np.full(n, query_id), np.arange(1, n + 1, dtype=np.int32), item_ids, scores
-            decided = block.rater_ids[rater], block.norms[rater], ratings, cosines[rater]
+            decided = block.rater_ids[rater], ratings, cosines[rater]
             pieces.append((*listed, *decided, block.n_shared(rater, is_seen)))
     return arrays.stack(pieces, FINDINGS)

@@ -34,7 +34,7 @@ _INFINITY = float("inf")
 
 @dataclass(frozen=True)
 class Sizes:
-    """How the work is cut up. These change the cost of an exact search, never its result."""
+    """How the work is cut up. These change the cost of a search, never its result."""
 
     block: int = 1 << 22
     """Ratings of raters in one tile. A full block takes about 400 MB in its task."""
@@ -58,7 +58,7 @@ class RaterIndex:
     def __init__(self, vectors: DataFrame, sizes: Sizes = Sizes()):
         self.sizes = sizes
         self._first_wave = hold_vectors(vectors)
-        self.vectors = self._first_wave.rows
+        self.vectors, self.n_raters = self._first_wave.rows, self._first_wave.count
         self._later_waves: list[DataFrame] = []
         self._sections: dict[tuple, Sections] = {}
         self._cut_waves()
@@ -77,7 +77,7 @@ class RaterIndex:
         first_raters = self._first_wave.rows.withColumn("section", F.lit(0))
         found = _visit(goal, everyone, first_raters, [shape])
         if shape.blocks > 1:
-            found = _merged(found, goal)
+            found = merge_findings(found, goal)
 
         for number in range(len(self._later_waves)):
             found, wave = materialize(found), self._sections_of(number, goal)
@@ -86,24 +86,21 @@ class RaterIndex:
             loads = dict(per_section.collect())
             shapes = [self._shape(size, loads.get(at, 0)) for at, size in enumerate(wave.sizes)]
             if loads:
-                found = _merged(found.unionByName(_visit(goal, visits, wave.raters, shapes)), goal)
+                more = _visit(goal, visits, wave.raters, shapes)
+                found = merge_findings(found.unionByName(more), goal)
         return found
 
-    def _comes_early(self, raters: DataFrame, share: float) -> Column:
-        """Picks about this share of the raters to be searched before the others."""
-        return F.col("rater_id") <= raters.agg(F.percentile_approx("rater_id", share)).first()[0]
-
     def _cut_waves(self) -> None:
         """Take the last wave off the raters, again and again, until one block is left."""
         while (size := self._first_wave.totals["ratings"]) > self.sizes.block:
             raters = self._first_wave.rows
             share = min(0.5, max(1 / self.sizes.growth, 0.8 * self.sizes.block / size))
-            is_early = self._comes_early(raters, share)
-            earlier = hold_vectors(raters.where(is_early))
+            cut = raters.agg(F.percentile_approx("rater_id", share)).first()[0]
+            earlier = hold_vectors(raters.where(F.col("rater_id") <= cut))
             if earlier.count == self._first_wave.count:
                 return
             self._first_wave = earlier
-            self._later_waves.insert(0, raters.where(~is_early))
+            self._later_waves.insert(0, raters.where(F.col("rater_id") > cut))
 
     def _telling_movies(self) -> tuple[int, list[dict]]:
         """The most rated movie, and the movies of smallest id with their top ratings."""
@@ -128,7 +125,12 @@ class RaterIndex:
 
     def _route(self, users: DataFrame, found: DataFrame, wave: Sections, goal: Goal) -> DataFrame:
         """One row per user and section that could change their list, with the list's floor."""
-        lists = found.groupBy("query_id").agg(*self._list_summary(goal))
+        is_last = F.col("list_rank") == goal.k
+        lists = found.groupBy("query_id").agg(
+            F.max(F.when(is_last, F.col("score"))).alias("floor"),
+            F.max(F.when(is_last, F.col("item_id"))).alias("last_item"),
+            F.collect_list("item_id").alias("listed"),
+        )
         of_user = [trait.alias(name) for name, trait in bounds.traits(self._pivot_movie).items()]
         needed = F.filter(wave.summaries, lambda one: self._is_needed(one, goal, F.col("floor")))
         routed = materialize(
@@ -139,14 +141,6 @@ class RaterIndex:
         )
         return routed.withColumn("section", F.explode("sections")).drop("sections")
 
-    def _list_summary(self, goal: Goal) -> list[Column]:
-        is_last = F.col("list_rank") == goal.k
-        return [
-            F.max(F.when(is_last, F.col("score"))).alias("floor"),
-            F.max(F.when(is_last, F.col("item_id"))).alias("last_item"),
-            F.collect_list("item_id").alias("listed"),
-        ]
-
     def _is_needed(self, section: Column, goal: Goal, floor: Column) -> Column:
         user = F.col("traits")
         reach = bounds.reach(goal, user, section)
@@ -183,7 +177,7 @@ def _visit(goal: Goal, queries: DataFrame, raters: DataFrame, shapes: list[Shape
     return meet(queries, raters, shapes, kernel, FINDINGS)
 
 
-def _merged(findings: DataFrame, goal: Goal) -> DataFrame:
+def merge_findings(findings: DataFrame, goal: Goal) -> DataFrame:
     """One list per query from the lists that several blocks gave, with a single shuffle."""
     decisive = Window.partitionBy("query_id", "item_id").orderBy(best_first(tie="rater_id"))
     best = (

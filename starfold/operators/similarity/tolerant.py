@@ -1,9 +1,8 @@
-"""Rater searches that skip more than the bounds allow. The scores that they report are true."""
+"""A rater search that settles for lists that are nearly the best. Its scores are true ones."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starfold.functions.columns import draw
 from starfold.operators.similarity.bounds import Sections
 from starfold.operators.similarity.kernels import Goal
 from starfold.operators.similarity.search import RaterIndex, Sizes
@@ -30,29 +29,3 @@ class TolerantRaterIndex(RaterIndex):
         is_usual = F.col("n_ratings") <= F.lit(users.selectExpr(usual).first()[0])
         is_short = F.col("floor") == goal.lowest_score
         return super()._route(users, found, wave, goal).where(is_usual | is_short)
-
-
-class LikelyNeighborIndex(RaterIndex):
-    """Finds most of each user's nearest raters.
-
-    Bounds exclude few raters from being similar, yet those with many ratings seldom are, and
-    they cost the most. Here the waves are drawn at random, so a user's neighbours so far are a
-    fair sample of those to come. The user skips raters whose vectors are longer than those of
-    all but a share ``miss`` of that sample, and so loses about that share of their list.
-    """
-
-    def __init__(self, vectors: DataFrame, miss: float, seed: int, sizes: Sizes = Sizes()):
-        self._miss, self._seed = miss, seed
-        super().__init__(vectors, sizes)
-
-    def _comes_early(self, raters: DataFrame, share: float) -> Column:
-        return draw(f"wave {len(self._later_waves)}", self._seed, "rater_id") < share
-
-    def _list_summary(self, goal: Goal) -> list[Column]:
-        longest = F.percentile_approx("rater_norm", 1 - self._miss)
-        limit = F.when(F.count("*") == goal.k, longest).alias("longest")
-        return [*super()._list_summary(goal), limit]
-
-    def _is_needed(self, section: Column, goal: Goal, floor: Column) -> Column:
-        is_likely = F.isnull("longest") | (section["norm"] <= F.col("longest"))
-        return is_likely & super()._is_needed(section, goal, floor)

@@ -12,8 +12,9 @@ from starfold.operators.ordering import first_per_key
 from starfold.operators.ratings import active_ratings, complete_rows
 from starfold.operators.recommending import best_movies, best_raters, index_raters
 from starfold.operators.similarity import movies
-from starfold.operators.similarity.approximate import LikelyNeighborIndex, TolerantRaterIndex
+from starfold.operators.similarity.champions import ChampionIndex
 from starfold.operators.similarity.search import RaterIndex
+from starfold.operators.similarity.tolerant import TolerantRaterIndex
 from starfold.plans.inputs import VECTORS_SOURCE, corpus_of, raters_of, user_ratings_of, vectors_of
 from starfold.sources.checkpoints import materialize, measure
 from starfold.sources.lines import documents_of, lines_of
@@ -151,12 +152,17 @@ def approx_nearest_raters(
     store: str | None = None,
     *,
     k: int = rules.NEIGHBORS,
-    miss: float = 0.1,
+    recall: float = 0.86,
     seed: int = 0,
+    exact_below: int = 400_000,
 ) -> DataFrame:
-    """List nearly the most similar raters, giving up about a share ``miss`` of them for speed."""
+    """List nearly the most similar raters, comparing each user with a small share of them.
+
+    About the share ``recall`` of the exact lists is found. With fewer than ``exact_below`` active
+    raters the exact search is faster, and is used instead.
+    """
     data = Store(spark, tables, store)
-    raters = LikelyNeighborIndex(vectors_of(data), miss, seed)
+    raters = ChampionIndex(vectors_of(data), recall, seed, exact_below)
     nearest = best_raters(user_ratings_of(data), raters, "similarity", k)
     return nearest.select("user_id", "list_rank", "rater_id", "cosine")
 

@@ -5,13 +5,12 @@ from collections import defaultdict
 
 import pytest
 
-from starfold.operators.ratings import rating_vectors
 from starfold.operators.recommending import best_raters
-from starfold.operators.similarity.approximate import LikelyNeighborIndex
+from starfold.operators.similarity.champions import ChampionIndex
 from starfold.operators.similarity.search import Sizes
 from starfold.plans import reports, scoring, scoring_sql, serving, storage
-from starfold.plans.common_sql import ACTIVE, CORPUS, GENRES
-from starfold.plans.inputs import corpus_of, user_ratings_of
+from starfold.plans.common_sql import ACTIVE, CORPUS, GENRES, OWN
+from starfold.plans.inputs import user_ratings_of, vectors_of
 from starfold.sources.store import Store
 from tests.hostile import hostile_rows
 from tests.support import rows_of, sql_rows, write_tables
@@ -25,16 +24,31 @@ def recall(found, tables):
     return sum(cosine >= lowest[user] for user, cosine in rows_of(found)) / len(exact)
 
 
-def test_nearly_the_nearest_raters(spark, hostile_tables):
-    found = scoring.approx_nearest_raters(spark, hostile_tables)
-    assert recall(found.select("user_id", "cosine"), hostile_tables) >= 0.8
+@pytest.mark.parametrize("tables", ["sample_tables", "hostile_tables"])
+def test_champions_give_nearly_the_nearest_raters(spark, request, as_on_a_cluster, tables):
+    tables = request.getfixturevalue(tables)
+    found = scoring.approx_nearest_raters(spark, tables, exact_below=0)
+    assert 0.85 <= recall(found.select("user_id", "cosine"), tables) < 1
+    every_pair = f"WITH {CORPUS}, {OWN}, {scoring_sql.cosines('own')} FROM cosines"
+    true = {row[:2]: row[3] for row in sql_rows(every_pair, tables)}
+    for user, _, rater, cosine in rows_of(found):
+        assert cosine == pytest.approx(true.pop((user, rater)), abs=1e-9)
 
 
-def test_nearly_the_nearest_raters_over_several_waves(spark, sample_tables):
-    data, sizes = Store(spark, sample_tables), Sizes(block=4000, section=500, growth=4)
-    raters = LikelyNeighborIndex(rating_vectors(corpus_of(data), "rater_id", 25), 0.1, 0, sizes)
-    found = best_raters(user_ratings_of(data), raters, "similarity", 20)
-    assert 0.85 <= recall(found.select("user_id", "cosine"), sample_tables) < 1
+def test_champions_are_the_same_however_a_movie_is_tiled(spark, hostile_tables):
+    data = Store(spark, hostile_tables)
+
+    def nearest(sizes):
+        raters = ChampionIndex(vectors_of(data), 0.86, 0, exact_below=0, sizes=sizes)
+        return rows_of(best_raters(user_ratings_of(data), raters, "similarity", 20))
+
+    assert nearest(Sizes(block=800, section=800, batch=200)) == nearest(Sizes())
+
+
+@pytest.mark.parametrize("options", [{}, {"exact_below": 0, "recall": 1.0}])
+def test_a_small_corpus_or_an_unreachable_recall_is_searched_exactly(spark, sample_tables, options):
+    found = scoring.approx_nearest_raters(spark, sample_tables, **options)
+    assert recall(found.select("user_id", "cosine"), sample_tables) == 1
 
 
 def test_nearly_the_best_movies(spark, hostile_tables):

@@ -11,9 +11,9 @@ from hypothesis import strategies as st
 from starfold.operators.ratings import rating_vectors
 from starfold.operators.recommending import best_movies, index_raters
 from starfold.operators.similarity import kernels, movies, search
-from starfold.operators.similarity.approximate import TolerantRaterIndex
 from starfold.operators.similarity.kernels import Goal
 from starfold.operators.similarity.search import RaterIndex, Sizes, hold_vectors
+from starfold.operators.similarity.tolerant import TolerantRaterIndex
 from tests.support import assert_same_rows, rows_of
 
 GOALS = [
