@@ -42,6 +42,11 @@ def plain_decimal(number: Column) -> Column:
     return F.concat(F.when(number < 0, "-").otherwise(""), unsigned)
 
 
+def squared_length(vector: Column) -> Column:
+    """The sum of an array's squares."""
+    return F.aggregate(vector, F.lit(0.0), lambda total, number: total + number * number)
+
+
 def root_mean_square(error: Column) -> Column:
     """Aggregate errors into their root mean square; null if there are none."""
     return F.sqrt(F.avg(error * error))

@@ -8,6 +8,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starfold.functions.numbers import squared_length
 from starfold.operators.joins import lookup
 from starfold.operators.ordering import number_rows
 from starfold.sources.checkpoints import materialize, measure
@@ -55,8 +56,7 @@ def cluster_shares(profiles: DataFrame, k: int, seed: int) -> DataFrame:
     )
     assigned = k_means.fit(points).transform(points)
     mean = vector_to_array(Summarizer.mean(F.col("features"))).alias("mean")
-    squares = F.zip_with("shares", "mean", lambda own, usual: (own - usual) * (own - usual))
-    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
+    distance = F.sqrt(squared_length(F.zip_with("shares", "mean", lambda own, usual: own - usual)))
     means = assigned.groupBy("cluster_id").agg(mean)
     centred = lookup(assigned.drop("features"), means, ["cluster_id"])
     return centred.select("rater_id", "n_ratings", "cluster_id", distance.alias("distance"))

@@ -18,8 +18,8 @@ def complete_rows(stored: DataFrame, person: str) -> DataFrame:
 def current_ratings(stored: DataFrame, person: str) -> DataFrame:
     """One rating per person and movie: the complete row that was stored first.
 
-    From here on a person has at most one row per movie, so the catalog bounds the size of
-    a person's group. Nothing bounds a movie's group.
+    From here on a person has at most one row per movie, so a person's group is no larger
+    than the number of movies. Nothing bounds a movie's group.
     """
     return first_per_key(complete_rows(stored, person), [person, "movie_id"], ["rating_id"])
 

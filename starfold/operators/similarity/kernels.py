@@ -13,7 +13,9 @@ from starfold.operators.similarity import arrays
 from starfold.operators.similarity.arrays import SCORE_STEP, SparseRows, flat, owners, rounded
 
 # Raters tried first, to learn how good a product has to be before the others are read.
-_PROBE = 64
+_PROBE = 32
+# Weighs reading tied ratings by movie against reading them by rater. Found by timing both.
+_SCAN_COST = 8
 
 FINDINGS = pa.schema(
     {
@@ -73,6 +75,8 @@ class _RaterBlock:
         self.lowest = np.minimum.reduceat(ratings, self.by_rater.starts[:-1])
         is_top = np.flatnonzero(ratings == self.highest[rater])
         self.favorites = SparseRows(rater[is_top], movie[is_top], ratings[is_top], shape)
+        # Working space, so that a user's cost doesn't grow with the number of movies.
+        self.per_movie = np.empty(len(self.movie_ids))
 
     def n_shared(self, raters: np.ndarray, is_seen: np.ndarray) -> np.ndarray:
         """How many of the seen movies each of these raters rated."""
@@ -92,13 +96,15 @@ class _MovieList:
 
     def best(self, floor: float) -> tuple:
         """The movies from ``floor`` up, their scores, deciding raters and those raters' ratings."""
-        floor = self._raised(floor)
+        floor, by_rater = self._raised(floor), self.block.by_rater
         raters = np.flatnonzero(self.reach >= floor - SCORE_STEP)
         raters = raters[self.weights[raters] != 0]
         only_ties = rounded(self.reach[raters]) <= floor
-        if np.count_nonzero(only_ties) > _PROBE:
+        # The more ratings the tying raters have, the sooner a reading by movie fills the list.
+        n_tying, n_all = by_rater.lengths[raters[only_ties]].sum(), by_rater.starts[-1]
+        if n_tying * n_tying > _SCAN_COST * self.k * n_all:
             return self._with_ties(floor, raters[~only_ties], raters[only_ties])
-        return self._ranked(floor, *self.block.by_rater.take(raters, raters))
+        return self._ranked(floor, *by_rater.take(raters, raters))
 
     def _raised(self, floor: float) -> float:
         """A score that ``k`` movies are sure to have, from the top raters' favourite movies."""
@@ -106,12 +112,9 @@ class _MovieList:
         while (enough := arrays.kth_largest(self.reach, n_raters)) > floor:
             above, level = np.flatnonzero(self.reach > enough), np.flatnonzero(self.reach == enough)
             raters = np.concatenate([above, level])[:n_raters]
-            weight, movie, rating = self.block.favorites.take(raters, self.weights[raters])
-            best = np.full(len(self.is_seen), -np.inf)
-            np.maximum.at(best, movie, weight * rating)
-            scores = rounded(best[(best > -np.inf) & ~self.is_seen])
-            if np.count_nonzero(scores) >= self.k:
-                return max(floor, arrays.kth_largest(scores[scores != 0], self.k))
+            _, scores, *_ = self._ranked(floor, *self.block.favorites.take(raters, raters))
+            if len(scores) == self.k:
+                return scores[-1]
             n_raters *= 4
         return floor
 
@@ -122,7 +125,7 @@ class _MovieList:
         is_tying[tying] = True
         while True:
             n_movies = min(3 * n_movies, len(self.is_seen))
-            at = np.flatnonzero(is_tying[by_movie.columns[: by_movie.starts[n_movies]]])
+            at = np.flatnonzero(is_tying.take(by_movie.columns[: by_movie.starts[n_movies]]))
             movie = np.searchsorted(by_movie.starts, at, "right") - 1
             ties = by_movie.columns[at], movie, by_movie.values[at]
             movie, score, *_ = found = self._ranked(floor, *map(np.concatenate, zip(better, ties)))
@@ -134,7 +137,8 @@ class _MovieList:
         """The list that these ratings give."""
         near = np.flatnonzero(self.weights[rater] * rating >= floor - SCORE_STEP)
         rater, movie, rating = rater[near], movie[near], rating[near]
-        score, best = rounded(self.weights[rater] * rating), np.full(len(self.is_seen), floor)
+        score, best = rounded(self.weights[rater] * rating), self.block.per_movie
+        best[movie] = floor
         counted = np.flatnonzero((score != 0) & ~self.is_seen[movie])
         np.maximum.at(best, movie[counted], score[counted])
         decisive = counted[score[counted] == best[movie[counted]]]

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starfold import rules
 from starfold.functions.times import seconds
-from starfold.operators import factors, feedback
+from starfold.operators import feedback
 from starfold.operators.accounts import next_steps
 from starfold.operators.feedback import BY_ARRIVAL, PAIR
 from starfold.operators.joins import lookup
@@ -160,8 +160,8 @@ def stream_model_updates(
 
     def solved(ratings: DataFrame) -> dict[str, DataFrame]:
         model, ratings = corpus_model(data), materialize(ratings)
-        vectors = materialize(factors.fold_in(ratings, model.movies, model.rank))
-        lists = factors.best_unrated(vectors, model.movies, ratings, k)
+        vectors = materialize(model.fold_in(ratings))
+        lists = model.best_unrated(vectors, ratings, k)
         return {"user_factors": vectors, "live_recommendations": lists}
 
     def solve_for_everyone() -> None:

@@ -6,7 +6,7 @@ import pytest
 from starfold.session import build_session
 from starfold.sources import files
 from tests.hostile import hostile_rows
-from tests.support import write_tables
+from tests.support import AS_ON_A_CLUSTER, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -71,15 +71,8 @@ def stop_at_commit(monkeypatch):
 
 @pytest.fixture
 def as_on_a_cluster(spark):
-    """Make small data take the paths of large data, in a time zone with daylight saving."""
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.crossJoin.enabled": "false",
-        "spark.sql.session.timeZone": "America/New_York",
-    }
-    before = {name: spark.conf.get(name) for name in settings}
-    for name, value in settings.items():
+    before = {name: spark.conf.get(name) for name in AS_ON_A_CLUSTER}
+    for name, value in AS_ON_A_CLUSTER.items():
         spark.conf.set(name, value)
     yield
     for name, value in before.items():

@@ -11,6 +11,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from starfold import schemas
 
+# Makes small data take the paths of large data, in a time zone with daylight saving.
+AS_ON_A_CLUSTER = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.crossJoin.enabled": "false",
+    "spark.sql.session.timeZone": "America/New_York",
+}
+
 
 def arrow_table(name: str, rows: list[tuple]) -> pa.Table:
     schema = to_arrow_schema(schemas.TABLES[name])

@@ -142,6 +142,7 @@ def test_one_tile_equals_brute_force(users, raters, goal, k):
     goal = Goal(goal.items, goal.weighting, k)
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(kernels, "_PROBE", 2)
+        patch.setattr(kernels, "_SCAN_COST", 0.1)
         found = kernels.search_tile(goal, table(users, "query_id"), table(raters, "rater_id"))
     expected = brute_force(dict(enumerate(users)), dict(enumerate(raters)), goal)
     assert_same_rows(rows_of(found.select(COMPARED)), expected)
@@ -208,6 +209,7 @@ def test_a_tolerance_saves_work_and_bounds_the_loss(spark, work):
 def test_movie_neighbors_equal_brute_force(spark, sharding):
     _, raters = world("off scale")
     raters[9999] = {900: 0.0, 901: 2.0}
+    raters[9998] = {902: 1.0, 903: 2.0, 5: 3.0}
     columns = {}
     for rater, vector in raters.items():
         for movie, rating in vector.items():

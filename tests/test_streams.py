@@ -8,7 +8,6 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from starfold.operators import factors
 from starfold.plans import feedback, feedback_sql, models, serving, serving_sql
 from starfold.plans.inputs import user_ratings_of
 from starfold.sources.store import Append, Store
@@ -136,9 +135,9 @@ def test_model_updates_equal_a_fold_in_of_the_final_ratings(spark, follow, hosti
     expected_ratings = sql_rows(feedback_sql.RATINGS_AFTER_FEEDBACK, hostile_tables)
     assert_same_rows(rows_of(feedback.ratings_now(data)), expected_ratings)
     model, ratings = models.corpus_model(data), user_ratings_of(data)
-    vectors = factors.fold_in(ratings, model.movies, model.rank)
+    vectors = model.fold_in(ratings)
     assert_same_rows(rows_of(data.read("user_factors")), rows_of(vectors))
-    expected = factors.best_unrated(vectors, model.movies, ratings, 100)
+    expected = model.best_unrated(vectors, ratings, 100)
     assert_same_rows(rows_of(lists), rows_of(expected))
 
 
