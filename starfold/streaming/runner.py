@@ -1,5 +1,6 @@
 """Read a table as a stream, and commit each batch to the store exactly once."""
 
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager, suppress
 from dataclasses import dataclass
@@ -20,6 +21,7 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_STARTING = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -94,7 +96,7 @@ def run(
         raise FileNotFoundError(f"{name} has committed batches, but {checkpoint} is gone")
     pace = {"processingTime": f"{feed.every} seconds"} if feed.every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(commit).trigger(**pace)
-    with _unless_set(data.spark, _STATE_SETTINGS):
+    with _STARTING, _unless_set(data.spark, _STATE_SETTINGS):
         query = writer.start(checkpointLocation=checkpoint)
     try:
         query.awaitTermination()
