@@ -55,7 +55,7 @@ def build_parser() -> argparse.ArgumentParser:
             formatter_class=argparse.RawDescriptionHelpFormatter,
         )
         command.add_argument("--tables", help="folder of input tables, which is only read")
-        command.add_argument("--store", help="folder that jobs commit to and read each other from")
+        command.add_argument("--store", help="folder that jobs commit to, else a scratch folder")
         command.add_argument("--output", help="new Parquet folder for the result, else previewed")
         for parameter in inspect.signature(job).parameters.values():
             if parameter.kind is parameter.KEYWORD_ONLY:

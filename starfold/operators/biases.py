@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from starfold.operators.joins import lookup
 from starfold.sources.checkpoints import Measured, materialize, measure
 
+_RATINGS_PER_TASK = 4_000_000
+
 
 def fit_biases(corpus: DataFrame, sweeps: int, damping: float) -> tuple[DataFrame, DataFrame]:
     """Fit rating = mean + movie bias + rater bias by alternating damped means.
@@ -15,14 +17,12 @@ def fit_biases(corpus: DataFrame, sweeps: int, damping: float) -> tuple[DataFram
     """
     if sweeps < 1:
         raise ValueError("at least one sweep is needed")
-    by_rater = (
-        corpus.select("rater_id", "movie_id", "rating")
-        .repartition("rater_id")
-        .sortWithinPartitions("rater_id")
-        .persist()
-    )
+    held = measure(corpus.select("rater_id", "movie_id", "rating"), mean=F.avg("rating"))
+    cores = corpus.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, held.count // _RATINGS_PER_TASK)
+    by_rater = held.rows.repartition(tasks, "rater_id").sortWithinPartitions("rater_id").persist()
     try:
-        residual = F.col("rating") - (by_rater.agg(F.avg("rating")).first()[0] or 0.0)
+        residual = F.col("rating") - (held.totals["mean"] or 0.0)
         n_ratings = F.count("*").alias("n_ratings")
         bias = (F.sum(residual - F.col("bias")) / (F.count("*") + damping)).alias("bias")
         own = Window.partitionBy("rater_id")

@@ -14,9 +14,10 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Spark drops a checkpoint once no DataFrame uses it, which long streams depend on.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Jobs run many small plans, and streams repeat theirs, so generated code is worth keeping.
+    # Streams repeat their plans, so generated code is kept, and shared with their sessions.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
+    # Recording a Python call site for every column makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

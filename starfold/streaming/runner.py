@@ -12,7 +12,7 @@ from starfold import schemas
 from starfold.operators.joins import absent
 from starfold.sources import files
 from starfold.sources.checkpoints import materialize
-from starfold.sources.store import Append, Change, ConflictError, Store
+from starfold.sources.store import Append, Change, ConflictError, Store, empty_table
 
 # No event is ever too late, so keyed state never expires. It belongs on disk, not on the heap.
 _STATE_SETTINGS = {
@@ -84,7 +84,7 @@ def run(
 
     def commit(batch: DataFrame, number: int) -> None:
         # Even a batch that is skipped must be computed, or Spark's own state would miss it.
-        rows = materialize(batch)
+        rows = _in_session(data.spark, materialize(batch))
         data.refresh()
         while number > data.note(progress, -1):
             with suppress(ConflictError):
@@ -96,7 +96,7 @@ def run(
         raise FileNotFoundError(f"{name} has committed batches, but {checkpoint} is gone")
     pace = {"processingTime": f"{feed.every} seconds"} if feed.every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(commit).trigger(**pace)
-    with _STARTING, _unless_set(data.spark, _STATE_SETTINGS):
+    with _STARTING, _unless_set(data.spark, _state_settings(data.spark)):
         query = writer.start(checkpointLocation=checkpoint)
     try:
         query.awaitTermination()
@@ -104,6 +104,18 @@ def run(
         query.stop()
 
 
+def _in_session(spark: SparkSession, batch: DataFrame) -> DataFrame:
+    """Move a batch out of its stream's session, where keyed state turns adaptive execution off."""
+    return empty_table(spark, batch.schema).union(batch)
+
+
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """Every state partition is committed with every batch, so one machine gets one per core."""
+    context = spark.sparkContext
+    per_core = {"spark.sql.shuffle.partitions": str(context.defaultParallelism)}
+    return _STATE_SETTINGS | (per_core if context.master.startswith("local") else {})
+
+
 @contextmanager
 def _unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply for a moment those settings that the session leaves open."""
