@@ -39,7 +39,7 @@ class Sizes:
     block: int = 1 << 22
     """Ratings of raters in one tile. A full block takes about 400 MB in its task."""
     section: int = 1 << 20
-    """Ratings up to which unlike raters are put in one section."""
+    """Small groups of like raters are combined into sections of up to this many ratings."""
     batch: int = 1 << 20
     """Ratings of users in one tile, plus the entries of their lists."""
     growth: int = 12

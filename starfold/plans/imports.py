@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 
 from starfold.functions.numbers import finite_or_null
 from starfold.operators import merging, validation
-from starfold.operators.catalog import catalog_entries, genres_of
+from starfold.operators.catalog import catalog_entries, catalog_ids, genres_of
 from starfold.operators.ordering import first_per_key, highest
+from starfold.operators.ratings import rating_counts
 from starfold.operators.validation import accepted, rejected
+from starfold.plans.inputs import corpus_of, user_ratings_of
 from starfold.session import side_by_side
 from starfold.sources import files
 from starfold.sources.checkpoints import materialize
@@ -137,6 +139,26 @@ def import_conflicts(
     return merging.dropped_ratings(accepted(checked), data.read("corpus_ratings"))
 
 
+def catalog_gaps(
+    spark: SparkSession, tables: str, store: str | None = None, *, file: str | None = None
+) -> DataFrame:
+    """List the rated movies that the catalog lacks, and whether a movie file would add them.
+
+    Ratings aren't checked against the catalog, so these movies take places in stored results
+    but never show on a page. ``line_no`` is the line that would add the movie, if there is one.
+    """
+    data = Store(spark, tables, store)
+    raters = rating_counts(corpus_of(data), "movie_id").toDF("movie_id", "n_raters")
+    users = rating_counts(user_ratings_of(data), "movie_id").toDF("movie_id", "n_users")
+    lines = accepted(validation.check_movie_lines(lines_of(data, "movie_lines", file)))
+    return (
+        raters.join(users, "movie_id", "full")
+        .fillna(0, ["n_raters", "n_users"])
+        .join(catalog_ids(data.read("movies")), "movie_id", "left_anti")
+        .join(lines.groupBy("movie_id").agg(F.min("line_no").alias("line_no")), "movie_id", "left")
+    )
+
+
 def load_dataset(
     spark: SparkSession,
     tables: str | None,

@@ -1,6 +1,6 @@
 """What the checks and imports return, in DuckDB SQL."""
 
-from starfold.plans.common_sql import decimal, integer, records, stripped
+from starfold.plans.common_sql import CORPUS, OWN, decimal, integer, records, stripped
 
 _MOVIE_LINES = f"""{records("movie_lines")},
 movie_titles AS (
@@ -123,6 +123,12 @@ SELECT line_no, rater_id, movie_id, g.rating AS dropped_rating, k.rating AS kept
 FROM good_ratings g JOIN merged_ratings k USING (rater_id, movie_id)
 WHERE g.rating IS DISTINCT FROM k.rating"""
 
+CATALOG_GAPS = f"""
+WITH {_MERGED_MOVIES}, {CORPUS}, {OWN}
+SELECT movie_id, count(rater_id) AS n_raters, count(user_id) AS n_users, min(line_no) AS line_no
+FROM (FROM corpus UNION ALL BY NAME FROM own)
+ANTI JOIN movies USING (movie_id) LEFT JOIN new_movies USING (movie_id) GROUP BY 1"""
+
 LOADED_RELEASE = f"""
 WITH {_MERGED_MOVIES}, {_links("merged_movies")}, {RATING_LINES}
 SELECT movie_id, catalog_pos, movie_name, release_year, imdb_id, tmdb_id, is_new,

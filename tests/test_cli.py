@@ -1,5 +1,8 @@
 """The command line."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from starfold import cli
@@ -20,6 +23,11 @@ def test_every_job_explains_itself(capsys):
         assert "--tables" in capsys.readouterr().out
 
 
+def test_every_job_is_documented():
+    listing = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
+    assert re.findall(r"^### (\w+)", listing, re.M) == [job.__name__ for job in cli.JOBS.values()]
+
+
 def test_options_reach_the_job(spark, hostile_tables, store, tmp_path):
     output = str(tmp_path / "result")
     places = ["--tables", hostile_tables, "--store", store, "--output", output]
