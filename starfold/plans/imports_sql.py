@@ -7,7 +7,7 @@ movie_titles AS (
     SELECT *, {integer("f[1]")} AS id, {stripped("f[2]")} AS title,
         CASE WHEN title LIKE '"%' THEN title[2:-2] ELSE title END AS bare
     FROM movie_lines_split),
-movie_checks AS (
+movie_statuses AS (
     SELECT *, left(bare, -7) AS name, {integer("right(left(bare, -1), 4)")} AS yr,
         CASE WHEN is_header THEN 'header' WHEN len(f) < 3 THEN 'bad_fields'
             WHEN id IS NULL THEN 'bad_id' WHEN yr IS NULL THEN 'bad_year' ELSE 'ok' END AS status
@@ -15,7 +15,7 @@ movie_checks AS (
 good_movies AS (
     SELECT line_no, id AS movie_id, name AS movie_name, CAST(yr AS INTEGER) AS release_year,
         nullif(f[3], '') AS genres
-    FROM movie_checks WHERE status = 'ok')"""
+    FROM movie_statuses WHERE status = 'ok')"""
 
 _MERGED_MOVIES = f"""{_MOVIE_LINES},
 new_movies AS (
@@ -39,7 +39,7 @@ merged_genres AS (
     WHERE movie_id IS NOT NULL AND genre <> '' GROUP BY movie_id, genre)"""
 
 RATING_LINES = f"""{records("rating_lines")},
-rating_checks AS (
+rating_statuses AS (
     SELECT line_no, {integer("f[1]")} AS rater_id, {integer("f[2]")} AS movie_id,
         {decimal("f[3]")} AS rating, {integer("f[4]")} AS epoch_seconds,
         CASE WHEN is_header THEN 'header' WHEN len(f) < 4 THEN 'bad_fields'
@@ -47,7 +47,7 @@ rating_checks AS (
             WHEN rating IS NULL THEN 'bad_rating' WHEN epoch_seconds IS NULL THEN 'bad_time'
             ELSE 'ok' END AS status
     FROM rating_lines_split),
-good_ratings AS (SELECT * EXCLUDE (status) FROM rating_checks WHERE status = 'ok'),
+good_ratings AS (SELECT * EXCLUDE (status) FROM rating_statuses WHERE status = 'ok'),
 new_ratings AS (
     SELECT rater_id, movie_id, rating, epoch_seconds, line_no
     FROM good_ratings ANTI JOIN corpus_ratings USING (rater_id, movie_id)
@@ -63,7 +63,7 @@ merged_ratings AS (
 
 def _links(catalog: str) -> str:
     return f"""{records("link_lines")},
-link_checks AS (
+link_statuses AS (
     SELECT *, {integer("f[1]")} AS id,
         CASE WHEN is_header THEN 'header' WHEN len(f) <> 3 THEN 'bad_fields'
             WHEN id IS NULL THEN 'bad_id' END AS fault
@@ -73,7 +73,7 @@ links AS (
         CASE WHEN NOT EXISTS (SELECT 1 FROM {catalog} m WHERE m.movie_id = id) THEN 'unknown_movie'
             WHEN line_no < max(line_no) OVER (PARTITION BY id) THEN 'superseded'
             ELSE 'ok' END AS status
-    FROM link_checks WHERE fault IS NULL),
+    FROM link_statuses WHERE fault IS NULL),
 linked AS (
     SELECT m.* REPLACE (
             CASE WHEN status = 'ok' THEN l.imdb_id ELSE m.imdb_id END AS imdb_id,
@@ -88,19 +88,19 @@ linked AS (
 CHECKED_MOVIE_LINES = f"""
 WITH {_MOVIE_LINES}
 SELECT line_no, status, movie_id, movie_name, release_year, genres
-FROM movie_checks LEFT JOIN good_movies USING (line_no)"""
+FROM movie_statuses LEFT JOIN good_movies USING (line_no)"""
 
 CHECKED_RATING_LINES = f"""
 WITH {RATING_LINES}
 SELECT line_no, status, g.* EXCLUDE (line_no),
     CASE WHEN g.epoch_seconds >= 0 AND g.epoch_seconds < epoch(TIMESTAMP '2100-01-01')
         THEN make_timestamp(g.epoch_seconds * 1000000) END AS rated_at
-FROM rating_checks LEFT JOIN good_ratings g USING (line_no)"""
+FROM rating_statuses LEFT JOIN good_ratings g USING (line_no)"""
 
 CHECKED_LINK_LINES = f"""
 WITH {_links("movies")}
 SELECT line_no, coalesce(fault, status) AS status, movie_id, imdb_id, tmdb_id
-FROM link_checks LEFT JOIN links USING (line_no)"""
+FROM link_statuses LEFT JOIN links USING (line_no)"""
 
 TITLES_WITHOUT_YEAR = f"""
 WITH {_MOVIE_LINES}

@@ -55,7 +55,7 @@ QUALIFY row_number() OVER (PARTITION BY user_id, movie_id ORDER BY rater_id) = 1
 PROFILE_LISTS = f"""
 WITH {RATING_LINES}, {PROFILE_PAIRS},
 corpus AS (
-    SELECT * FROM rating_checks
+    SELECT * FROM rating_statuses
     WHERE status <> 'header'
         AND rater_id IS NOT NULL AND movie_id IS NOT NULL AND rating IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY rater_id, movie_id ORDER BY line_no) = 1),
