@@ -13,22 +13,19 @@ def rating_components(links: DataFrame) -> tuple[DataFrame, DataFrame]:
     A rater only ties each of their movies to their smallest one. That leaves a graph of
     movies alone, which is far smaller than the ratings and has the same components.
     """
-    raters = materialize(
-        links.groupBy("rater_id")
-        .agg(F.collect_set("movie_id").alias("movie_ids"))
-        .withColumn("component_id", F.array_min("movie_ids"))
-    )
-    ties = raters.select(F.explode("movie_ids").alias("high"), F.col("component_id").alias("low"))
+    links = materialize(links.select("rater_id", F.col("movie_id").alias("high")))
+    raters = measure(links.groupBy("rater_id").agg(F.min("high").alias("low")))
+    ties = lookup(links, raters, ["rater_id"]).drop("rater_id")
     ties = materialize(ties.distinct())
     roots = smallest_reachable(ties)
     movies = ties.select(F.col("high").alias("movie_id")).distinct()
     return (
-        _moved(raters.drop("movie_ids"), "component_id", roots),
+        _moved(raters.renamed(low="component_id").rows, "component_id", roots),
         _moved(movies.withColumn("component_id", F.col("movie_id")), "component_id", roots),
     )
 
 
-def smallest_reachable(edges: DataFrame) -> Measured | None:
+def smallest_reachable(edges: DataFrame) -> Measured:
     """Map each ``node`` of the edges (high, low) that reaches a smaller one to that ``root``.
 
     Nodes hook onto their smallest neighbour, the resulting trees shrink to their roots, and
@@ -39,7 +36,7 @@ def smallest_reachable(edges: DataFrame) -> Measured | None:
     hooks = edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("root"))
     trees = _checked(hooks)
     if not trees.count:
-        return None
+        return trees
     while True:
         jumped = _checked(_moved(trees.rows, "root", trees))
         if jumped.totals == trees.totals:
@@ -48,9 +45,10 @@ def smallest_reachable(edges: DataFrame) -> Measured | None:
 
     ends = _moved(_moved(edges, "high", trees), "low", trees)
     between = ends.select(F.greatest("high", "low"), F.least("high", "low")).toDF("high", "low")
-    above = smallest_reachable(materialize(between.distinct()))
-    if above is None:
+    between = measure(between.where(F.col("high") != F.col("low")).distinct())
+    if not between.count:
         return trees
+    above = smallest_reachable(between.rows)
     return measure(_moved(trees.rows, "root", above).unionByName(above.rows))
 
 
@@ -59,9 +57,9 @@ def _checked(pointers: DataFrame) -> Measured:
     return measure(pointers, sum=F.sum(F.col("root").cast("decimal(28, 0)")))
 
 
-def _moved(rows: DataFrame, column: str, roots: Measured | None) -> DataFrame:
+def _moved(rows: DataFrame, column: str, roots: Measured) -> DataFrame:
     """Replace the nodes in ``column`` by their roots, where they have one."""
-    if roots is None:
+    if not roots.count:
         return rows
     table = roots.renamed(node=column, root="moved_to")
     joined = lookup(rows, table, [column], "left")

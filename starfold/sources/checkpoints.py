@@ -57,12 +57,11 @@ class Measured:
 
 def measure(rows: DataFrame, **totals: Column) -> Measured:
     """Materialize ``rows`` and take their size and ``totals`` in the same pass."""
-    width = F.lit(_row_bytes(F.col, rows.schema))
     observation = Observation()
     observed = rows.observe(
         observation,
         F.count("*").alias("count"),
-        F.sum(width).alias("bytes"),
+        F.sum(row_bytes(rows)).alias("bytes"),
         *[total.alias(name) for name, total in totals.items()],
     )
     held = materialize(observed)
@@ -70,8 +69,12 @@ def measure(rows: DataFrame, **totals: Column) -> Measured:
     return Measured(held, seen["count"], seen["bytes"] or 0, {name: seen[name] for name in totals})
 
 
-def _row_bytes(column: Callable[[str], Column], schema: StructType) -> Column | int:
+def row_bytes(rows: DataFrame) -> Column:
     """About the room that a row takes: a word per field, plus the content of the long ones."""
+    return F.lit(_row_bytes(F.col, rows.schema))
+
+
+def _row_bytes(column: Callable[[str], Column], schema: StructType) -> Column | int:
     size = _WORD * (1 + len(schema))
     for field in schema:
         kind = field.dataType
