@@ -1,9 +1,10 @@
 """An exact n-gram Jaccard self-join that groups near duplicates.
 
-1. Two linked documents share one of the first shingles of their sets, under any common order
-   (prefix filtering; Chaudhuri, Ganti and Kaushik 2006). Shingles known to be common come
-   last in that order, so boilerplate brings no documents together.
+1. Two linked documents share several of the first shingles of their sets, under any common
+   order (prefix filtering; Wang, Li and Feng 2012). Shingles known to be common come last in
+   that order, so boilerplate brings no documents together.
 2. The documents that share such a shingle join the neighbourhood of one of them, its anchor.
+   Each stays away from those that it is tied to by only a few shingles, as happens by chance.
    Neighbourhoods are cut into bands of set size, and bands into tiles of bounded size.
 3. Within a tile, bitmap signatures bound each overlap before sets are intersected.
 4. Where a band took several tiles, its members that are still apart meet in a second round.
@@ -36,6 +37,10 @@ _GROUP = ["anchor", "band"]
 # One in so many members of a tile also visits a second one, which ties a band's tiles together.
 _ENVOY_SHARE = 16
 
+# A document may ignore one in so many of the shingles that it must share with a partner. Prefixes
+# are longer by twice that amount, so a linked pair always keeps a shingle that neither ignores.
+_IGNORED_SHARE = 24
+
 
 @dataclass(frozen=True)
 class JaccardJoin:
@@ -92,10 +97,8 @@ def _components(docs: DataFrame, join: JaccardJoin) -> tuple[DataFrame, DataFram
     common = surveyed.select(F.inline("common")).groupBy("shingle")
     common = common.agg(F.sum("uses").alias("uses"), F.min("anchor").alias("anchor"))
     prefixes = _prefixes(texts, most_used(common, join.broadcast_bytes), join)
-    seated = measure(
-        texts.join(_seats(_neighbourhoods(prefixes), join).hint("shuffle_hash"), "doc_id"),
-        tiles=F.max(F.array_max("seats.tiles")),
-    )
+    seats = _seats(_neighbourhoods(prefixes, join), join).hint("shuffle_hash")
+    seated = measure(texts.join(seats, "doc_id"), tiles=F.max(F.array_max("seats.tiles")))
     members = seated.rows.select("doc_id", "text", F.inline("seats"))
     roots = smallest_reachable(materialize(_links(_first_tiles(members), join)))
     if (seated.totals["tiles"] or 0) > 1:
@@ -128,7 +131,10 @@ def _survey(texts: DataFrame, join: JaccardJoin) -> DataFrame:
 
 
 def _prefixes(texts: DataFrame, common: pa.Table, join: JaccardJoin) -> DataFrame:
-    """A row per shingle of each prefix. A common shingle is replaced by its anchor at once."""
+    """A row per shingle of each prefix, with the shingle as its ``key``.
+
+    A run of ``n_common`` common shingles takes one row instead, whose key is their anchor.
+    """
     table = [np.append(common[name].to_numpy(), 0) for name in ("uses", "anchor")]
     shared = texts.sparkSession.sparkContext.broadcast(
         (pd.Index(common["shingle"].to_numpy()), *table)
@@ -141,7 +147,8 @@ def _prefixes(texts: DataFrame, common: pa.Table, join: JaccardJoin) -> DataFram
             sizes, shingles = np.array([len(members) for members in sets]), np.concatenate(sets)
             at = known.get_indexer(shingles)
             uses = uses_of[at]
-            lengths = np.minimum(sizes, sizes - least_overlap(sizes, ratio) + 1)
+            overlaps = least_overlap(sizes, ratio)
+            lengths = np.minimum(sizes, sizes - overlaps + 1 + 2 * overlaps // _IGNORED_SHARE)
             rarest = [
                 start + uses[start:stop].argsort(kind="stable")[:length]
                 for (start, stop), length in zip(pairwise(starts_of(sizes).tolist()), lengths)
@@ -150,23 +157,33 @@ def _prefixes(texts: DataFrame, common: pa.Table, join: JaccardJoin) -> DataFram
             at = at[chosen]
             keys = np.where(at >= 0, anchor_of[at], shingles[chosen])
             row = np.repeat(np.arange(len(sets)), lengths)
-            is_new = (np.diff(keys, prepend=0) != 0) | (np.diff(row, prepend=-1) != 0)
-            columns = {"key": keys, "is_anchor": at >= 0, "doc_id": block["doc_id"].take(row)}
-            yield pa.record_batch(columns | {"size": sizes[row]}).filter(is_new)
+            firsts = np.flatnonzero(np.diff(keys, prepend=0) | np.diff(row, prepend=-1))
+            row, n_common = row[firsts], np.add.reduceat(at >= 0, firsts, dtype=np.int64)
+            columns = {"key": keys[firsts], "n_common": n_common, "size": sizes[row]}
+            yield pa.record_batch(columns | {"doc_id": block["doc_id"].take(row)})
 
-    return texts.mapInArrow(prefixes, "key bigint, is_anchor boolean, doc_id bigint, size bigint")
+    return texts.mapInArrow(prefixes, "key bigint, n_common bigint, size bigint, doc_id bigint")
 
 
-def _neighbourhoods(prefixes: DataFrame) -> DataFrame:
-    """The ``anchor`` of each shingle that is in more than one prefix.
+def _neighbourhoods(prefixes: DataFrame, join: JaccardJoin) -> DataFrame:
+    """Each document's anchors, without the weakest as far as it may ignore their shingles.
 
     Common shingles are the hot keys. They know their anchor, and are spread by document.
     """
-    holders = Window.partitionBy("key", F.when(F.col("is_anchor"), F.col("doc_id")))
+    is_common = F.col("n_common") > 0
+    holders = Window.partitionBy("key", F.when(is_common, F.col("doc_id")))
     first, last = F.min("doc_id").over(holders), F.max("doc_id").over(holders)
-    anchor = F.when(F.col("is_anchor"), F.col("key")).when(first != last, first)
-    anchored = prefixes.select(anchor.alias("anchor"), "doc_id", "size")
-    return anchored.where(F.col("anchor").isNotNull()).distinct()
+    anchor = F.when(is_common, F.col("key")).when(first != last, first)
+    weakest_first = Window.partitionBy("doc_id", "size").orderBy("shingles", "anchor")
+    return (
+        prefixes.withColumn("anchor", anchor)
+        .where(F.col("anchor").isNotNull())
+        .groupBy("anchor", "doc_id", "size")
+        .agg(F.sum(F.greatest("n_common", F.lit(1))).alias("shingles"))
+        .withColumn("so_far", F.sum("shingles").over(weakest_first))
+        .where(F.col("so_far") * _IGNORED_SHARE > _least_overlap(join))
+        .select("anchor", "doc_id", "size")
+    )
 
 
 def _seats(neighbours: DataFrame, join: JaccardJoin) -> DataFrame:
@@ -178,8 +195,7 @@ def _seats(neighbours: DataFrame, join: JaccardJoin) -> DataFrame:
     def band(size: Column) -> Column:
         return F.length(F.bin(size))
 
-    smallest_fit = _parts(F.col("size") * join.ratio.numerator, join.ratio.denominator)
-    bands = F.explode(F.sequence(band(smallest_fit), band(F.col("size"))))
+    bands = F.explode(F.sequence(band(_least_overlap(join)), band(F.col("size"))))
     members = materialize(neighbours.withColumn("band", bands))
     has_pairs = (F.count("*") > 1) & (band(F.min("size")) == F.col("band"))
     tiles = _blocks(F.count("*"), F.sum("size"), join)
@@ -257,6 +273,11 @@ def _edge_batch(edges: set[tuple[int, int]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_struct_array(pa.array(list(edges), kind))
 
 
+def _least_overlap(join: JaccardJoin) -> Column:
+    """What a set of this ``size`` shares with any partner, and so the size of its smallest."""
+    return _parts(F.col("size") * join.ratio.numerator, join.ratio.denominator)
+
+
 def _blocks(docs: Column, shingles: Column, join: JaccardJoin) -> Column:
     return F.greatest(_parts(docs, join.tile_docs), _parts(shingles, join.tile_shingles))
 
