@@ -11,6 +11,7 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,11 +19,17 @@ from pyspark.sql import functions as F
 from starfold.functions.columns import constant, let
 from starfold.llm.corpus import MIB, blocks, texts_of
 from starfold.llm.pretokens import pretokens
+from starfold.llm.terms import BROADCAST_BYTES, most_used, vocabulary
+from starfold.sources.checkpoints import materialize
 
 _FIRST_SYMBOL = 0x10000
 _WIDTH = 4
 _MERGES_PER_BUCKET = 3
-_BLOCKS = "words array<binary>, docs array<struct<doc_id: bigint, word_at: array<int>>>"
+_BLOCK_BYTES = 4 * MIB
+_BLOCKS = """
+    words array<binary>, known_ids array<array<int>>,
+    docs array<struct<doc_id: bigint, word_at: array<int>>>
+"""
 
 
 @dataclass(frozen=True)
@@ -43,24 +50,36 @@ class Ranks:
         return cls(sorted(rank_of, key=rank_of.get), merges)
 
 
-def encode(docs: DataFrame, ranks: Ranks, block_bytes: int = 20 * MIB) -> DataFrame:
+def encode(docs: DataFrame, ranks: Ranks, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """Each row's ``doc_id`` and token ``ids``, without special tokens.
 
-    Documents are taken in blocks of about ``block_bytes``. The distinct words of a block are
-    merged once, and its documents gather their ids from them. Nothing is shuffled, so neither
-    frequent words nor copies of a text can crowd a task.
+    The most used distinct words of the corpus, up to ``broadcast_bytes``, are merged once and
+    broadcast with their ids. Any other word is merged once in each block of documents that
+    uses it. Documents gather their ids from their block's words, and are never shuffled.
 
     A null or empty text has no ids. Repeated rows and null ids are encoded like any other
     row, other columns are ignored, and an empty table gives no rows.
     """
+    frequent = most_used(materialize(vocabulary(docs, pretokens).drop("count")), broadcast_bytes)
+    merged = encode_word(F.col("term").cast("binary"), ranks)
+    head = frequent.select("term", merged.alias("ids")).toArrow()
+    shared = docs.sparkSession.sparkContext.broadcast(
+        (pd.Index(head["term"].to_numpy()), head["ids"].combine_chunks())
+    )
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, block_bytes):
+        known, ids_of = shared.value
+        for block in blocks(batches, _BLOCK_BYTES):
             terms = pretokens(block["text"])
+            at = known.get_indexer(terms.distinct.to_numpy(zero_copy_only=False))
             word_at = pa.ListArray.from_arrays(terms.starts, terms.index)
-            members = pa.StructArray.from_arrays([block["doc_id"], word_at], ["doc_id", "word_at"])
-            words = terms.distinct.cast(pa.binary())
-            yield pa.record_batch({"words": _one_list(words), "docs": _one_list(members)})
+            members = pa.record_batch({"doc_id": block["doc_id"], "word_at": word_at})
+            columns = {
+                "words": terms.distinct.cast(pa.binary()),
+                "known_ids": ids_of.take(pa.array(at, mask=at < 0)),
+                "docs": members.to_struct_array(),
+            }
+            yield pa.record_batch({name: _one_list(values) for name, values in columns.items()})
 
     def gather(word_ids: Column) -> Column:
         def document(doc: Column) -> Column:
@@ -69,7 +88,9 @@ def encode(docs: DataFrame, ranks: Ranks, block_bytes: int = 20 * MIB) -> DataFr
 
         return F.transform("docs", document)
 
-    encoded = F.transform("words", lambda word: encode_word(word, ranks))
+    encoded = F.zip_with(
+        "known_ids", "words", lambda ids, word: F.coalesce(ids, encode_word(word, ranks))
+    )
     return texts_of(docs).mapInArrow(split, _BLOCKS).select(F.inline(let(encoded, gather)))
 
 

@@ -96,7 +96,7 @@ def _components(docs: DataFrame, join: JaccardJoin) -> tuple[DataFrame, DataFram
     texts = texts_of(docs).where(F.col("doc_id").isNotNull())
     common = surveyed.select(F.inline("common")).groupBy("shingle")
     common = common.agg(F.sum("uses").alias("uses"), F.min("anchor").alias("anchor"))
-    prefixes = _prefixes(texts, most_used(common, join.broadcast_bytes), join)
+    prefixes = _prefixes(texts, most_used(common, join.broadcast_bytes).toArrow(), join)
     seats = _seats(_neighbourhoods(prefixes, join), join).hint("shuffle_hash")
     seated = measure(texts.join(seats, "doc_id"), tiles=F.max(F.array_max("seats.tiles")))
     members = seated.rows.select("doc_id", "text", F.inline("seats"))

@@ -86,15 +86,15 @@ def vocabulary(
     return tallies.groupBy("term").agg(F.sum("uses").alias("uses"), F.sum("count").alias("count"))
 
 
-def most_used(table: DataFrame, budget: int) -> pa.Table:
-    """Fetch the rows with the most ``uses``, as many as are measured to fit ``budget`` bytes."""
+def most_used(table: DataFrame, budget: int) -> DataFrame:
+    """The rows with the most ``uses``, as many as are measured to fit ``budget`` bytes."""
     level = F.floor(8 * F.log2("uses"))
     levels = table.groupBy(level).agg(F.sum(row_bytes(table))).collect()
     for too_low, size in sorted(levels, reverse=True):
         budget -= size
         if budget < 0:
-            return table.where(level > too_low).toArrow()
-    return table.toArrow()
+            return table.where(level > too_low)
+    return table
 
 
 def sum_over_terms(
@@ -111,7 +111,7 @@ def sum_over_terms(
     kinds = dict(table.dtypes)
     values = [name for name in kinds if name not in ("term", "uses")]
     table = materialize(table)
-    head = most_used(table, broadcast_bytes)
+    head = most_used(table, broadcast_bytes).toArrow()
     # A term that is not found gets position -1, where every column holds a zero.
     columns = {name: np.append(head[name].to_numpy(), 0) for name in values}
     frequent = docs.sparkSession.sparkContext.broadcast((pd.Index(head["term"].to_numpy()), columns))

@@ -58,7 +58,7 @@ def test_every_piece_and_random_mixtures_encode_as_in_the_library(spark):
     draw = random.Random(0)
     texts = pieces + ["".join(draw.choices(pieces, k=5)) for _ in range(3000)]
     docs = documents(spark, list(enumerate(texts)), "ids", "words", "docs")
-    found = dict(bpe.encode(docs, ranks, block_bytes=20_000).collect())
+    found = dict(bpe.encode(docs, ranks, broadcast_bytes=200_000).collect())
     assert found == dict(enumerate(map(library_encoding(ranks).encode_ordinary, texts)))
 
 
