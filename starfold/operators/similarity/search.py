@@ -53,10 +53,13 @@ def hold_vectors(vectors: DataFrame) -> Measured:
 
 
 class RaterIndex:
-    """The raters' vectors in waves. Build it once to search it many times."""
+    """The raters' vectors in waves. Build it once to search it many times.
 
-    def __init__(self, vectors: DataFrame, sizes: Sizes = Sizes()):
-        self.sizes = sizes
+    ``sizes`` cut the tiles, and also the waves and sections unless a ``layout`` is given.
+    """
+
+    def __init__(self, vectors: DataFrame, sizes: Sizes = Sizes(), layout: Sizes | None = None):
+        self.sizes, self._layout = sizes, layout or sizes
         self._first_wave = hold_vectors(vectors)
         self.vectors, self.n_raters = self._first_wave.rows, self._first_wave.count
         self._later_waves: list[DataFrame] = []
@@ -92,9 +95,9 @@ class RaterIndex:
 
     def _cut_waves(self) -> None:
         """Take the last wave off the raters, again and again, until one block is left."""
-        while (size := self._first_wave.totals["ratings"]) > self.sizes.block:
+        while (size := self._first_wave.totals["ratings"]) > self._layout.block:
             raters = self._first_wave.rows
-            share = min(0.5, max(1 / self.sizes.growth, 0.8 * self.sizes.block / size))
+            share = min(0.5, max(1 / self._layout.growth, 0.8 * self._layout.block / size))
             cut = raters.agg(F.percentile_approx("rater_id", share)).first()[0]
             earlier = hold_vectors(raters.where(F.col("rater_id") <= cut))
             if earlier.count == self._first_wave.count:
@@ -116,7 +119,7 @@ class RaterIndex:
     def _sections_of(self, wave: int, goal: Goal) -> Sections:
         if (wave, goal.weighting) not in self._sections:
             self._sections[wave, goal.weighting] = bounds.cut_sections(
-                self._later_waves[wave], goal, self._pivot_movie, self.sizes.section
+                self._later_waves[wave], goal, self._pivot_movie, self._layout.section
             )
         return self._sections[wave, goal.weighting]
 

@@ -1,31 +1,27 @@
 """A rater search that settles for lists that are nearly the best. Its scores are true ones."""
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from starfold.operators.similarity.bounds import Sections
 from starfold.operators.similarity.kernels import Goal
 from starfold.operators.similarity.search import RaterIndex, Sizes
 
+# Which near misses get listed depends on the waves and sections, so these are part of the
+# method. The first wave is a few dozen raters, and bounds are at work from then on.
+_LAYOUT = Sizes(block=1 << 12, section=1 << 9)
+
 
 class TolerantRaterIndex(RaterIndex):
     """Finds lists whose scores are within ``tolerance`` of the exact ones at the same rank.
 
-    Distance scores have a ceiling. Once enough raters are searched, a user's floor is within
-    the tolerance of it, and no later wave is read for them however large the corpus is. Only
-    users with very many ratings never get there. So the share ``exempt`` of users with the most
-    ratings keep the first full list found, without the guarantee.
+    Every rating takes part. A user skips a section of raters only if its bound shows that none
+    of them could beat the last entry of the user's list by more than the tolerance.
     """
 
-    def __init__(self, vectors: DataFrame, tolerance: float, exempt: float, sizes: Sizes = Sizes()):
-        self._tolerance, self._exempt = tolerance, exempt
-        super().__init__(vectors, sizes)
+    def __init__(self, vectors: DataFrame, tolerance: float, sizes: Sizes = Sizes()):
+        self._tolerance = tolerance
+        super().__init__(vectors, sizes, _LAYOUT)
 
     def _is_needed(self, section: Column, goal: Goal, floor: Column) -> Column:
-        return super()._is_needed(section, goal, floor + self._tolerance)
-
-    def _route(self, users: DataFrame, found: DataFrame, wave: Sections, goal: Goal) -> DataFrame:
-        usual = f"percentile_disc({1 - self._exempt}) WITHIN GROUP (ORDER BY n_ratings)"
-        is_usual = F.col("n_ratings") <= F.lit(users.selectExpr(usual).first()[0])
-        is_short = F.col("floor") == goal.lowest_score
-        return super()._route(users, found, wave, goal).where(is_usual | is_short)
+        # A list that is not full takes any score, and so has no last entry to be near.
+        is_full = (floor > goal.lowest_score).cast("int")
+        return super()._is_needed(section, goal, floor + self._tolerance * is_full)

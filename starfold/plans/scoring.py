@@ -5,20 +5,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starfold import rules
+from starfold import rules, schemas
 from starfold.operators import profiles, recommending, results, validation
 from starfold.operators.accounts import due_users
 from starfold.operators.ordering import first_per_key
 from starfold.operators.ratings import active_ratings, complete_rows
 from starfold.operators.recommending import best_movies, best_raters, index_raters
 from starfold.operators.similarity import movies
-from starfold.operators.similarity.champions import ChampionIndex
 from starfold.operators.similarity.search import RaterIndex
 from starfold.operators.similarity.tolerant import TolerantRaterIndex
 from starfold.plans.inputs import VECTORS_SOURCE, corpus_of, raters_of, user_ratings_of, vectors_of
 from starfold.sources.checkpoints import materialize, measure
 from starfold.sources.lines import documents_of, lines_of
-from starfold.sources.store import Export, Patch, Replace, Store
+from starfold.sources.store import Export, Patch, Replace, Store, empty_table
 
 _LIST = ["user_id", "movie_id", "score", "list_rank"]
 
@@ -43,7 +42,7 @@ def recommend_top_movies(
     ratings = user_ratings_of(data)
     if user_ids is not None:
         ratings = ratings.where(F.col("user_id").isin(list(user_ids)))
-    raters = index_rating_file(data, rating_file)[0] if rating_file else raters_of(data)
+    raters = _raters(data, rating_file)
     return data.put("recommendations", best_movies(ratings, raters, weighting, k).select(_LIST))
 
 
@@ -62,29 +61,33 @@ def approx_top_movies(
     *,
     k: int = rules.LIST_LENGTH,
     tolerance: float = 0.0199,
-    exempt: float = 0.04,
 ) -> DataFrame:
-    """List nearly the best distance-weighted movies, at a cost per user that levels off.
+    """List nearly the best distance-weighted movies, skipping raters who can add little.
 
-    Every score is within ``tolerance`` of the exact list's at the same rank, except perhaps for
-    the share ``exempt`` of users with the most ratings.
+    Every score is within ``tolerance`` of the exact list's at the same rank.
     """
     data = Store(spark, tables, store)
-    raters = TolerantRaterIndex(vectors_of(data), tolerance, exempt)
+    raters = TolerantRaterIndex(vectors_of(data), tolerance)
     lists = best_movies(user_ratings_of(data), raters, k=k)
     return lists.select("user_id", "list_rank", "movie_id", "score")
 
 
 def refresh_recommendations(
-    spark: SparkSession, tables: str, store: str | None = None, *, force: bool = False
+    spark: SparkSession,
+    tables: str,
+    store: str | None = None,
+    *,
+    rating_file: str | None = None,
+    force: bool = False,
 ) -> DataFrame:
     """Score the users who have enough ratings and no result, and store their lists.
 
     A user for whom nothing is found gets an empty result, and so isn't due again. With
-    ``force``, users who have a result are scored anew as well. Returns the new entries.
+    ``force``, users who have a result are scored anew as well. The raters come from the stored
+    corpus, or from ``rating_file``. Returns the new entries.
     """
     data = Store(spark, tables, store)
-    _, lists = score_and_store(data, data.read("app_users"), force)
+    _, lists = score_and_store(data, data.read("app_users"), force, rating_file)
     return lists
 
 
@@ -152,17 +155,14 @@ def approx_nearest_raters(
     store: str | None = None,
     *,
     k: int = rules.NEIGHBORS,
-    recall: float = 0.86,
-    seed: int = 0,
-    exact_below: int = 400_000,
+    tolerance: float = 0.1,
 ) -> DataFrame:
-    """List nearly the most similar raters, comparing each user with a small share of them.
+    """List nearly the most similar raters, skipping those who can be only a little nearer.
 
-    About the share ``recall`` of the exact lists is found. With fewer than ``exact_below`` active
-    raters the exact search is faster, and is used instead.
+    Every cosine is within ``tolerance`` of the exact list's at the same rank.
     """
     data = Store(spark, tables, store)
-    raters = ChampionIndex(vectors_of(data), recall, seed, exact_below)
+    raters = TolerantRaterIndex(vectors_of(data), tolerance)
     nearest = best_raters(user_ratings_of(data), raters, "similarity", k)
     return nearest.select("user_id", "list_rank", "rater_id", "cosine")
 
@@ -236,12 +236,15 @@ def recommend_from_similar_movies(
     return recommending.neighbor_movies(user_ratings_of(Store(spark, tables, store)), similar, k)
 
 
-def score_and_store(data: Store, users: DataFrame, force: bool) -> tuple[DataFrame, DataFrame]:
+def score_and_store(
+    data: Store, users: DataFrame, force: bool, rating_file: str | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Score the due ones among these users and commit their results. Returns them and the lists."""
     ratings = user_ratings_of(data)
     due = measure(due_users(users, ratings, force))
     # A scheduled run often finds nobody due, and then has no need to read the corpus.
-    raters = raters_of(data) if due.count else index_raters(corpus_of(data).limit(0))
+    nobody = empty_table(data.spark, schemas.SCORING_FILE)
+    raters = _raters(data, rating_file) if due.count else index_raters(nobody)
     of_due = ratings.join(due.rows, "user_id", "left_semi")
     lists = materialize(best_movies(of_due, raters).select(_LIST))
     scored = results.with_lists(due.rows, lists)
@@ -260,3 +263,7 @@ def profile_lists(readable: DataFrame, raters: RaterIndex) -> DataFrame:
     """The distance-weighted list of each profile."""
     lists = best_movies(profiles.profile_ratings(readable), raters, person="fetch_id")
     return lists.join(readable.drop("pairs"), "fetch_id").select("fetch_id", *_LIST)
+
+
+def _raters(data: Store, rating_file: str | None) -> RaterIndex:
+    return index_rating_file(data, rating_file)[0] if rating_file else raters_of(data)

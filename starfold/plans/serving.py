@@ -54,15 +54,18 @@ def recommendation_page(
     return _write_pages(data, seen_movies(data.read("user_ratings")), site)
 
 
-def feedback_to_pages(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
+def feedback_to_pages(
+    spark: SparkSession, tables: str, store: str | None = None, *, rating_file: str | None = None
+) -> DataFrame:
     """Run the whole cycle: apply feedback, score who is due, and build everyone's page.
 
     Each of the three steps is one commit and changes nothing when repeated, so after a stop
-    the job is simply run again. ``is_fresh`` marks the users whom this run scored.
+    the job is simply run again. ``is_fresh`` marks the users whom this run scored. The raters
+    come from the stored corpus, or from ``rating_file``.
     """
     data = Store(spark, tables, store)
     data.commit(feedback_changes(data, data.read("feedback_events")))
-    scored, _ = score_and_store(data, data.read("app_users"), force=False)
+    scored, _ = score_and_store(data, data.read("app_users"), force=False, rating_file=rating_file)
     fresh = scored.select("user_id", F.lit(True).alias("is_fresh"))
     shown = _write_pages(data, user_ratings_of(data)).drop("link_path")
     return shown.join(fresh, "user_id", "left").fillna({"is_fresh": False})

@@ -3,6 +3,7 @@ import os
 
 import pytest
 
+from starfold.operators.similarity import search
 from starfold.session import build_session
 from starfold.sources import files
 from tests.hostile import hostile_rows
@@ -77,3 +78,17 @@ def as_on_a_cluster(spark):
     yield
     for name, value in before.items():
         spark.conf.set(name, value)
+
+
+@pytest.fixture
+def work(monkeypatch):
+    """Collects the size of every visit that a search makes."""
+    sizes = []
+
+    def spy(queries, raters, sections, *rest):
+        sizes.extend(section.blocks * section.batches for section in sections)
+        return meet(queries, raters, sections, *rest)
+
+    meet = search.meet
+    monkeypatch.setattr(search, "meet", spy)
+    return sizes

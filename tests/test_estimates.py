@@ -6,8 +6,8 @@ from collections import defaultdict
 import pytest
 
 from starfold.operators.recommending import best_raters
-from starfold.operators.similarity.champions import ChampionIndex
 from starfold.operators.similarity.search import Sizes
+from starfold.operators.similarity.tolerant import TolerantRaterIndex
 from starfold.plans import reports, scoring, scoring_sql, serving, storage
 from starfold.plans.common_sql import ACTIVE, CORPUS, GENRES, OWN
 from starfold.plans.inputs import user_ratings_of, vectors_of
@@ -24,37 +24,40 @@ def recall(found, tables):
     return sum(cosine >= lowest[user] for user, cosine in rows_of(found)) / len(exact)
 
 
-@pytest.mark.parametrize("tables", ["sample_tables", "hostile_tables"])
-def test_champions_give_nearly_the_nearest_raters(spark, request, as_on_a_cluster, tables):
-    tables = request.getfixturevalue(tables)
-    found = scoring.approx_nearest_raters(spark, tables, exact_below=0)
-    assert 0.85 <= recall(found.select("user_id", "cosine"), tables) < 1
-    every_pair = f"WITH {CORPUS}, {OWN}, {scoring_sql.cosines('own')} FROM cosines"
-    true = {row[:2]: row[3] for row in sql_rows(every_pair, tables)}
-    for user, _, rater, cosine in rows_of(found):
-        assert cosine == pytest.approx(true.pop((user, rater)), abs=1e-9)
+def share_compared(work, data, k):
+    """The tiles that were searched, as a share of all users times all raters."""
+    users = user_ratings_of(data).selectExpr(f"count(*) + {k} * count(DISTINCT user_id)").first()[0]
+    raters = vectors_of(data).selectExpr("sum(n_ratings)").first()[0]
+    return sum(work) * Sizes().block * Sizes().batch / (users * raters)
 
 
-def test_champions_are_the_same_however_a_movie_is_tiled(spark, hostile_tables):
-    data = Store(spark, hostile_tables)
+def test_nearly_the_nearest_raters(spark, large_tables, work):
+    found = scoring.approx_nearest_raters(spark, large_tables)
+    assert recall(found.select("user_id", "cosine"), large_tables) >= 0.85
+    assert share_compared(work, Store(spark, large_tables), 20) < 0.95
 
-    def nearest(sizes):
-        raters = ChampionIndex(vectors_of(data), 0.86, 0, exact_below=0, sizes=sizes)
-        return rows_of(best_raters(user_ratings_of(data), raters, "similarity", 20))
 
-    assert nearest(Sizes(block=800, section=800, batch=200)) == nearest(Sizes())
+def test_near_lists_have_true_cosines_whatever_the_tiles(spark, sample_tables, as_on_a_cluster):
+    data = Store(spark, sample_tables)
 
+    def nearest(sizes):
+        raters = TolerantRaterIndex(vectors_of(data), 0.1, sizes)
+        return rows_of(best_raters(user_ratings_of(data), raters, "similarity", 20))
 
-@pytest.mark.parametrize("options", [{}, {"exact_below": 0, "recall": 1.0}])
-def test_a_small_corpus_or_an_unreachable_recall_is_searched_exactly(spark, sample_tables, options):
-    found = scoring.approx_nearest_raters(spark, sample_tables, **options)
-    assert recall(found.select("user_id", "cosine"), sample_tables) == 1
+    found = nearest(Sizes())
+    assert nearest(Sizes(block=3000, section=800, batch=2000, growth=2)) == found
+    every_pair = f"WITH {CORPUS}, {OWN}, {scoring_sql.cosines('own')} FROM cosines"
+    true = {row[:2]: row[3] for row in sql_rows(every_pair, sample_tables)}
+    for user, rater, _, cosine, *_ in found:
+        assert cosine == pytest.approx(true.pop((user, rater)), abs=1e-9)
 
 
-def test_nearly_the_best_movies(spark, hostile_tables):
-    ranked = f"SELECT user_id, list_rank, score FROM ({scoring_sql.DISTANCE_LISTS})"
-    exact = sql_rows(ranked, hostile_tables)
-    found = rows_of(scoring.approx_top_movies(spark, hostile_tables).drop("movie_id"))
+@pytest.mark.parametrize("tables, most_work", [("hostile_tables", 1.001), ("large_tables", 0.8)])
+def test_nearly_the_best_movies(spark, request, work, tables, most_work):
+    tables, ranked = request.getfixturevalue(tables), ["user_id", "list_rank", "score"]
+    found = rows_of(scoring.approx_top_movies(spark, tables).select(ranked))
+    assert share_compared(work, Store(spark, tables), 100) < most_work
+    exact = rows_of(scoring.recommend_top_movies(spark, tables).select(ranked))
     assert [row[:2] for row in found] == [row[:2] for row in exact]
     assert all(0 <= best[2] - row[2] <= 0.02 for best, row in zip(exact, found))
 

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from starfold.operators.ratings import rating_vectors
 from starfold.operators.recommending import best_movies, index_raters
-from starfold.operators.similarity import kernels, movies, search
+from starfold.operators.similarity import kernels, movies, tolerant
 from starfold.operators.similarity.kernels import Goal
 from starfold.operators.similarity.search import RaterIndex, Sizes, hold_vectors
 from starfold.operators.similarity.tolerant import TolerantRaterIndex
@@ -78,20 +78,6 @@ def world(kind):
     return users, people(rng, 500, [3, 6, 20], stars, hot)
 
 
-@pytest.fixture
-def work(monkeypatch):
-    """Collects the size of every visit that a search makes."""
-    sizes = []
-
-    def spy(queries, raters, sections, *rest):
-        sizes.extend(section.blocks * section.batches for section in sections)
-        return meet(queries, raters, sections, *rest)
-
-    meet = search.meet
-    monkeypatch.setattr(search, "meet", spy)
-    return sizes
-
-
 @pytest.mark.parametrize(
     "weighting, expected",
     [
@@ -180,7 +166,8 @@ def test_distance_lists_skip_most_of_the_corpus(spark, work, hot_movie):
     assert sum(work) < 0.4 * batches * blocks
 
 
-def test_a_tolerance_saves_work_and_bounds_the_loss(spark, work):
+def test_a_tolerance_saves_work_and_bounds_the_loss(spark, work, monkeypatch):
+    monkeypatch.setattr(tolerant, "_LAYOUT", SMALL)
     users, raters = world("hot movie")
     # The world's own heavy users have seen so much that their lists never fill.
     users |= people(random.Random(2), 4, [35], [3, 4, 5], hot_movie=30)
@@ -196,13 +183,9 @@ def test_a_tolerance_saves_work_and_bounds_the_loss(spark, work):
         return {best[0] for best, row in zip(exact, rough) if not 0 <= best[2] - row[2] <= 0.2}
 
     exact, exact_work = lists(RaterIndex(vectors, SMALL))
-    rough, rough_work = lists(TolerantRaterIndex(vectors, 0.2, 0.0, SMALL))
-    heavy = {user for user, vector in users.items() if len(vector) > 30}
-    exempt = (len(heavy) + 0.5) / len(users)
-    rougher, rougher_work = lists(TolerantRaterIndex(vectors, 0.2, exempt, SMALL))
-    assert rougher_work < rough_work < exact_work
+    rough, rough_work = lists(TolerantRaterIndex(vectors, 0.2, SMALL))
+    assert rough_work < exact_work
     assert not users_off(rough)
-    assert users_off(rougher) <= heavy
 
 
 @pytest.mark.parametrize("sharding", [movies.Sharding(), movies.Sharding(shard=500, fan_in=3)])
