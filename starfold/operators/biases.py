@@ -1,41 +1,30 @@
 """Separate a movie's quality from the generosity of those who rated it."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starfold.operators.joins import lookup
-from starfold.sources.checkpoints import Measured, materialize, measure
-
-_RATINGS_PER_TASK = 4_000_000
+from starfold.operators.joins import adaptive_lookup
+from starfold.sources.checkpoints import Measured, measure
 
 
 def fit_biases(corpus: DataFrame, sweeps: int, damping: float) -> tuple[DataFrame, DataFrame]:
     """Fit rating = mean + movie bias + rater bias by alternating damped means.
 
-    Returns the movies and the raters, each with n_ratings and bias. The ratings are grouped
-    by rater once. A sweep then shuffles only one partial sum per movie and task.
+    Returns the movies and the raters, each with n_ratings and bias. Each half sweep is a lookup
+    and an aggregate, so a movie or a rater may hold any share of the ratings.
     """
     if sweeps < 1:
         raise ValueError("at least one sweep is needed")
     held = measure(corpus.select("rater_id", "movie_id", "rating"), mean=F.avg("rating"))
-    cores = corpus.sparkSession.sparkContext.defaultParallelism
-    tasks = max(cores, held.count // _RATINGS_PER_TASK)
-    by_rater = held.rows.repartition(tasks, "rater_id").sortWithinPartitions("rater_id").persist()
-    try:
-        residual = F.col("rating") - (held.totals["mean"] or 0.0)
-        n_ratings = F.count("*").alias("n_ratings")
-        bias = (F.sum(residual - F.col("bias")) / (F.count("*") + damping)).alias("bias")
-        own = Window.partitionBy("rater_id")
-        rater_bias = F.sum(residual - F.col("bias")).over(own) / (F.count("*").over(own) + damping)
-
-        def movie_biases(with_rater_bias: DataFrame) -> Measured:
-            return measure(with_rater_bias.groupBy("movie_id").agg(n_ratings, bias))
-
-        movies = movie_biases(by_rater.withColumn("bias", F.lit(0.0)))
-        for _ in range(sweeps - 1):
-            with_movie_bias = lookup(by_rater, movies, ["movie_id"])
-            movies = movie_biases(with_movie_bias.withColumn("bias", rater_bias))
-        raters = lookup(by_rater, movies, ["movie_id"]).groupBy("rater_id").agg(n_ratings, bias)
-        return movies.rows, materialize(raters)
-    finally:
-        by_rater.unpersist()
+    residual = F.col("rating") - (held.totals["mean"] or 0.0)
+    bias = (F.sum(residual - F.col("bias")) / (F.count("*") + damping)).alias("bias")
+
+    def biases(with_other_bias: DataFrame, key: str) -> Measured:
+        return measure(with_other_bias.groupBy(key).agg(F.count("*").alias("n_ratings"), bias))
+
+    with_rater_bias = held.rows.withColumn("bias", F.lit(0.0))
+    for _ in range(sweeps):
+        movies = biases(with_rater_bias, "movie_id")
+        raters = biases(adaptive_lookup(held.rows, movies, ["movie_id"]), "rater_id")
+        with_rater_bias = adaptive_lookup(held.rows, raters, ["rater_id"])
+    return movies.rows, raters.rows

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starfold.operators.joins import lookup
+from starfold.operators.joins import adaptive_lookup
 from starfold.sources.checkpoints import Measured, materialize, measure
 
 
@@ -15,7 +15,7 @@ def rating_components(links: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     links = materialize(links.select("rater_id", F.col("movie_id").alias("high")))
     raters = measure(links.groupBy("rater_id").agg(F.min("high").alias("low")))
-    ties = lookup(links, raters, ["rater_id"]).drop("rater_id")
+    ties = adaptive_lookup(links, raters, ["rater_id"]).drop("rater_id")
     ties = materialize(ties.distinct())
     roots = smallest_reachable(ties)
     movies = ties.select(F.col("high").alias("movie_id")).distinct()
@@ -62,5 +62,5 @@ def _moved(rows: DataFrame, column: str, roots: Measured) -> DataFrame:
     if not roots.count:
         return rows
     table = roots.renamed(node=column, root="moved_to")
-    joined = lookup(rows, table, [column], "left")
+    joined = adaptive_lookup(rows, table, [column], "left")
     return joined.withColumn(column, F.coalesce("moved_to", column)).select(rows.columns)

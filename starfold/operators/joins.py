@@ -5,8 +5,13 @@ import re
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starfold.functions.columns import bucket
 from starfold.sources.checkpoints import Measured, measure
 
+# Keys with more than this share of the rows are salted, so there are at most 1 / share of
+# them. Adaptive execution splits whatever milder skew remains.
+_HOT_SHARE = 0.005
+
 
 def fits_broadcast(table: Measured) -> bool:
     """Whether the measured size is within ``spark.sql.autoBroadcastJoinThreshold``."""
@@ -20,14 +25,33 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows``, in which a key may be hot, to a ``table`` with few rows per key.
 
-    The table is measured first. A small one is broadcast, so the rows are not shuffled. A large
-    one enters the join straight from its checkpoint, which is the shape of plan in which
-    adaptive execution splits the partitions of hot keys. ``how`` is inner, left, left_semi or
-    left_anti.
+    The table is measured first. A small one is broadcast, so the rows are not shuffled.
+    Otherwise the rows of each hot key are dealt out over all partitions, and only the
+    table's rows for those keys are copied. ``how`` is inner, left, left_semi or left_anti.
+    """
+    table = table if isinstance(table, Measured) else measure(table)
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table.rows), key, how)
+
+    digest = F.xxhash64(*key)
+    hot = rows.select(digest.alias("key")).freqItems(["key"], _HOT_SHARE).first()[0]
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ways = F.when(digest.isin(hot), partitions).otherwise(1)
+    dealt = rows.withColumn("salt", bucket(ways, *rows.columns))
+    copied = table.rows.withColumn("salt", F.explode(F.sequence(F.lit(0).cast("bigint"), ways - 1)))
+    return dealt.join(copied.hint("merge"), [*key, "salt"], how).drop("salt")
+
+
+def adaptive_lookup(
+    rows: DataFrame, table: DataFrame | Measured, key: list[str], how: str = "inner"
+) -> DataFrame:
+    """Like ``lookup``, without the pass that finds hot keys, for steps that are often repeated.
+
+    A large table enters the join straight from its checkpoint. That is the shape of plan in
+    which adaptive execution splits the partitions of hot keys by itself.
     """
     table = table if isinstance(table, Measured) else measure(table)
-    side = F.broadcast(table.rows) if fits_broadcast(table) else table.rows
-    return rows.join(side, key, how)
+    return rows.join(F.broadcast(table.rows) if fits_broadcast(table) else table.rows, key, how)
 
 
 def absent(rows: DataFrame, stored: DataFrame, key: list[str]) -> DataFrame:

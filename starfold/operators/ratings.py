@@ -1,12 +1,14 @@
 """Which stored rows count as ratings, and the simple shapes built from them."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starfold import rules
 from starfold.functions.columns import draw, first_match
 from starfold.functions.numbers import is_finite
+from starfold.operators.joins import lookup
 from starfold.operators.ordering import first_per_key
+from starfold.sources.checkpoints import materialize
 
 
 def complete_rows(stored: DataFrame, person: str) -> DataFrame:
@@ -60,8 +62,9 @@ def rating_vectors(ratings: DataFrame, person: str, above: int = 0) -> DataFrame
 
 def active_ratings(corpus: DataFrame, above: int = rules.ACTIVE_RATER_ABOVE) -> DataFrame:
     """The ratings of raters who have over ``above`` of them, with that number."""
-    n_ratings = F.count("*").over(Window.partitionBy("rater_id"))
-    return corpus.withColumn("n_ratings", n_ratings).where(F.col("n_ratings") > above)
+    corpus = materialize(corpus.select("rater_id", "movie_id", "rating"))
+    active = rating_counts(corpus, "rater_id").where(F.col("n_ratings") > above)
+    return lookup(corpus, active, ["rater_id"])
 
 
 def movie_means(corpus: DataFrame) -> DataFrame:
@@ -91,12 +94,12 @@ def with_split(corpus: DataFrame, seed: int = 0, weights: tuple = (6, 2, 2)) ->
 
 def with_holdout(corpus: DataFrame, above: int = rules.ACTIVE_RATER_ABOVE) -> DataFrame:
     """Mark as ``held_out`` the latest rating of each rater with over ``above`` ratings."""
-    latest_first = Window.partitionBy("rater_id").orderBy(
-        F.desc_nulls_last("epoch_seconds"), F.desc("rating_id")
-    )
-    whole = latest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    held_out = (F.row_number().over(latest_first) == 1) & (F.count("*").over(whole) > above)
-    return corpus.select("rater_id", "movie_id", "rating", held_out.alias("held_out"))
+    corpus = materialize(corpus)
+    latest = F.max(F.struct("epoch_seconds", "rating_id"))["rating_id"]
+    chosen = corpus.groupBy("rater_id").agg(F.when(F.count("*") > above, latest).alias("latest"))
+    held_out = F.col("rating_id").eqNullSafe(F.col("latest")).alias("held_out")
+    marked = lookup(corpus, chosen.dropna(), ["rater_id"], "left")
+    return marked.select("rater_id", "movie_id", "rating", held_out)
 
 
 def as_members(rows: DataFrame, side: str, *columns: str) -> DataFrame:
