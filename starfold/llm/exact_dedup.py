@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from starfold.llm.corpus import MIB, as_list, spans, text_hash, texts_of, unused_name
 from starfold.llm.patricia import Entry, PatriciaTrie
-from starfold.operators.joins import lookup
+from starfold.operators.joins import adaptive_lookup
 from starfold.session import side_by_side
 from starfold.sources.checkpoints import measure
 
@@ -112,7 +112,7 @@ def _holders(docs: DataFrame, fold_case: bool, keep_largest: bool, trie_bytes: i
     groups, members = side_by_side(docs.sparkSession, measure, [groups, members])
     alone = {"keep_id": F.col("doc_id"), "group_size": F.lit(1)}
     return (
-        lookup(members.rows, groups, ["text_sha256"], "left")
+        adaptive_lookup(members.rows, groups, ["text_sha256"], "left")
         .withColumns({name: F.coalesce(name, value) for name, value in alone.items()})
         .withColumn("is_owner", F.col("doc_id").eqNullSafe(F.col("keep_id")))
     )

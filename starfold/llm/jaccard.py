@@ -28,7 +28,7 @@ from starfold.llm.corpus import MIB, blocks, starts_of, texts_of
 from starfold.llm.shingles import least_overlap, link_sets, shingle_sets
 from starfold.llm.terms import BROADCAST_BYTES, most_used
 from starfold.operators.components import smallest_reachable
-from starfold.operators.joins import lookup
+from starfold.operators.joins import adaptive_lookup
 from starfold.sources.checkpoints import materialize, measure
 
 _BLOCK_BYTES = 4 * MIB
@@ -201,7 +201,7 @@ def _seats(neighbours: DataFrame, join: JaccardJoin) -> DataFrame:
     tiles = _blocks(F.count("*"), F.sum("size"), join)
     groups = members.groupBy(_GROUP).agg(F.when(has_pairs, tiles).alias("tiles")).dropna()
     seats = F.collect_list(F.struct(*_GROUP, "tiles", "size"))
-    return lookup(members, groups, _GROUP).groupBy("doc_id").agg(seats.alias("seats"))
+    return adaptive_lookup(members, groups, _GROUP).groupBy("doc_id").agg(seats.alias("seats"))
 
 
 def _first_tiles(members: DataFrame) -> DataFrame:
@@ -233,7 +233,7 @@ def _second_tiles(members: DataFrame, roots: DataFrame, join: JaccardJoin) -> Da
     own = F.when(is_main, loose + bucket(settled, "doc_id")).otherwise(bucket(loose, "doc_id"))
     partners = F.sequence(F.lit(0), F.when(is_main, loose).otherwise(loose + settled) - 1)
     return (
-        lookup(labelled, groups.where(loose > 0), _GROUP)
+        adaptive_lookup(labelled, groups.where(loose > 0), _GROUP)
         .withColumn("partner", F.explode(F.array_remove(partners, own)))
         .withColumns({"left": F.least(own, "partner"), "right": F.greatest(own, "partner")})
     )
