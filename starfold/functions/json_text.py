@@ -11,6 +11,8 @@ from starfold.functions.columns import let
 from starfold.functions.numbers import is_finite, parse_integer
 from starfold.functions.text import without_ends
 
+STRING_MARK = "_"
+
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -25,6 +27,20 @@ def parse_json(text: Column, kind: str) -> Column:
     return let(parsed, lambda values: F.when(F.size(values) == 2, F.get(values, 0)))
 
 
+def mark_strings(text: Column) -> Column:
+    """Put ``STRING_MARK`` at the start of every JSON string in the text, keys included.
+
+    Read as a string, any JSON value gives its text and none fails. The mark then tells the
+    real strings from numbers, arrays and objects.
+    """
+    return F.regexp_replace(text, r'"((?:[^"\\]++|\\.)*+)"', f'"{STRING_MARK}$1"')
+
+
+def marked_string(value: Column) -> Column:
+    """A value that was read from ``mark_strings`` text, if it is a string; else null."""
+    return F.when(value.startswith(STRING_MARK), F.substr(value, F.lit(2)))
+
+
 def decode_string(text: Column) -> Column:
     """The content of a JSON string; null for any other text."""
     return F.when(text.rlike(r'\A\s*"'), parse_json(text, "string"))
@@ -52,9 +68,9 @@ def result_entries(result: Column) -> Column:
     """
 
     def sortable(member: Column) -> Column:
-        # Quotes survive to_json, so a score that is a string fails the cast.
-        score = F.to_json(member["value"]).try_cast("double")
-        return F.struct((-score).alias("minus"), parse_integer(member["key"]).alias("movie_id"))
+        score = member["value"].try_cast("double") + 0.0
+        movie_id = parse_integer(F.substr(member["key"], F.lit(2)))
+        return F.struct((-score).alias("minus"), movie_id.alias("movie_id"))
 
     def is_entry(member: Column) -> Column:
         return member["movie_id"].isNotNull() & is_finite(member["minus"])
@@ -67,6 +83,7 @@ def result_entries(result: Column) -> Column:
     def entry(member: Column) -> Column:
         return F.struct(member["movie_id"].alias("movie_id"), (-member["minus"]).alias("score"))
 
-    members = F.transform(F.map_entries(parse_json(result, "map<string, variant>")), sortable)
+    parsed = parse_json(mark_strings(result), "map<string, string>")
+    members = F.transform(F.map_entries(parsed), sortable)
     ranked = let(F.sort_array(F.filter(members, is_entry)), first_per_movie)
     return F.coalesce(F.transform(ranked, entry), F.array())

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starfold import schemas
 from starfold.functions.columns import first_match
-from starfold.functions.json_text import decode_string, parse_json
+from starfold.functions.json_text import decode_string, mark_strings, marked_string, parse_json
 from starfold.functions.numbers import parse_decimal, parse_integer, plain_decimal
 from starfold.operators.ordering import first_per_key
 from starfold.operators.ratings import complete_rows
@@ -48,13 +48,15 @@ def _members() -> list[Column]:
 def check_documents(documents: DataFrame) -> DataFrame:
     """Parse profiles into fetch_id, user_id and pairs; unreadable ones keep reason and body."""
     profile = F.col("profile")
-    reason = first_match(not_a_json_object=profile.isNull(), no_integer_id=profile["id"].isNull())
-    parsed = documents.withColumn("profile", parse_json(F.col("body"), schemas.PROFILE_DOCUMENT))
-    pairs = F.transform(profile["ratings"], lambda pair: pair.try_cast("array<string>"))
+    reason = first_match(not_a_json_object=profile.isNull(), no_integer_id=profile["_id"].isNull())
+    marked = mark_strings(F.col("body"))
+    parsed = documents.withColumn("profile", parse_json(marked, schemas.PROFILE_DOCUMENT))
+    members = F.transform(profile["_ratings"], lambda pair: F.from_json(pair, "array<string>"))
+    pairs = F.transform(members, lambda pair: F.transform(pair, marked_string))
     return materialize(
         parsed.select(
             "fetch_id",
-            profile["id"].alias("user_id"),
+            profile["_id"].alias("user_id"),
             pairs.alias("pairs"),
             reason.alias("reason"),
             F.when(reason.isNotNull(), F.col("body")).alias("body"),

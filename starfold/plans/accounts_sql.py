@@ -12,7 +12,8 @@ profile_pairs AS (
     SELECT fetch_id, CAST(pair_no AS INTEGER) AS pair_no, user_id,
         {integer("(pair ->> 0)")} AS movie_id, {decimal("(pair ->> 1)")} AS rating
     FROM (SELECT *, unnest(pairs) AS pair, generate_subscripts(pairs, 1) AS pair_no FROM profiles)
-    WHERE json_array_length(pair) = 2 AND movie_id IS NOT NULL AND rating IS NOT NULL)"""
+    WHERE json_array_length(pair) = 2 AND movie_id IS NOT NULL AND rating IS NOT NULL
+        AND json_type(pair, '$[0]') = 'VARCHAR' AND json_type(pair, '$[1]') = 'VARCHAR')"""
 
 REGISTERED_USERS = f"""
 WITH created AS (

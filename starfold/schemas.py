@@ -66,5 +66,6 @@ LINK_FILE = _schema(movie_id=LONG, imdb_id=TEXT, tmdb_id=TEXT)
 RATING_FILE = _schema(rater_id=LONG, movie_id=LONG, rating=DOUBLE, epoch_seconds=LONG)
 SCORING_FILE = _schema(rater_id=LONG, movie_id=LONG, rating=DOUBLE)
 
-# The members of a JSON profile that the scorer reads. Pairs are checked one by one.
-PROFILE_DOCUMENT = "struct<id: bigint, ratings: array<variant>>"
+# The members of a JSON profile that the scorer reads, once its strings are marked. Pairs stay
+# text, to be parsed one by one.
+PROFILE_DOCUMENT = "struct<_id: bigint, _ratings: array<string>>"
