@@ -61,19 +61,19 @@ def opening_steps(ratings: DataFrame) -> DataFrame:
     )
 
 
-def replay(steps: DataFrame, order: list[str] = BY_TIME) -> DataFrame:
+def replay(steps: DataFrame, order: list[str] = BY_TIME, key: list[str] = PAIR) -> DataFrame:
     """Add each step's rating_before, rating_after, change_kind, valid_until and ``step_no``.
 
     One pair's steps may span many slices. Windows run within a slice, and one summary row
     per pair and slice carries over what they need from the others.
     """
-    sliced = ordered_slices(steps, [*PAIR, *order])
+    sliced = ordered_slices(steps, [*key, *order])
     numbered = sliced.withColumn("step_no", overall_place(sliced))
     step_no, is_clear = F.col("step_no"), F.col("action") == "clear"
     anchor = F.when(~is_clear, step_no)
-    piece = [*PAIR, "slice"]
+    piece = [*key, "slice"]
 
-    pieces = Window.partitionBy(PAIR).orderBy("slice")
+    pieces = Window.partitionBy(key).orderBy("slice")
     carried = (
         numbered.groupBy(piece)
         .agg(

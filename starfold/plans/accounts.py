@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starfold.operators import accounts, profiles
-from starfold.operators.ordering import highest
 from starfold.plans.inputs import user_ratings_of
 from starfold.sources.checkpoints import materialize
 from starfold.sources.lines import documents_of
@@ -22,7 +21,7 @@ def register_users(spark: SparkSession, tables: str, store: str | None = None) -
     users, by_time = data.read_or_empty("app_users"), ["ts", "request_id"]
     signups = accounts.requests_of_kind(data.read("account_requests"), "signup")
     decided = accounts.decide_signups(signups, users, by_time)
-    created = accounts.new_accounts(decided, by_time, highest(users, "user_id"))
+    created = accounts.new_accounts(decided, by_time, data.last_id("app_users"))
     refused = decided.where(F.col("outcome") != "created").withColumnRenamed("outcome", "reason")
     data.commit(
         {"app_users": Append(created.select(users.columns)), "refused_signups": Replace(refused)}

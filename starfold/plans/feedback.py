@@ -6,12 +6,15 @@ from pyspark.sql import functions as F
 from starfold.operators import feedback
 from starfold.operators.feedback import PAIR
 from starfold.operators.joins import absent, lookup
-from starfold.operators.ordering import highest, number_rows
+from starfold.operators.ordering import number_rows
 from starfold.operators.ratings import current_ratings
 from starfold.plans.inputs import user_ratings_of
-from starfold.sources.checkpoints import materialize, measure
+from starfold.sources.checkpoints import Measured, materialize, measure
 from starfold.sources.store import Append, Change, Patch, Store
 
+# A pair starts a new era whenever another job has changed its stored row.
+_ERA = [*PAIR, "era"]
+
 
 def apply_feedback(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
     """Apply rate, clear and ignore events in order of time, and return the ratings after them.
@@ -27,13 +30,9 @@ def apply_feedback(spark: SparkSession, tables: str, store: str | None = None) -
 def rating_history(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
     """Write ``rating_history``: the rating before and after each event, and how long it held."""
     data = Store(spark, tables, store)
-    events = feedback.event_steps(data.read("feedback_events")).distinct()
-    logged = data.read_or_empty("rating_log", events.schema)
-    stored = user_ratings_of(data).join(events.select(PAIR).distinct(), PAIR, "left_semi")
-    untouched = stored.join(logged.select(PAIR).distinct(), PAIR, "left_anti")
-    openings = feedback.opening_steps(untouched)
-    unlogged = events.join(logged, "event_id", "left_anti")
-    replayed = feedback.replay(logged.unionByName(unlogged).unionByName(openings))
+    log, new_steps, touched = _unlogged(data, data.read("feedback_events"), whole_log=True)
+    entries, _ = _log_entries(data, log, new_steps, touched, held_ratings(data, touched))
+    replayed = feedback.replay(log.unionByName(entries), key=_ERA)
     history = replayed.where(F.isnotnull("event_id")).select(
         "event_id", "ts", *PAIR, "change_kind", "rating_before", "rating_after", "valid_until"
     )
@@ -50,30 +49,68 @@ def feedback_changes(data: Store, events: DataFrame) -> dict[str, Change]:
 
     ``rating_log`` holds each applied event, and the rating that its pair started from. The
     pairs with new events are replayed from that log, so a late event takes its proper place.
-    Other pairs are neither shuffled nor written again.
+    If another job has changed a pair's row since, the pair starts afresh from that row. Only the
+    buckets of the events' users are read and written.
     """
-    steps, stored = feedback.event_steps(events).distinct(), data.read_or_empty("user_ratings")
-    log = data.read_or_empty("rating_log", steps.schema)
-    new_steps = materialize(absent(steps, log, ["event_id"]) if data.has("rating_log") else steps)
-    touched = measure(new_steps.select(PAIR).distinct())
-
-    earlier = lookup(log, touched, PAIR, "left_semi")
-    held = materialize(current_ratings(lookup(stored, touched, PAIR, "left_semi"), "user_id"))
-    first_touched = held.join(earlier.select(PAIR).distinct(), PAIR, "left_anti")
-    new_steps = new_steps.unionByName(feedback.opening_steps(first_touched))
-    final = feedback.final_ratings(feedback.replay(new_steps.unionByName(earlier)))
-
-    final = materialize(final.join(held.select(*PAIR, "rating_id"), PAIR, "left"))
-    is_inserted = F.isnull("rating_id")
-    last_id = highest(stored, "rating_id")
-    inserted = number_rows(final.where(is_inserted), PAIR, "rating_id", last_id)
-    rows = final.where(~is_inserted).unionByName(inserted)
-
+    log, new_steps, touched = _unlogged(data, events)
+    held = held_ratings(data, touched)
+    entries, earlier = _log_entries(data, log, new_steps, touched, held)
+    final = feedback.final_ratings(feedback.replay(entries.unionByName(earlier)))
     refused = feedback.refused_events(events)
     if data.has("refused_events"):
-        refused = absent(refused, data.read("refused_events"), ["event_id"])
+        refused = absent(refused, data.read("refused_events", near=refused), ["event_id"])
     return {
-        "user_ratings": Patch(rows.select(stored.columns), touched.rows),
-        "rating_log": Append(new_steps),
-        "refused_events": Append(refused),
+        "user_ratings": rating_patch(data, touched, held, final),
+        "rating_log": Append(entries, by="user_id"),
+        "refused_events": Append(refused, by="user_id"),
     }
+
+
+def held_ratings(data: Store, keys: Measured) -> DataFrame:
+    """The stored ratings of these users, or of these pairs of user and movie."""
+    stored = data.read_or_empty("user_ratings", near=keys.rows)
+    theirs = lookup(stored, keys, keys.rows.columns, "left_semi").select(stored.columns)
+    return materialize(current_ratings(theirs, "user_id"))
+
+
+def rating_patch(data: Store, touched: Measured, held: DataFrame, final: DataFrame) -> Patch:
+    """Replace the touched pairs' rows by their ``final`` ones. A row that is held keeps its id."""
+    final = materialize(final.join(held.select(*PAIR, "rating_id"), PAIR, "left"))
+    is_new = F.isnull("rating_id")
+    inserted = number_rows(final.where(is_new), PAIR, "rating_id", data.last_id("user_ratings"))
+    return Patch(final.where(~is_new).unionByName(inserted).select(held.columns), touched.rows)
+
+
+def _unlogged(
+    data: Store, events: DataFrame, whole_log: bool = False
+) -> tuple[DataFrame, DataFrame, Measured]:
+    """The log, the steps of the events that it lacks, and the pairs that those touch."""
+    steps = feedback.event_steps(events).distinct()
+    schema = steps.withColumn("era", F.lit(0)).schema
+    log = data.read_or_empty("rating_log", schema, near=None if whole_log else events)
+    new_steps = materialize(absent(steps, log, ["event_id"]) if data.has("rating_log") else steps)
+    return log, new_steps, measure(new_steps.select(PAIR).distinct())
+
+
+def _log_entries(
+    data: Store, log: DataFrame, new_steps: DataFrame, touched: Measured, held: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """What the new steps add to the log, and the logged steps that they carry on from."""
+    if not data.has("rating_log"):
+        return new_steps.unionByName(feedback.opening_steps(held)).withColumn("era", F.lit(0)), log
+
+    def rows(ratings: DataFrame, name: str) -> DataFrame:
+        return ratings.select(*PAIR, F.struct("rating", "epoch_seconds").alias(name))
+
+    logged = materialize(lookup(log, touched, PAIR, "left_semi"))
+    latest = measure(logged.groupBy(PAIR).agg(F.max("era").alias("era")))
+    outcomes = feedback.final_ratings(feedback.replay(lookup(logged, latest, _ERA, "left_semi")))
+    eras = measure(
+        latest.rows.join(rows(outcomes, "logged"), PAIR, "left")
+        .join(rows(held, "stored"), PAIR, "left")
+        .select(*_ERA, F.col("logged").eqNullSafe(F.col("stored")).alias("goes_on"))
+        .withColumn("era", F.col("era") + F.when(F.col("goes_on"), 0).otherwise(1))
+    )
+    openings = feedback.opening_steps(held.join(eras.rows.where("goes_on"), PAIR, "left_anti"))
+    entries = lookup(new_steps.unionByName(openings), eras, PAIR, "left").fillna(0, ["era"])
+    return entries.select(log.columns), lookup(logged, eras, _ERA, "left_semi")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from starfold.functions.numbers import finite_or_null
 from starfold.operators import merging, validation
 from starfold.operators.catalog import catalog_entries, catalog_ids, genres_of
-from starfold.operators.ordering import first_per_key, highest
+from starfold.operators.ordering import first_per_key
 from starfold.operators.ratings import rating_counts
 from starfold.operators.validation import accepted, rejected
 from starfold.plans.inputs import corpus_of, user_ratings_of
@@ -179,7 +179,7 @@ def load_dataset(
     paths = {kind: release and files.join(release, f"{kind}.csv") for kind in only}
 
     def load_catalog() -> int:
-        last_movie = highest(data.read_or_empty("movies"), "catalog_pos")
+        last_movie = data.last_id("movies")
         if "movies" in paths:
             _import_movies(data, paths["movies"])
         if "links" in paths:
@@ -189,7 +189,7 @@ def load_dataset(
     def load_ratings() -> int:
         if "ratings" in paths:
             return _import_ratings(data, paths["ratings"])
-        return highest(data.read_or_empty("corpus_ratings"), "rating_id")
+        return data.last_id("corpus_ratings")
 
     last_ids = side_by_side(spark, lambda load: load(), [load_catalog, load_ratings])
     return _loaded_movies(data, *last_ids)
@@ -229,8 +229,8 @@ def _record_check(data: Store, name: str, checked: DataFrame) -> DataFrame:
 def _import_movies(data: Store, file: str | None) -> tuple[int, int]:
     """Commit new movies and genres; return the last position and genre row id before them."""
     movies = data.read_or_empty("movies")
-    last_movie = highest(movies, "catalog_pos")
-    last_genre = highest(data.read_or_empty("movie_genres"), "genre_row_id")
+    last_movie = data.last_id("movies")
+    last_genre = data.last_id("movie_genres")
     checked = validation.check_movie_lines(lines_of(data, "movie_lines", file))
     added = merging.new_movies(accepted(checked), movies, last_movie)
     data.commit(
@@ -258,7 +258,7 @@ def _import_links(data: Store, file: str | None) -> DataFrame:
 def _import_ratings(data: Store, file: str | None) -> int:
     """Commit new ratings and return the last rating id before them."""
     corpus = data.read_or_empty("corpus_ratings")
-    last_rating = highest(corpus, "rating_id")
+    last_rating = data.last_id("corpus_ratings")
     checked = validation.check_rating_lines(lines_of(data, "rating_lines", file))
     added = merging.new_ratings(accepted(checked), corpus, last_rating)
     data.commit(

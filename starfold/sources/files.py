@@ -21,6 +21,27 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in the file or folder at ``path``."""
+    file_system, hadoop_path = _resolve(spark, path)
+    return file_system.getContentSummary(hadoop_path).getLength()
+
+
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """The names of the folders in a folder."""
+    file_system, hadoop_path = _resolve(spark, path)
+    children = file_system.listStatus(hadoop_path)
+    return [child.getPath().getName() for child in children if child.isDirectory()]
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a path that is not taken yet."""
+    file_system, new = _resolve(spark, target)
+    file_system.mkdirs(new.getParent())
+    if file_system.exists(new) or not file_system.rename(_resolve(spark, source)[1], new):
+        raise OSError(f"cannot move {source} to {target}")
+
+
 def fingerprint(spark: SparkSession, path: str) -> str:
     """A text that changes when the file or folder at ``path`` does."""
     file_system, hadoop_path = _resolve(spark, path)

@@ -4,31 +4,34 @@ Every write goes to a new folder of plain Parquet or text files. One small manif
 last, then names the folders that make up each table. So several tables change together or
 not at all, a job that stops leaves the earlier state readable, and nothing is ever deleted.
 
-    <store>/<table>/<write id>/...      rows
-    <store>/_commits/<number>.json      manifests; the highest number is current
+    <store>/<table>/<write id>/[_bucket=<n>/]...   rows
+    <store>/_commits/<number>.json                 manifests; the highest number is current
+
+A table that is changed by key is cut into buckets by a hash of the key's first column. A change
+rewrites the buckets that it touches, and a job can read just those that it needs.
 """
 
 import json
 import threading
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
-from functools import reduce
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starfold import schemas
+from starfold.functions.columns import bucket
 from starfold.operators.joins import lookup
+from starfold.operators.ordering import highest
 from starfold.session import side_by_side
 from starfold.sources import files
 from starfold.sources.checkpoints import new_folder
 
-# A write absorbs the table's newest folders once there are this many of one level, like a
-# carry in counting. Both the folders and the rewrites of a row grow only logarithmically.
-_PER_LEVEL = 3
+# A table gets twice as many buckets when they outgrow this size.
+_BUCKET_BYTES = 256 << 20
 _COMMITTING = threading.Lock()
 
 
@@ -41,9 +44,10 @@ class Replace:
 
 @dataclass(frozen=True)
 class Append:
-    """These rows are added to the table."""
+    """These rows are added to the table, which is kept in buckets ``by`` a column if given."""
 
     rows: DataFrame
+    by: str | None = None
 
 
 @dataclass(frozen=True)
@@ -99,14 +103,20 @@ class Store:
         return self._manifest["notes"].get(name, default)
 
     def folders(self, name: str) -> list[str]:
-        """The folders that hold a committed table or export, oldest first."""
-        parts = self._manifest["tables"][name]["parts"]
-        return [files.join(self.root, part["rows"]) for part in parts]
+        """The folders that hold a committed table or export."""
+        buckets = self._manifest["tables"][name]["buckets"]
+        return [files.join(self.root, folder) for folders in buckets for folder in folders]
+
+    def last_id(self, name: str) -> int:
+        """The largest id that a stored table has given out. Only an input table is scanned."""
+        if self.has(name):
+            return self._manifest["tables"][name]["last_id"]
+        return highest(self.read_or_empty(name), schemas.STORED_TABLES[name].names[0])
 
     def version_of(self, name: str) -> str:
         """A text that changes whenever the table does."""
         if self.has(name):
-            return self._manifest["tables"][name]["parts"][-1]["rows"]
+            return self._manifest["tables"][name]["version"]
         return files.fingerprint(self.spark, self.input_path(name))
 
     def input_path(self, name: str) -> str:
@@ -115,19 +125,21 @@ class Store:
             raise FileNotFoundError(f"{name} is not in the store, and no input folder was given")
         return files.join(self.tables, f"{name}.parquet")
 
-    def read(self, name: str) -> DataFrame:
-        """The current rows of a table."""
+    def read(self, name: str, near: DataFrame | None = None) -> DataFrame:
+        """The current rows of a table, or of those buckets that the rows of ``near`` fall in."""
         if self.has(name):
             table = self._manifest["tables"][name]
-            return self._rows(table, table["parts"])
+            return self._rows(table, _buckets_of(table, near))
         if name not in schemas.TABLES:
             raise FileNotFoundError(f"no job has written {name} to {self.root}")
         return self.spark.read.schema(schemas.TABLES[name]).parquet(self.input_path(name))
 
-    def read_or_empty(self, name: str, schema: StructType | str | None = None) -> DataFrame:
+    def read_or_empty(
+        self, name: str, schema: StructType | str | None = None, near: DataFrame | None = None
+    ) -> DataFrame:
         """Like ``read``, for a table that the job starts if it doesn't exist."""
         if self.has(name) or self._is_input(name):
-            return self.read(name)
+            return self.read(name, near)
         return empty_table(self.spark, schema or schemas.TABLES[name])
 
     def put(self, name: str, rows: DataFrame) -> DataFrame:
@@ -170,65 +182,61 @@ class Store:
 
     def _write(self, name: str, change: Change) -> dict:
         """Write one change into new folders and return the table's manifest entry."""
-        if isinstance(change, Append | Patch):
-            keys = change.keys if isinstance(change, Patch) else None
-            if self.has(name):
-                return self._extend(name, change.rows, keys)
-            if self._is_input(name):
-                change = Replace(_patched(self.read(name), change.rows, keys))
-        part = {"rows": f"{name}/{uuid.uuid4().hex}"}
-        form = {"format": "parquet"}
+        rows = change.rows
+        if isinstance(change, Replace):
+            return self._add(name, _new_table(rows.schema), rows)
         if isinstance(change, Export):
             form = {"format": change.format, **change.options}
-        change.rows.write.save(files.join(self.root, part["rows"]), **form)
-        schema = change.rows.schema.toNullable().jsonValue()
-        return {"schema": schema, "form": form, "key": [], "parts": [part]}
-
-    def _extend(self, name: str, rows: DataFrame, keys: DataFrame | None) -> dict:
-        """Add a folder to a table, leaving the bulk of its rows where they are."""
-        table = self._manifest["tables"][name]
-        if keys is not None:
-            if table["key"] not in ([], keys.columns):
-                raise ValueError(f"{name} is patched by {table['key']}, not by {keys.columns}")
-            table = table | {"key": keys.columns}
-        kept, level = table["parts"], 0
-        while [part.get("level") for part in kept[-_PER_LEVEL:]] == [level] * _PER_LEVEL:
-            kept, level = kept[:-_PER_LEVEL], level + 1
-        if merged := table["parts"][len(kept) :]:
-            rows = _patched(self._rows(table, merged), rows, keys)
-            all_keys = [self._keys(table, part) for part in merged if "keys" in part]
-            all_keys += [] if keys is None else [keys]
-            keys = _union(all_keys).distinct() if all_keys else None
-
-        part = {"rows": f"{name}/{uuid.uuid4().hex}", "level": level}
-        typed = rows.to(StructType.fromJson(table["schema"]))
-        typed.write.parquet(files.join(self.root, part["rows"]))
-        if keys is not None:
-            part["keys"] = part["rows"] + "-replaced-keys"
-            keys.write.parquet(files.join(self.root, part["keys"]))
-        return table | {"parts": [*kept, part]}
-
-    def _keys(self, table: dict, part: dict) -> DataFrame:
+            return self._add(name, _new_table(rows.schema) | {"form": form}, rows)
+
+        keys = change.keys if isinstance(change, Patch) else None
+        table = self._manifest["tables"].get(name, {"by": None, "buckets": []})
+        by = table["by"] or (change.by if keys is None else keys.columns[0])
+        n_buckets = 1 << (self._size(name) // _BUCKET_BYTES).bit_length() if by else 1
+        if n_buckets > len(table["buckets"]):
+            rows = _patched(self.read_or_empty(name, rows.schema), rows, keys)
+            table = _new_table(rows.schema) | table | {"buckets": [{}] * n_buckets}
+        elif keys is not None:
+            touched = set(_buckets_of(table, keys))
+            rows = _patched(self._rows(table, touched), rows, keys)
+            left = [{} if at in touched else old for at, old in enumerate(table["buckets"])]
+            table = table | {"buckets": left}
+        return self._add(name, table | {"by": by}, rows.to(StructType.fromJson(table["schema"])))
+
+    def _add(self, name: str, table: dict, rows: DataFrame) -> dict:
+        """Write the rows to a new folder, and enter it in the buckets that got any."""
+        folder, n_buckets = f"{name}/{uuid.uuid4().hex}", len(table["buckets"])
+        path, ids = files.join(self.root, folder), Observation()
+        if name in schemas.STORED_TABLES:
+            rows = rows.observe(ids, F.max(schemas.STORED_TABLES[name].names[0]).alias("last"))
+        if n_buckets == 1:
+            rows.write.save(path, **table["form"])
+            written = {0: folder}
+        else:
+            dealt = rows.withColumn("_bucket", bucket(n_buckets, table["by"]))
+            dealt.hint("rebalance", "_bucket").write.parquet(path, partitionBy="_bucket")
+            written = {
+                int(child.removeprefix("_bucket=")): f"{folder}/{child}"
+                for child in files.subfolders(self.spark, path)
+            }
+        buckets = list(table["buckets"])
+        for at, new in written.items():
+            buckets[at] = buckets[at] | {new: files.size(self.spark, files.join(self.root, new))}
+        if written and name in schemas.STORED_TABLES:
+            table = table | {"last_id": max(table["last_id"], ids.get["last"] or 0)}
+        return table | {"buckets": buckets, "version": folder}
+
+    def _size(self, name: str) -> int:
+        if self.has(name):
+            return sum(sum(sizes.values()) for sizes in self._manifest["tables"][name]["buckets"])
+        return files.size(self.spark, self.input_path(name)) if self._is_input(name) else 0
+
+    def _rows(self, table: dict, buckets: Iterable[int]) -> DataFrame:
         schema = StructType.fromJson(table["schema"])
-        key_schema = StructType([schema[column] for column in table["key"]])
-        return self.spark.read.schema(key_schema).parquet(files.join(self.root, part["keys"]))
-
-    def _rows(self, table: dict, parts: list[dict]) -> DataFrame:
-        """The rows of ``parts`` whose key no later part replaced."""
-        reader = self.spark.read.schema(StructType.fromJson(table["schema"]))
-        folders = [files.join(self.root, part["rows"]) for part in parts]
-        patches = [
-            self._keys(table, part).withColumn("_age", F.lit(age))
-            for age, part in enumerate(parts)
-            if age and "keys" in part
-        ]
-        if not patches:
-            return reader.load(folders, **table["form"])
-        aged = [reader.parquet(at).withColumn("_age", F.lit(age)) for age, at in enumerate(folders)]
-        replaced = [F.col(f"old.{column}") == F.col(f"new.{column}") for column in table["key"]]
-        replaced.append(F.col("old._age") < F.col("new._age"))
-        old, new = _union(aged).alias("old"), _union(patches).alias("new")
-        return old.join(new, replaced, "left_anti").drop("_age")
+        folders = [files.join(self.root, one) for at in buckets for one in table["buckets"][at]]
+        if not folders:
+            return empty_table(self.spark, schema)
+        return self.spark.read.schema(schema).load(folders, **table["form"])
 
 
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
@@ -244,5 +252,16 @@ def _patched(old: DataFrame, rows: DataFrame, keys: DataFrame | None) -> DataFra
     return old.unionByName(rows)
 
 
-def _union(frames: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)
+def _new_table(schema: StructType) -> dict:
+    """A manifest entry without rows. Each bucket maps its folders to their sizes."""
+    form, columns = {"format": "parquet"}, schema.toNullable().jsonValue()
+    return {"schema": columns, "form": form, "by": None, "buckets": [{}], "last_id": 0}
+
+
+def _buckets_of(table: dict, rows: DataFrame | None) -> Iterable[int]:
+    """The buckets that these rows fall in, or all if they don't tell."""
+    n_buckets, by = len(table["buckets"]), table["by"]
+    if rows is None or n_buckets == 1 or by not in rows.columns:
+        return range(n_buckets)
+    key = F.col(by).cast(StructType.fromJson(table["schema"])[by].dataType)
+    return sorted(at for (at,) in rows.select(bucket(n_buckets, key)).distinct().collect())

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starfold.operators import accounts, profiles, results
 from starfold.operators.joins import lookup
-from starfold.operators.ordering import highest, last_per_key
+from starfold.operators.ordering import last_per_key
 from starfold.plans.scoring import index_rating_file, profile_lists
 from starfold.sources.checkpoints import materialize, measure
 from starfold.sources.store import Append, Change, Patch, Store
@@ -39,7 +39,7 @@ def stream_signups(
             repeats = repeats.select("email_key", F.lit("repeat").alias("instead"))
             decided = lookup(decided, repeats, ["email_key"], "left")
             decided = decided.withColumn("outcome", F.coalesce("instead", outcome))
-        created = accounts.new_accounts(decided, by_arrival, highest(users, "user_id"))
+        created = accounts.new_accounts(decided, by_arrival, data.last_id("app_users"))
         return {
             "app_users": Append(created.select(users.columns)),
             "signup_outcomes": Append(decided.select("request_id", "email_key", "outcome")),
@@ -60,7 +60,7 @@ def stream_posted_results(
     data = Store(spark, tables, store)
 
     def step(posts: DataFrame) -> dict[str, Change]:
-        users = data.read("app_users")
+        users = data.read("app_users", near=posts)
         checked = results.check_posts(posts, users)
         newer = _newer(data, "latest_posts", results.latest_posts(checked), ["ts", "post_id"])
         return {
@@ -125,7 +125,7 @@ def _newer(data: Store, name: str, rows: DataFrame, order: list[str]) -> DataFra
     arrived = measure(rows)
     if not data.has(name):
         return arrived.rows
-    held = data.read(name).select("user_id", F.struct(*order).alias("held"))
+    held = data.read(name, near=arrived.rows).select("user_id", F.struct(*order).alias("held"))
     held = lookup(held, arrived.rows.select("user_id"), ["user_id"], "left_semi")
     is_newer = F.isnull("held") | (F.struct(*order) > F.col("held"))
     return materialize(arrived.rows.join(held, "user_id", "left").where(is_newer)[rows.columns])

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from starfold import rules
 from starfold.operators import merging, validation
-from starfold.operators.ordering import highest
 from starfold.operators.ranking import top_overall
 from starfold.operators.ratings import by_mean, complete_rows, well_known
 from starfold.sources.store import Append, Change, Patch, Replace, Store
@@ -31,11 +30,11 @@ def stream_import_ratings(
         if data.note("rating header") is None:
             data.commit({}, {"rating header": validation.first_line(lines)})
         checked = validation.check_rating_lines(lines, data.note("rating header"))
-        corpus = data.read_or_empty("corpus_ratings")
-        last_rating = highest(corpus, "rating_id")
-        added = merging.new_ratings(validation.accepted(checked), corpus, last_rating)
+        accepted = validation.accepted(checked)
+        corpus = data.read_or_empty("corpus_ratings", near=accepted)
+        added = merging.new_ratings(accepted, corpus, data.last_id("corpus_ratings"))
         return {
-            "corpus_ratings": Append(added.select(corpus.columns)),
+            "corpus_ratings": Append(added.select(corpus.columns), by="rater_id"),
             "imported_ratings": Append(added.drop("rating_id")),
             "rejected_streamed_lines": Append(validation.rejected(checked)),
         }

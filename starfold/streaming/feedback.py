@@ -9,11 +9,10 @@ from starfold.operators import feedback
 from starfold.operators.accounts import next_steps
 from starfold.operators.feedback import BY_ARRIVAL, PAIR
 from starfold.operators.joins import lookup
-from starfold.operators.ratings import current_ratings
 from starfold.operators.sessions import SESSION_GAP, sessionize
-from starfold.plans.feedback import feedback_changes, ratings_now
+from starfold.plans.feedback import feedback_changes, held_ratings, ratings_now
 from starfold.plans.inputs import user_ratings_of
-from starfold.plans.models import corpus_model
+from starfold.plans.models import corpus_model, saved_model
 from starfold.sources.checkpoints import materialize, measure
 from starfold.sources.store import Append, Change, Patch, Replace, Store, empty_table
 from starfold.streaming.runner import Feed, first_arrivals, read_stream, run
@@ -63,7 +62,7 @@ def stream_daily_feedback(
     def with_mean(totals: DataFrame) -> DataFrame:
         return totals.withColumn("mean_rating", F.try_divide("rating_sum", "n_rated"))
 
-    run(data, "daily_feedback", _new_steps(data, feed), step, feed)
+    run(data, "daily_feedback", counted_steps(data, feed), step, feed)
     return with_mean(data.read_or_empty("daily_feedback", _DAILY)).drop("rating_sum")
 
 
@@ -76,7 +75,7 @@ def stream_rating_sessions(
     batch reopens a user's sessions from their earliest new event on, and rebuilds those.
     """
     data = Store(spark, tables, store)
-    stream = _new_steps(data, feed).select("user_id", "ts", "movie_id", "action")
+    stream = counted_steps(data, feed).select("user_id", "ts", "movie_id", "action")
     schema = sessionize(empty_table(spark, stream.schema)).schema
 
     def step(steps: DataFrame) -> dict[str, Change]:
@@ -107,33 +106,46 @@ def stream_scoring_triggers(
 ) -> DataFrame:
     """Append a user to ``scoring_queue`` when their feedback first brings them to 10 ratings.
 
-    The job watches the users who lacked ratings and a result when it first started. Events
-    apply as they arrive. Its state is those users' movies, under 10 each, until they are queued.
+    The job watches the users who lack ratings and a result: those there when it first started,
+    and later ones from their first event on. Events apply as they arrive. Its state is those
+    users' movies, under 10 each, until they are queued.
     """
     data = Store(spark, tables, store)
+
+    def admitted(users: DataFrame, ratings: DataFrame) -> tuple[DataFrame, DataFrame]:
+        short = next_steps(users, ratings).where(F.col("next_step") == "rate_more")
+        short = materialize(short.select("user_id", F.col("n_ratings").alias("n_start")))
+        held = ratings.join(short, "user_id", "left_semi")
+        return short, held.select(*PAIR, "rating", "epoch_seconds")
+
     if not data.has("waiting_users"):
-        ratings = user_ratings_of(data)
-        short = next_steps(data.read("app_users"), ratings).where(F.col("next_step") == "rate_more")
-        short = short.select("user_id", F.col("n_ratings").alias("n_start"))
-        held = ratings.join(short, "user_id", "left_semi").select(*PAIR, "rating", "epoch_seconds")
+        short, held = admitted(data.read("app_users"), user_ratings_of(data))
         data.commit({"waiting_users": Replace(short), "waiting_ratings": Replace(held)})
 
     def step(steps: DataFrame) -> dict[str, Change]:
-        senders = steps.select("user_id").distinct()
-        active = measure(data.read("waiting_users").join(senders, "user_id"))
-        steps = steps.unionByName(feedback.opening_steps(data.read("waiting_ratings")))
+        senders = materialize(steps.select("user_id").distinct())
+        waiting = data.read("waiting_users", near=senders)
+        queue = data.read_or_empty("scoring_queue", _QUEUE, near=senders)
+        known = waiting.select("user_id").union(queue.select("user_id"))
+        strangers = measure(senders.join(known, "user_id", "left_anti"))
+        accounts = lookup(data.read("app_users", near=senders), strangers, ["user_id"])
+        newcomers, brought = admitted(accounts, held_ratings(data, strangers))
+        active = measure(waiting.join(senders, "user_id").unionByName(newcomers))
+        held = data.read("waiting_ratings", near=senders).unionByName(brought)
+        steps = steps.unionByName(feedback.opening_steps(held))
         theirs = lookup(steps, active, ["user_id"], "left_semi")
         replayed = materialize(feedback.replay(theirs, BY_ARRIVAL))
         reached = feedback.first_reaching(replayed, rules.RATINGS_TO_SCORE, BY_ARRIVAL)
         queued = materialize(reached.join(active.rows, "user_id"))
         still_short = feedback.final_ratings(replayed).join(queued, "user_id", "left_anti")
+        changed = active.rows.select("user_id")
         return {
-            "scoring_queue": Append(queued),
-            "waiting_users": Patch(active.rows.limit(0), queued.select("user_id")),
-            "waiting_ratings": Patch(still_short, active.rows.select("user_id")),
+            "scoring_queue": Append(queued, by="user_id"),
+            "waiting_users": Patch(active.rows.join(queued, "user_id", "left_anti"), changed),
+            "waiting_ratings": Patch(still_short, changed),
         }
 
-    run(data, "scoring_triggers", _new_steps(data, feed), step, feed)
+    run(data, "scoring_triggers", counted_steps(data, feed), step, feed)
     return data.read_or_empty("scoring_queue", _QUEUE)
 
 
@@ -143,29 +155,31 @@ def stream_model_updates(
     store: str | None = None,
     *,
     k: int = rules.LIST_LENGTH,
+    reuse_model: bool = False,
     feed: Feed = Feed(),
 ) -> DataFrame:
     """Keep ``user_factors`` and ``live_recommendations`` current as feedback arrives.
 
     The movie vectors of the corpus model stay fixed, and each batch solves anew for the users
     who sent feedback. So the lists are those of a fold-in on the final ratings, whatever the
-    batches were. The model is fitted first if the store has none. When it has been refitted,
-    the next batch folds in all users.
+    batches were. At the start the model is chosen as in ``als_fold_in_users``. When it has been
+    refitted, the next batch folds in all users.
     """
     data = Store(spark, tables, store)
-    corpus_model(data)
+    corpus_model(data, reuse_model)
 
     def is_outdated() -> bool:
         return data.note("model of live_recommendations") != data.version_of("movie_factors")
 
     def solved(ratings: DataFrame) -> dict[str, DataFrame]:
-        model, ratings = corpus_model(data), materialize(ratings)
+        model = saved_model(data)
         vectors = materialize(model.fold_in(ratings))
         lists = model.best_unrated(vectors, ratings, k)
         return {"user_factors": vectors, "live_recommendations": lists}
 
     def solve_for_everyone() -> None:
-        everyone = {name: Replace(rows) for name, rows in solved(user_ratings_of(data)).items()}
+        fresh = solved(materialize(user_ratings_of(data)))
+        everyone = {name: Replace(rows) for name, rows in fresh.items()}
         data.commit(everyone, {"model of live_recommendations": data.version_of("movie_factors")})
 
     def step(events: DataFrame) -> dict[str, Change]:
@@ -174,8 +188,7 @@ def stream_model_updates(
             solve_for_everyone()
             return {}
         senders = measure(feedback.event_steps(events).select("user_id").distinct())
-        theirs = lookup(data.read("user_ratings"), senders, ["user_id"], "left_semi")
-        fresh = solved(current_ratings(theirs, "user_id"))
+        fresh = solved(held_ratings(data, senders))
         return {name: Patch(rows, senders.rows) for name, rows in fresh.items()}
 
     run(data, "model_updates", read_stream(data, "feedback_events", feed), step, feed)
@@ -184,7 +197,7 @@ def stream_model_updates(
     return data.read("live_recommendations")
 
 
-def _new_steps(data: Store, feed: Feed) -> DataFrame:
+def counted_steps(data: Store, feed: Feed) -> DataFrame:
     """The stream of counted events, each once."""
     steps = feedback.event_steps(read_stream(data, "feedback_events", feed))
     return first_arrivals(steps, ["event_id"], "ts")

@@ -73,12 +73,14 @@ def run(
     stream: DataFrame,
     step: Callable[[DataFrame], Mapping[str, Change]],
     feed: Feed,
+    then: Callable[[], None] | None = None,
 ) -> None:
     """Commit ``step(batch)`` for each batch, until the feed ends or the job is stopped.
 
     The batch's number is committed with its changes. Spark repeats a batch if the job stopped
     before Spark recorded it, and the number then shows whether it was applied. If another job
     changes one of the tables meanwhile, the step is worked out again on the new state.
+    ``then`` follows each batch's commit, and may be repeated.
     """
     progress = f"last batch of {name}"
 
@@ -90,6 +92,10 @@ def run(
             with suppress(ConflictError):
                 data.commit(step(rows), {progress: number})
             data.refresh()
+        while then:
+            with suppress(ConflictError):
+                return then()
+            data.refresh()
 
     checkpoint = files.join(data.root, "_streams", name)
     if data.note(progress) is not None and not files.exists(data.spark, checkpoint):

@@ -13,6 +13,7 @@ def add_to_totals(data: Store, name: str, gains: DataFrame, key: list[str]) -> D
     gained = measure(gains)
     if not data.has(name):
         return gained.rows
-    earlier = lookup(data.read(name), gained, key, "left_semi").select(gains.columns)
+    stored = data.read(name, near=gained.rows)
+    earlier = lookup(stored, gained, key, "left_semi").select(gains.columns)
     sums = [F.sum(column).alias(column) for column in gains.columns if column not in key]
     return materialize(earlier.union(gained.rows).groupBy(key).agg(*sums))

@@ -2,11 +2,13 @@
 
 import gzip
 import random
+from datetime import datetime
 from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import AnalysisException
 
+from starfold.plans.feedback import feedback_changes
 from starfold.sources import store as store_module
 from starfold.sources.checkpoints import measure, shared_folder
 from starfold.sources.lines import read_lines
@@ -18,8 +20,8 @@ def pairs(spark, rows):
     return spark.createDataFrame(list(rows), "key bigint, value bigint")
 
 
-def test_appends_and_patches_add_up_across_merges_of_folders(spark, store, monkeypatch):
-    monkeypatch.setattr(store_module, "_PER_LEVEL", 1)
+def test_appends_and_patches_add_up_as_the_buckets_multiply(spark, store, monkeypatch):
+    monkeypatch.setattr(store_module, "_BUCKET_BYTES", 1000)
     rng, data, expected = random.Random(0), Store(spark, None, store), []
     for step in range(9):
         rows = [(key, step) for key in rng.sample(range(8), 3)]
@@ -32,7 +34,23 @@ def test_appends_and_patches_add_up_across_merges_of_folders(spark, store, monke
             expected = [row for row in expected if row[0] not in gone]
         expected += rows
         assert rows_of(Store(spark, None, store).read("table")) == sorted(expected)
-        assert len(data.folders("table")) == 1 + step.bit_count()
+    assert len({folder.partition("=")[2] for folder in data.folders("table")}) > 2
+
+
+def test_one_event_reads_and_rewrites_one_bucket(spark, sample_tables, store, monkeypatch):
+    data = Store(spark, sample_tables, store)
+    events = data.read("feedback_events")
+    with monkeypatch.context() as patch:
+        patch.setattr(store_module, "_BUCKET_BYTES", 10_000)
+        data.commit(feedback_changes(data, events))
+    before, last_id = set(data.folders("user_ratings")), data.last_id("user_ratings")
+    event = spark.createDataFrame([(-1, datetime(2030, 1, 1), 7, -7, "rate", 3.0)], events.schema)
+    read = data.read("user_ratings", near=event).inputFiles()
+    data.commit(feedback_changes(data, event))
+    assert len({path.rpartition("/")[0] for path in read}) == 1 < len(before)
+    assert len(before - set(data.folders("user_ratings"))) == 1
+    assert data.read("user_ratings").where("movie_id = -7").first()["rating_id"] == last_id + 1
+    assert data.last_id("user_ratings") == last_id + 1
 
 
 def test_jobs_on_different_tables_share_a_store_but_not_a_table(spark, store):
