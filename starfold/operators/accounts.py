@@ -49,11 +49,11 @@ def new_accounts(decided: DataFrame, order: list[str], after: int) -> DataFrame:
     return created.select("user_id", "email", no_result, "request_id")
 
 
-def match_logins(logins: DataFrame, users: DataFrame) -> DataFrame:
-    """Each login's account and number of matches. Emails stored in lower case go first."""
+def accounts_by_email(users: DataFrame) -> DataFrame:
+    """Each ``email_key``'s account and number of matches. Emails stored in lower case go first."""
     user_id = F.col("user_id")
     stored_lower = F.when(F.col("email") == F.col("email_key"), user_id)
-    accounts = (
+    return (
         with_email_key(users.where(~is_blank(F.col("email"))))
         .groupBy("email_key")
         .agg(
@@ -61,6 +61,11 @@ def match_logins(logins: DataFrame, users: DataFrame) -> DataFrame:
             F.count("*").alias("n_matches"),
         )
     )
+
+
+def match_logins(logins: DataFrame, users: DataFrame) -> DataFrame:
+    """Each login's account and number of matches."""
+    accounts = accounts_by_email(users)
     matched = lookup(logins.select("request_id", "email_key"), accounts, ["email_key"], "left")
     return matched.select("request_id", "user_id", "n_matches").fillna(0, ["n_matches"])
 

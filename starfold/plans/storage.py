@@ -10,18 +10,12 @@ from starfold.functions.columns import draw
 from starfold.operators.accounts import with_email_key
 from starfold.operators.catalog import catalog_ids
 from starfold.operators.ratings import current_ratings, rating_counts
+from starfold.operators.repairing import NATURAL_KEYS, judge_rows
 from starfold.plans.inputs import corpus_of
+from starfold.sources import files
 from starfold.sources.lines import line_files, rating_files
-from starfold.sources.store import Replace, Store
-
-# What should identify a row. The tables themselves enforce none of it.
-_NATURAL_KEYS = {
-    "movies": ["movie_id"],
-    "movie_genres": ["movie_id", "genre"],
-    "app_users": ["email_key"],
-    "corpus_ratings": ["rater_id", "movie_id"],
-    "user_ratings": ["user_id", "movie_id"],
-}
+from starfold.sources.publications import publish
+from starfold.sources.store import Append, Replace, Store
 
 
 def read_table(
@@ -51,7 +45,7 @@ def integrity_audit(spark: SparkSession, tables: str, store: str | None = None)
         )
 
     n, audits = F.col("count"), []
-    for name, key in _NATURAL_KEYS.items():
+    for name, key in NATURAL_KEYS.items():
         table = with_email_key(data.read(name)) if name == "app_users" else data.read(name)
         has_null = F.array_contains(F.array([F.isnull(column) for column in key]), True)
         faults = {"null_key": F.when(has_null, n), "repeated_key": F.when(~has_null, n - 1)}
@@ -100,12 +94,12 @@ def publish_dataset(
 ) -> DataFrame:
     """Publish a small and a full variant of the movie, link and rating files, and measure them.
 
-    The files go to ``<variant>/<kind>`` in the store at ``target``, or else in ``store``.
+    The files go to ``<variant>/<kind>`` under ``target``, or else under ``store``.
     Both variants copy the release's movie and link lines. The small ratings are the release's
     lines and the full ones the stored corpus. A new publication replaces the last as a whole.
     """
     data = Store(spark, tables, store)
-    site = Store(spark, None, target) if target else data
+    site = target or data.root
     movies, links, ratings = (
         line_files(data.read(f"{kind}_lines")) for kind in ("movie", "link", "rating")
     )
@@ -117,15 +111,15 @@ def publish_dataset(
         "full/links": links,
         "full/ratings": rating_files(data.read("corpus_ratings").orderBy("rating_id")),
     }
-    site.commit(exports)
+    publish(spark, site, exports)
 
     def read_back(name: str) -> DataFrame:
         if exports[name].format == "csv":
-            records = spark.read.csv(site.folders(name), schemas.RATING_FILE, header=True)
+            records = spark.read.csv(files.join(site, name), schemas.RATING_FILE, header=True)
             sizes = records.agg(F.count("*"), F.lit(None).cast("bigint"))
         else:
             # Sizes come from the files, because the reader hides a byte order mark.
-            lines = spark.read.text(site.folders(name), lineSep="\n")
+            lines = spark.read.text(files.join(site, name), lineSep="\n")
             per_file = lines.groupBy("_metadata.file_path", "_metadata.file_size").count()
             sizes = per_file.agg(F.sum("count"), F.sum(F.col("file_size") - F.col("count")))
             sizes = sizes.fillna(0)
@@ -153,3 +147,22 @@ def sample_small_corpus(
     small = current_ratings(data.read("corpus_ratings").where(is_sampled), "rater_id")
     data.commit({"small_corpus": rating_files(small)})
     return rating_counts(corpus_of(data), "rater_id").withColumn("is_sampled", is_sampled)
+
+
+def repair_stored_tables(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
+    """Merge accounts whose emails differ only in case, and set aside rows that break the rules.
+
+    Merged, incomplete, orphaned and repeated rows go whole to ``removed_<table>``, and a merged
+    account's ratings move to the one that stays. All tables change in one commit. Returns what
+    became of each affected row, with the ``kept_id`` that took its place.
+    """
+    data, action = Store(spark, tables, store), F.col("action")
+    stays = action.isNull() | (action == "moved")
+    changes, reports = {}, []
+    for name, rows in judge_rows({name: data.read(name) for name in NATURAL_KEYS}).items():
+        changes[name] = Replace(rows.where(stays).drop("action", "kept_id"))
+        changes[f"removed_{name}"] = Append(rows.where(~stays))
+        row = F.lit(name).alias("table_name"), F.col(rows.columns[0]).alias("row_id")
+        reports.append(rows.where(action.isNotNull()).select(*row, "action", "kept_id"))
+    data.commit(changes)
+    return reduce(DataFrame.union, reports)

@@ -49,3 +49,59 @@ SELECT 'small', 'ratings', count(*), CAST(coalesce(sum(strlen(raw_line)), 0) AS
 FROM rating_lines
 UNION ALL
 SELECT 'full', 'ratings', count(*), NULL FROM corpus_ratings"""
+
+
+def _repairs(name: str, rows: str, row_id: str, key: str, whole: str, known: str = "true") -> str:
+    return f"""
+    SELECT '{name}' AS table_name, {row_id} AS row_id,
+        coalesce(fault, CASE WHEN {row_id} > earliest THEN 'repeat' END) AS action,
+        CASE WHEN fault IS NULL THEN earliest END AS kept_id
+    FROM (
+        SELECT *, min({row_id}) OVER (PARTITION BY fault, {key}) AS earliest
+        FROM (
+            SELECT *, CASE WHEN NOT coalesce(movie_id IS NOT NULL AND {whole}, false)
+                THEN 'incomplete' WHEN NOT coalesce({known}, false) THEN 'orphan' END AS fault
+            FROM {rows}))"""
+
+
+_ROW_RULES = [
+    ("movies", "movies", "catalog_pos", "movie_id", "true"),
+    (
+        "movie_genres",
+        "movie_genres",
+        "genre_row_id",
+        "movie_id, genre",
+        "genre <> ''",
+        "movie_id IN (SELECT movie_id FROM movies)",
+    ),
+    (
+        "corpus_ratings",
+        "corpus_ratings",
+        "rating_id",
+        "rater_id, movie_id",
+        "rater_id IS NOT NULL AND isfinite(rating)",
+    ),
+    (
+        "user_ratings",
+        "user_ratings LEFT JOIN owners USING (user_id)",
+        "rating_id",
+        "survivor, movie_id",
+        "user_id IS NOT NULL AND isfinite(rating)",
+        "survivor IS NOT NULL",
+    ),
+]
+
+REPAIRED_ROWS = f"""
+WITH owners AS (
+    SELECT user_id, CASE WHEN regexp_matches(email, '[^[:space:]]') THEN first_value(user_id) OVER (
+        PARTITION BY lower(email) ORDER BY email <> lower(email), user_id) ELSE user_id END survivor
+    FROM app_users),
+removed AS (
+    FROM ({" UNION ALL ".join(_repairs(*rule) for rule in _ROW_RULES)}) WHERE action IS NOT NULL)
+FROM removed
+UNION ALL
+SELECT 'app_users', user_id, 'merged', survivor FROM owners WHERE survivor <> user_id
+UNION ALL
+SELECT 'user_ratings', rating_id, 'moved', survivor FROM user_ratings JOIN owners USING (user_id)
+WHERE survivor <> user_id
+    AND rating_id NOT IN (SELECT row_id FROM removed WHERE table_name = 'user_ratings')"""

@@ -2,6 +2,7 @@
 
 import json
 from collections import Counter
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -17,6 +18,7 @@ from starfold.plans import (
     scoring_sql,
     serving,
     storage,
+    storage_sql,
 )
 from starfold.plans.inputs import vectors_of
 from starfold.sources.store import Store
@@ -36,7 +38,8 @@ def text_of(table):
 
 
 def lines_in(spark, store, name):
-    (folder,) = Store(spark, None, store).folders(name)
+    data = Store(spark, None, store)
+    (folder,) = data.folders(name) if data.has(name) else [f"{store}/{name}"]
     parts = sorted(Path(folder).glob("part-*"))
     return [line for part in parts for line in part.read_text().split("\n")[:-1]]
 
@@ -200,6 +203,95 @@ def test_a_publication_is_verbatim_and_replaces_the_last(
     assert_same_rows(read, [row[1:] for row in sorted(ROWS["corpus_ratings"])])
 
 
+def test_a_plain_reader_sees_just_the_last_publication(spark, hostile_tables, store, stop_at_commit):
+    storage.publish_dataset(spark, hostile_tables, target=store)
+    stop_at_commit(4)
+    with pytest.raises(InterruptedError):
+        storage.publish_dataset(spark, hostile_tables, target=store)
+    report = storage.publish_dataset(spark, hostile_tables, target=store)
+    for variant, kind, n_records, n_bytes in rows_of(report):
+        reader = spark.read.format("csv" if n_bytes is None else "text")
+        records = reader.load(f"{store}/{variant}/{kind}", header=True, recursiveFileLookup=True)
+        assert records.count() == n_records
+
+
+def test_a_publication_leaves_foreign_folders_alone(spark, hostile_tables, tmp_path):
+    (tmp_path / "full" / "links").mkdir(parents=True)
+    with pytest.raises(FileExistsError, match="full/links"):
+        storage.publish_dataset(spark, hostile_tables, target=str(tmp_path))
+
+
+def test_feedback_starts_from_a_row_that_another_job_stored(spark, store, tmp_path):
+    def after_clears(n):
+        clears = [(at, datetime(2025, 1, 1 + at), 1, 7, "rate", 0.0) for at in range(n)]
+        rows = {"user_ratings": [(1, 1, 7, 3.0, 0)], "feedback_events": clears}
+        tables = write_tables(tmp_path / str(n), **rows)
+        history = feedback.rating_history(spark, tables, store).select("event_id", "rating_before")
+        return rows_of(history), rows_of(feedback.apply_feedback(spark, tables, store)[["rating"]])
+
+    assert after_clears(1) == ([(0, 3.0)], [])
+    restored = arrow_table("user_ratings", [(2, 1, 7, 5.0, 9)])
+    Store(spark, None, store).put("user_ratings", spark.createDataFrame(restored))
+    assert after_clears(2) == ([(0, 3.0), (1, 5.0)], [])
+    assert after_clears(3) == ([(0, 3.0), (1, 5.0), (2, None)], [(0.0,)])
+
+
+def test_a_bad_json_member_spoils_nothing_else(spark, tmp_path):
+    twice = '{"a": 1, "a": 2}'
+    pairs = f'[["19", "3"], {twice}, [17, 4], ["18", 1e0], "[\\"1\\", \\"2\\"]", ["20", "3"]]'
+    tables = write_tables(
+        tmp_path,
+        profile_docs=[(1, f'{{"id": 5, "ratings": {pairs}}}')],
+        app_users=[(5, "", json.dumps(f'{{"1": 2, "9": {twice}, "3": "4"}}'))],
+    )
+    assert rows_of(accounts.read_profiles(spark, tables)) == [(1, 1, 5, 19, 3), (1, 6, 5, 20, 3)]
+    assert rows_of(serving.decode_stored_results(spark, tables)) == [(5, 1, 2.0, 1)]
+
+
+def test_a_repair_loses_no_row_and_a_second_finds_nothing(spark, sample_tables, store):
+    report = storage.repair_stored_tables(spark, sample_tables, store)
+    assert_matches_sql(report, storage_sql.REPAIRED_ROWS, sample_tables)
+    assert storage.repair_stored_tables(spark, sample_tables, store).isEmpty()
+    before, after = Store(spark, sample_tables), Store(spark, None, store)
+    for name in schemas.STORED_TABLES:
+        whole = after.read(name).union(after.read(f"removed_{name}").drop("action", "kept_id"))
+        moved = report.where(f"table_name = '{name}' AND action = 'moved'")
+        assert whole.count() == before.read(name).count()
+        assert whole.exceptAll(before.read(name)).count() == moved.count()
+
+
+@pytest.mark.parametrize("kind", ["movie", "link", "rating"])
+def test_a_check_writes_accepted_and_rejected_lines(spark, hostile_tables, store, kind):
+    checked = getattr(imports, f"validate_{kind}_file")(spark, hostile_tables, store)
+    data, status = Store(spark, None, store), dict(rows_of(checked.select("line_no", "status")))
+    accepted = {line for (line,) in rows_of(data.read(f"accepted_{kind}_lines")[["line_no"]])}
+    (good,) = {status[line] for line in accepted}
+    assert accepted == {line for line in status if status[line] == good}
+    rejected, texts = rows_of(data.read(f"rejected_{kind}_lines")), dict(ROWS[f"{kind}_lines"])
+    assert rejected and all(row[1:] == (status[row[0]], texts[row[0]]) for row in rejected)
+
+
+@pytest.mark.parametrize(
+    "job, table, reason",
+    [
+        (accounts.register_users, "refused_signups", "taken"),
+        (serving.store_posted_results, "refused_posts", "unknown_user"),
+        (scoring.score_profiles, "unreadable_rating_lines", "bad_rating"),
+    ],
+)
+def test_what_a_job_refuses_is_written_once(spark, hostile_tables, store, job, table, reason):
+    job(spark, hostile_tables, store)
+    refused = Store(spark, None, store).read(table).collect()
+    reasons = {row["reason"] for row in refused}
+    assert reason in reasons and None not in reasons and len(set(refused)) == len(refused)
+
+
+def test_added_genres_get_unused_ids(spark, hostile_tables, store):
+    imports.import_genres(spark, hostile_tables, store)
+    ids = rows_of(Store(spark, None, store).read("movie_genres").select("genre_row_id"))
+    assert len(set(ids)) == len(ids) > len(ROWS["movie_genres"])
+
+
 def test_a_snapshot_is_exact_and_survives_a_failed_successor(
     spark, hostile_tables, sample_tables, store, stop_at_commit
 ):
