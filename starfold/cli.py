@@ -25,11 +25,12 @@ from starfold.session import build_session
 from starfold.streaming import accounts as account_streams
 from starfold.streaming import corpus as corpus_streams
 from starfold.streaming import feedback as feedback_streams
+from starfold.streaming import serving as serving_streams
 from starfold.streaming.runner import Feed
 
 _SERVICE = imports, accounts, feedback, scoring, serving, storage, database
 _ANALYSIS = reports, models, evaluation
-_STREAMS = feedback_streams, corpus_streams, account_streams
+_STREAMS = feedback_streams, corpus_streams, account_streams, serving_streams
 
 # A job is a function of those modules that opens with these arguments.
 _JOB_ARGUMENTS = ["spark", "tables", "store"]

@@ -2,19 +2,24 @@
 
 import os
 import time
+from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from starfold.plans import feedback, feedback_sql, models, serving, serving_sql
+from starfold.plans.accounts import register_users
+from starfold.plans.common_sql import COUNTED_EVENTS
 from starfold.plans.inputs import user_ratings_of
 from starfold.sources.store import Append, Store
 from starfold.streaming import accounts, corpus
 from starfold.streaming import feedback as events
 from starfold.streaming import final_states_sql as final
 from starfold.streaming.runner import Feed, read_stream, run
+from starfold.streaming.serving import stream_queue_to_pages
 from tests.hostile import hostile_rows
 from tests.support import arrow_table, assert_matches_sql, assert_same_rows, rows_of, sql_rows
 
@@ -95,6 +100,56 @@ def test_scoring_triggers(spark, follow, hostile_tables, store):
     assert all(held < 10 for _, held in rows_of(state))
 
 
+@pytest.mark.parametrize("job", [events.stream_scoring_triggers, stream_queue_to_pages])
+def test_a_new_user_is_queued_at_the_tenth_rating(spark, hostile_tables, store, tmp_path, job):
+    (tmp_path / "inbox").mkdir()
+    feed = Feed(str(tmp_path / "inbox"))
+    job(spark, hostile_tables, store, feed=feed)
+    signed_up = register_users(spark, hostile_tables, store).where("request_id IS NOT NULL")
+    user = max({row[0] for row in signed_up.collect()} - {row[1] for row in ROWS["user_ratings"]})
+    movies = sorted({row[1] for row in ROWS["movies"]} - {None})[:12]
+    rated = [(at, datetime(2025, 1, 1), user, movie, "rate", 4.0) for at, movie in enumerate(movies)]
+    pq.write_table(arrow_table("feedback_events", rated), tmp_path / "inbox" / "0.parquet")
+    theirs = job(spark, hostile_tables, store, feed=feed).where(f"user_id = {user}").collect()
+    if job is stream_queue_to_pages:
+        assert {row[-2:] for row in theirs} == {(True, 9)}
+        assert not {row["movie_id"] for row in theirs} & set(movies)
+    else:
+        assert theirs == [(user, 9, datetime(2025, 1, 1), 0)]
+
+
+def test_queue_to_pages(spark, follow, hostile_tables, store):
+    held, queue = defaultdict(dict), {}
+    for user, movie, rating, _ in rows_of(feedback.ratings_now(Store(spark, hostile_tables))):
+        held[user][movie] = rating
+    unscored = {user for user, _, result in ROWS["app_users"] if result is None}
+    steps = f"WITH {COUNTED_EVENTS} SELECT event_id, user_id, movie_id, act, rating FROM counted"
+    starts = [(None, user, None, None, None) for user in unscored]
+    for event, user, movie, action, rating in starts + sql_rows(steps, hostile_tables):
+        if action == "clear" and movie in held[user]:
+            del held[user][movie]
+        elif action:
+            held[user][movie] = rating
+        if user in unscored and len(held[user]) >= 10:
+            queue.setdefault(user, (user, *map(list, zip(*sorted(held[user].items()))), event))
+
+    batches = in_order("feedback_events", with_repeats=True)
+    pages = follow(stream_queue_to_pages, "feedback_events", batches)
+    data = Store(spark, hostile_tables, store)
+    assert rows_of(data.read("page_queue")) == sorted(queue.values())
+    without_result = data.read("app_users").where("recommendations IS NULL").collect()
+    assert {row["user_id"] for row in without_result} == unscored - queue.keys()
+    catalog, shown = {row[1] for row in ROWS["movies"]}, defaultdict(list)
+    for user, movie, score, rank in rows_of(serving.decode_stored_results(spark, None, store)):
+        if movie in catalog and movie not in held[user]:
+            shown[user].append((rank, movie, score))
+    assert rows_of(pages.select("user_id", "movie_id", "slot", "score", "is_fresh")) == sorted(
+        (user, movie, slot, score, user in queue)
+        for user, entries in shown.items()
+        for slot, (_, movie, score) in enumerate(sorted(entries)[:25], 1)
+    )
+
+
 def test_rating_import(spark, follow, hostile_tables, store):
     added = follow(corpus.stream_import_ratings, "rating_lines", in_order("rating_lines"))
     assert_matches_sql(added, final.IMPORTED_RATINGS, hostile_tables)
