@@ -19,6 +19,7 @@ from starfold.llm.jaccard import near_duplicate_groups
 from starfold.llm.ppm import ppm_scores, unigram_scores
 from starfold.llm.pretokens import tokenizer_path
 from starfold.llm.token_counts import count_tokens
+from starfold.llm.tokenizing import ID_BYTES, tokenize
 
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
@@ -39,7 +40,7 @@ def quality_rules(spark: SparkSession, tables: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, tables: str, tokenizers: str | None = None) -> DataFrame:
     """Encode and decode every document, and give digests of its ids and of the decoded bytes."""
     ranks = bpe.Ranks.read(tokenizer_path(BYTE_RANKS, tokenizers))
-    as_bytes = [rank.to_bytes(packing.ID_BYTES, "little") for rank in range(len(ranks.pieces))]
+    as_bytes = [rank.to_bytes(ID_BYTES, "little") for rank in range(len(ranks.pieces))]
     ids = F.col("ids")
     return bpe.encode(_documents(spark, tables), ranks).select(
         "doc_id",
@@ -97,7 +98,7 @@ def packed_pieces(spark: SparkSession, tables: str, tokenizers: str | None = Non
 
 def piece_layout(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
     """The place of every piece of ``docs``, with a checksum in place of its ids."""
-    tokenized = packing.tokenize(docs, tokenizer_path(WORD_TOKENIZER, tokenizers), END_ID)
+    tokenized = tokenize(docs, tokenizer_path(WORD_TOKENIZER, tokenizers), END_ID)
     pieces = packing.cut_pieces(tokenized, SEQUENCE_TOKENS).withColumn("ids", F.crc32("ids"))
     return packing.place_pieces(pieces.withColumnRenamed("ids", "ids_crc32"), SEQUENCE_TOKENS)
 

@@ -3,51 +3,17 @@
 Token ids travel as one binary of little-endian unsigned 32-bit integers per row.
 """
 
-from collections.abc import Iterator
-from itertools import chain
-
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from starfold.llm.corpus import MIB, blocks, starts_of, texts_of, unused_name
+from starfold.llm.corpus import starts_of, unused_name
 from starfold.llm.cutting_stock import plan_patterns
-from starfold.llm.pretokens import chunks, encodings, load_tokenizer
+from starfold.llm.tokenizing import ID_BYTES
 from starfold.operators.ordering import number_rows
 from starfold.sources.checkpoints import materialize
 
-ID_BYTES = 4
-
-_BLOCK_BYTES = 8 * MIB
-_REMEMBERED_BYTES = 24 * MIB
-_PROBE = "It's 12.5%,  isn't it?\nÉté:\n\n(naïve)\t x_y. "
-
-
-def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
-    """Each row's ``doc_id`` and ``ids``, followed by ``end_id``.
-
-    A task encodes each distinct word once, which needs a tokenizer whose tokens do not cross
-    from one word into the next. A null or empty text is ``end_id`` alone. Repeated rows and null
-    ids are tokenized like any other row, and other columns are ignored.
-    """
-    tokenizer = load_tokenizer(tokenizer_file)
-    by_words = _WordEncoder(tokenizer).encode(pa.array([_PROBE]), end_id)[0].as_py()
-    as_a_whole = tokenizer.encode(_PROBE, add_special_tokens=False).ids
-    if np.frombuffer(by_words, "<u4").tolist() != [*as_a_whole, end_id]:
-        raise ValueError(f"{tokenizer_file} does not encode words independently")
-    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _WordEncoder(shared.value)
-        for block in blocks(batches, _BLOCK_BYTES):
-            ids = encoder.encode(block["text"], end_id)
-            yield pa.record_batch({"doc_id": block["doc_id"], "ids": ids})
-
-    return texts_of(docs).mapInArrow(encode, "doc_id bigint, ids binary")
-
 
 def cut_pieces(tokenized: DataFrame, capacity: int) -> DataFrame:
     """Cut documents after every ``capacity`` tokens, so that one which fits stays whole.
@@ -112,10 +78,11 @@ def pack_sequences(pieces: DataFrame, capacity: int, pad_id: int) -> DataFrame:
         .agg(F.sum("length").alias("n_tokens"), members.alias("members"))
     )
     joined = F.array_join(F.col("members.ids").cast("array<string>"), "").cast("binary")
+    padding = F.lit(pad_id.to_bytes(ID_BYTES, "little"))
     return sequences.select(
         "sequence_id",
         "n_tokens",
-        F.rpad(joined, capacity * ID_BYTES, F.lit(pad_id.to_bytes(ID_BYTES, "little"))).alias("ids"),
+        F.rpad(joined, capacity * ID_BYTES, padding).alias("ids"),
         F.col("members.doc_id").alias("doc_ids"),
         F.col("members.offset").alias("offsets"),
     )
@@ -139,37 +106,3 @@ def _slots(histogram: dict[int, int], capacity: int) -> pa.Table:
             "first_sequence": starts_of(times)[pattern_at],
         }
     )
-
-
-class _WordEncoder:
-    """Encodes texts through a bounded memory of the words that it has seen."""
-
-    def __init__(self, tokenizer: Tokenizer):
-        self._tokenizer = tokenizer
-        self._forget()
-
-    def encode(self, texts: pa.Array, end_id: int) -> pa.Array:
-        terms = chunks(texts)
-        per_word = self._ids_of(terms.distinct).take(terms.index)
-        starts = per_word.offsets.to_numpy()[terms.starts]
-        ids = np.insert(per_word.values.to_numpy(), starts[1:], end_id).astype("<u4", copy=False)
-        offsets = (ID_BYTES * (starts + np.arange(len(starts)))).astype(np.int32)
-        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(ids)]
-        return pa.Array.from_buffers(pa.binary(), len(texts), buffers)
-
-    def _ids_of(self, words: pa.Array) -> pa.ListArray:
-        if self._words.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
-            self._forget()
-        at = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
-        new = words.filter(at < 0)
-        at[at < 0] = len(self._words) + np.arange(len(new))
-        lists = [encoding.ids for encoding in encodings(self._tokenizer, new)]
-        flat = np.fromiter(chain.from_iterable(lists), np.uint32)
-        ids = pa.ListArray.from_arrays(starts_of(list(map(len, lists))), flat)
-        self._words = pa.concat_arrays([self._words, new])
-        self._ids = pa.concat_arrays([self._ids, ids])
-        return self._ids.take(at)
-
-    def _forget(self) -> None:
-        self._words = pa.array([], pa.string())
-        self._ids = pa.array([], pa.list_(pa.uint32()))

@@ -1,9 +1,11 @@
 """Packing loses no token, overfills no sequence and leaves little padding."""
 
+import random
 import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -11,7 +13,8 @@ from tokenizers import Tokenizer
 
 from starfold.llm import jobs, packing
 from starfold.llm.cutting_stock import plan_patterns, solve_relaxation
-from starfold.llm.pretokens import tokenizer_path
+from starfold.llm.pretokens import load_tokenizer, tokenizer_path
+from starfold.llm.tokenizing import WordEncoder, tokenize
 from tests.llm.samples import documents, prose, read_rows
 
 
@@ -45,10 +48,22 @@ def test_every_token_lies_in_one_piece(spark, corpus):
     assert len(lengths) <= 1.015 * sum(lengths) / 2048 + 1
 
 
+def test_the_fast_merges_agree_on_every_piece_and_on_mixtures():
+    encoder = WordEncoder.of(load_tokenizer(tokenizer_path(jobs.WORD_TOKENIZER)))
+    pieces = sorted(piece.removesuffix("</w>") for piece in encoder.tokenizer.get_vocab())
+    draw = random.Random(0)
+    mixtures = ["".join(draw.choices([*"éÜßЖяaaee", *pieces[::997]], k=6)) for _ in range(9000)]
+    mixtures += ["".join(draw.choices(pieces, k=3)) for _ in range(9000)]
+    texts = [" ".join(pieces), " ".join(mixtures)]
+    assert encoder.merges is not None
+    expected = [ids.tobytes() for _, ids in library_ids(enumerate(texts))]
+    assert encoder.encode(pa.array(texts), 1).to_pylist() == expected
+
+
 def test_sequences_hold_their_documents_ids(spark):
     rows = [(at, prose(at, at % 30)) for at in range(90)]
     docs = documents(spark, rows, "ids", "length")
-    tokenized = packing.tokenize(docs, tokenizer_path(jobs.WORD_TOKENIZER), end_id=1)
+    tokenized = tokenize(docs, tokenizer_path(jobs.WORD_TOKENIZER), end_id=1)
     found = Counter()
     for row in packing.pack_sequences(packing.cut_pieces(tokenized, 50), 50, pad_id=7).collect():
         ids = np.frombuffer(row["ids"], "<u4")
