@@ -23,7 +23,7 @@ from starfold.sources.checkpoints import new_folder
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null or have no letter, and those in which no language has half the words.
+    """Drop texts that are null or have no letter, or in which no language has half the words.
 
     Languages are learned from the documents' own ``lang``. A row without one is judged like the
     others, and repeated rows stay or go together.

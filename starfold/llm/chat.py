@@ -116,7 +116,8 @@ def _gather(turns: DataFrame) -> DataFrame:
 def _linked_parts(turns: DataFrame, rules: RepairRules, part_turns: int) -> DataFrame:
     """Cut long conversations into parts, with the states at which a cheapest repair passes."""
     numbered = running_sum(turns, ["chat"], ["turn"], F.lit(1), "number")
-    parts = materialize(_gather(numbered.withColumn("part", F.expr(f"(number - 1) div {part_turns}"))))
+    part = F.expr(f"(number - 1) div {part_turns}")
+    parts = materialize(_gather(numbered.withColumn("part", part)))
     repairer = Repairer(rules)
 
     @F.arrow_udf("array<array<bigint>>")
@@ -158,7 +159,8 @@ def _transcript(part: dict, repairer: Repairer, template: ChatTemplate) -> dict:
 
     pieces, spans, length = [], [], 0
     for edit, text in zip(edits, map(template.defused, part["texts"])):
-        lead = template.between_merged if edit.is_merged else next_messages(*edit.inserted, edit.role)
+        opened = next_messages(*edit.inserted, edit.role)
+        lead = template.between_merged if edit.is_merged else opened
         if not pieces and part["entry"] == START:
             lead = lead.removeprefix(close)
         pieces += [lead, text]

@@ -121,10 +121,12 @@ def _examples(page: Page, main_text: str, page_blocks: int) -> Iterator[tuple[li
     """The page as three chains of features and labels, with less and less of its markup."""
     lines = {" ".join(line.split()) for line in main_text.split("\n")}
     clean = {block.text for block in page.blocks if not _is_furniture(block)}
-    labels = [
-        _OTHER if block.text not in lines or (_is_furniture(block) and block.text in clean) else _MAIN
-        for block in page.blocks
-    ]
+
+    def label(block: Block) -> int:
+        is_echo = _is_furniture(block) and block.text in clean
+        return _MAIN if block.text in lines and not is_echo else _OTHER
+
+    labels = list(map(label, page.blocks))
     middle = slice(page_blocks // 2, max(0, len(labels) - page_blocks // 2))
     del labels[middle]
     numbers = _FeatureNumbers()

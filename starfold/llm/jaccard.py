@@ -124,7 +124,8 @@ def _survey(texts: DataFrame, join: JaccardJoin) -> DataFrame:
             found = {"shingle": recurring, "uses": np.bincount(at[at >= 0]), "anchor": anchors}
             offsets = [0] + [len(recurring)] * len(sets)
             common = pa.ListArray.from_arrays(offsets, pa.record_batch(found).to_struct_array())
-            yield pa.record_batch({"doc_id": block["doc_id"], "n_shingles": sizes, "common": common})
+            columns = {"doc_id": block["doc_id"], "n_shingles": sizes, "common": common}
+            yield pa.record_batch(columns)
 
     common = "array<struct<shingle: bigint, uses: bigint, anchor: bigint>>"
     return texts.mapInArrow(survey, f"doc_id bigint, n_shingles bigint, common {common}")

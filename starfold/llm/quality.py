@@ -34,7 +34,9 @@ _RATIOS = {
 }
 
 
-def learn_quality_rules(docs: DataFrame, labels: DataFrame, sample_size: int = 10_000) -> list[Rule]:
+def learn_quality_rules(
+    docs: DataFrame, labels: DataFrame, sample_size: int = 10_000
+) -> list[Rule]:
     """Learn which documents to reject from ``labels`` (``doc_id``, ``quality`` 0 or 1).
 
     At most ``sample_size`` labelled documents, drawn by a hash of their id, are fetched, and
@@ -150,10 +152,10 @@ def _repeat_words(words: Column) -> Column:
         return [words[start + step] for step in range(REPEAT_WINDOW)]
 
     def covered_by(repeated: Column) -> Column:
-        reach = F.transform(
-            repeated, lambda start, at: F.least(F.get(repeated, at + 1) - start, F.lit(REPEAT_WINDOW))
-        )
-        return F.aggregate(reach, F.lit(0), lambda total, more: total + more)
+        def reach(start: Column, at: Column) -> Column:
+            return F.least(F.get(repeated, at + 1) - start, F.lit(REPEAT_WINDOW))
+
+        return F.aggregate(F.transform(repeated, reach), F.lit(0), lambda total, more: total + more)
 
     def covered(hashes: Column) -> Column:
         alike = _with_an_equal(F.transform(hashes, lambda key, start: _keyed(key, start)))

@@ -37,7 +37,8 @@ class Terms:
     def of(cls, sequence: pa.Array, starts: np.ndarray) -> "Terms":
         """One entry for each member of the texts' term sequences."""
         coded = sequence.dictionary_encode()
-        return cls(coded.dictionary, coded.indices.to_numpy(), np.broadcast_to(1, len(coded)), starts)
+        once = np.broadcast_to(1, len(coded))
+        return cls(coded.dictionary, coded.indices.to_numpy(), once, starts)
 
     def per_entry(self, per_text: np.ndarray) -> np.ndarray:
         """Each text's value, repeated for its entries."""
@@ -114,7 +115,8 @@ def sum_over_terms(
     head = most_used(table, broadcast_bytes).toArrow()
     # A term that is not found gets position -1, where every column holds a zero.
     columns = {name: np.append(head[name].to_numpy(), 0) for name in values}
-    frequent = docs.sparkSession.sparkContext.broadcast((pd.Index(head["term"].to_numpy()), columns))
+    context = docs.sparkSession.sparkContext
+    frequent = context.broadcast((pd.Index(head["term"].to_numpy()), columns))
 
     def join_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, value_of = frequent.value

@@ -42,7 +42,9 @@ def messages_of(parts):
     return found
 
 
-@pytest.mark.parametrize("rules", [RepairRules(), RepairRules(5, 1, 3), RepairRules(3, 4, 1, False)])
+@pytest.mark.parametrize(
+    "rules", [RepairRules(), RepairRules(5, 1, 3), RepairRules(3, 4, 1, end_with_reply=False)]
+)
 def test_no_repair_is_cheaper(rules):
     repairer = Repairer(rules)
     for length in (1, 2, 3, 4):

@@ -23,7 +23,8 @@ def test_the_trie_spills_all_but_one_subtree(entries, prefix):
     for key, owner in entries:
         trie.insert(key, owner)
     owners = dict(sorted(entries, reverse=True))
-    expected = sorted((key, owners[key], n) for key, n in Counter(key for key, _ in entries).items())
+    copies = Counter(key for key, _ in entries)
+    expected = sorted((key, owners[key], n) for key, n in copies.items())
     assert sorted(trie.spill(prefix)) == [one for one in expected if not one[0].startswith(prefix)]
     assert sorted(trie.spill()) == [one for one in expected if one[0].startswith(prefix)]
 

@@ -23,15 +23,12 @@ LAYOUTS = {
     "nothing declared": """<div class=c1>{menu}</div><div class=c2>{short}</div>
         <div class=c3>{body}</div><div class=c4>{menu}</div><div class=c5>&copy; {short}</div>""",
 }
+SHAPES = "<p>{}</p> <h2>{}</h2> <ul><li>{}</ul> <table><tr><td>{}</table> <pre>{}</pre>".split()
 
 
 def made_up_page(layout, seed):
     draw = random.Random(seed)
-    shapes = ["<h1>{}</h1>", "<p>{}</p>", "<p>{}"] + draw.choices(
-        ["<p>{}</p>", "<h2>{}</h2>", "<ul><li>{}</ul>", "<table><tr><td>{}</table>", "<pre>{}</pre>"],
-        k=5,
-    )
-    shapes.append("<p>{}</p>")
+    shapes = ["<h1>{}</h1>", "<p>{}</p>", "<p>{}", *draw.choices(SHAPES, k=5), "<p>{}</p>"]
     lines = [prose(draw.random(), 40 if "<p>" in shape else 3) for shape in shapes]
     page = layout.format(
         body="".join(map(str.format, shapes, lines)),
@@ -49,7 +46,8 @@ def extracted(spark, model, pages):
 
 @pytest.fixture(scope="module")
 def model(spark, sample_tables):
-    return html_text.fit_extractor(html_text.label_by_markup(read_table(spark, sample_tables, "pages")))
+    pages = read_table(spark, sample_tables, "pages")
+    return html_text.fit_extractor(html_text.label_by_markup(pages))
 
 
 @pytest.mark.parametrize(

@@ -8,7 +8,15 @@ import pytest
 
 from starfold.llm import jobs, language
 from starfold.llm.crf import Crf
-from tests.llm.samples import ODD_ROWS, SYLLABLES, documents, in_fold, prose, read_rows, write_corpus
+from tests.llm.samples import (
+    ODD_ROWS,
+    SYLLABLES,
+    documents,
+    in_fold,
+    prose,
+    read_rows,
+    write_corpus,
+)
 
 
 @pytest.fixture(scope="module")
@@ -24,7 +32,8 @@ def test_inference_equals_enumeration():
     starts = np.array([0, 2, 2, 7, 8, 11])
     items = pa.array(random.integers(0, 9, (11, 2)).tolist())
     scores = field.scores(items)
-    chances, best = field.forward_backward(field.potentials(items), starts), field.viterbi(items, starts)
+    chances = field.forward_backward(field.potentials(items), starts)
+    best = field.viterbi(items, starts)
     for start, stop in pairwise(np.unique(starts)):
         paths = np.array(list(product(range(3), repeat=stop - start)))
         moves = field.transitions[paths[:, :-1], paths[:, 1:]].sum(1)

@@ -29,7 +29,8 @@ def plain_ppm(training, order):
         chance, excluded = 1, set()
         for start in range(order + 1):
             if followers := seen[gram[start:-1]]:
-                total = len(followers) + sum(n for byte, n in followers.items() if byte not in excluded)
+                allowed = followers.keys() - excluded
+                total = len(followers) + sum(followers[byte] for byte in allowed)
                 if gram[-1] in followers:
                     return math.log10(chance * followers[gram[-1]] / total)
                 chance *= len(followers) / total

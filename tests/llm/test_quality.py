@@ -48,7 +48,8 @@ def test_rules_carry_over_to_held_out_documents(spark, large_tables):
     is_held_out = F.col("doc_id") % 4 == 0
     rules = quality.learn_quality_rules(docs, labels.where(~is_held_out), sample_size=1500)
     judged = quality.judge_quality(docs.join(labels.where(is_held_out), "doc_id"), rules)
-    kept = dict(judged.where("not base_failed").groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
+    share_kept = F.avg(F.col("kept").cast("int"))
+    kept = dict(judged.where("not base_failed").groupBy("quality").agg(share_kept).collect())
     assert 1 <= len(rules) <= 6
     assert kept[1] > 0.99 and kept[0] < 0.3
 
