@@ -21,6 +21,7 @@ from starfold.streaming.runner import Feed, run
 _QUEUE = "user_id bigint, movie_ids array<bigint>, ratings array<double>, trigger_event_id bigint"
 # Stands in for the event id of a rating that was held before the batch.
 _BEFORE_ALL = -(1 << 63)
+_SERVED = "served version of stale_pages"
 
 
 def stream_queue_to_pages(
@@ -43,13 +44,11 @@ def stream_queue_to_pages(
     raters, _ = index_rating_file(data, rating_file)
     users = data.read("app_users")
     already_due = _unqueued(data, users).withColumn("trigger_event_id", F.lit(None).cast("bigint"))
-    data.commit(
-        {
-            "page_queue": _queue(already_due, user_ratings_of(data)),
-            "stale_pages": Replace(users.select("user_id")),
-        }
-    )
-    _serve(data, raters)
+    entries = measure(_queue_entries(already_due, user_ratings_of(data)))
+    if entries.count or not data.has("page_queue"):
+        affected = entries.rows if data.has("page_queue") else users
+        data.commit(_queueing(data, entries.rows, affected.select("user_id")))
+        _serve(data, raters)
 
     def step(steps: DataFrame) -> dict[str, Change]:
         touched = measure(steps.select(PAIR).distinct())
@@ -65,13 +64,12 @@ def stream_queue_to_pages(
         until_then = lookup(replayed, due, ["user_id"]).where("event_id <= moment")
         trigger = F.nullif("moment", F.lit(_BEFORE_ALL)).alias("trigger_event_id")
         queued = due.rows.select("user_id", trigger)
-        return {
-            "user_ratings": rating_patch(data, touched, held, final),
-            "page_queue": _queue(queued, feedback.final_ratings(until_then)),
-            "stale_pages": Replace(senders.rows),
-        }
+        entries = _queue_entries(queued, feedback.final_ratings(until_then))
+        patch = rating_patch(data, touched, held, final)
+        return {"user_ratings": patch} | _queueing(data, entries, senders.rows)
 
     run(data, "queue_to_pages", counted_steps(data, feed), step, feed, lambda: _serve(data, raters))
+    _serve(data, raters)
     queue = data.read("page_queue").withColumn("is_fresh", F.lit(True))
     shown = ["user_id", "movie_id", "slot", "score", "movie_name", "is_fresh", "trigger_event_id"]
     pages = data.read("recommendation_pages").join(queue, "user_id", "left")
@@ -84,16 +82,28 @@ def _unqueued(data: Store, near: DataFrame) -> DataFrame:
     return users.join(data.read_or_empty("page_queue", _QUEUE, near), "user_id", "left_anti")
 
 
-def _queue(users: DataFrame, ratings: DataFrame) -> Append:
-    """Queue those of the users who have enough ratings, along with these."""
+def _queue_entries(users: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Those of the users who have enough ratings, along with these."""
     theirs = ratings.join(users, "user_id", "left_semi")
     vectors = rating_vectors(theirs, "user_id", rules.RATINGS_TO_SCORE - 1)
-    entries = vectors.select("user_id", "movie_ids", "ratings").join(users, "user_id")
-    return Append(entries, by="user_id")
+    return vectors.select("user_id", "movie_ids", "ratings").join(users, "user_id")
+
+
+def _queueing(data: Store, entries: DataFrame, affected: DataFrame) -> dict[str, Change]:
+    """Queue the entries, and add the affected users to those whose pages are out of date."""
+    if _has_stale_pages(data):
+        affected = affected.union(data.read("stale_pages")).distinct()
+    return {"page_queue": Append(entries, by="user_id"), "stale_pages": Replace(affected)}
+
+
+def _has_stale_pages(data: Store) -> bool:
+    return data.has("stale_pages") and data.note(_SERVED) != data.version_of("stale_pages")
 
 
 def _serve(data: Store, raters: RaterIndex) -> None:
     """For the users in ``stale_pages``, work off the queue and then rebuild their pages."""
+    if not _has_stale_pages(data):
+        return
     stale = measure(data.read("stale_pages"))
 
     def accounts() -> DataFrame:
@@ -108,4 +118,5 @@ def _serve(data: Store, raters: RaterIndex) -> None:
         data.commit({"app_users": Patch(scored, pending.rows.select("user_id"))})
     entries = results.ranked_entries(accounts())
     pages = serving.pages(entries, held_ratings(data, stale), data.read("movies"))
-    data.commit({"recommendation_pages": Patch(pages, stale.rows)})
+    served = {_SERVED: data.version_of("stale_pages")}
+    data.commit({"recommendation_pages": Patch(pages, stale.rows)}, served)

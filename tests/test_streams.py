@@ -108,14 +108,15 @@ def test_a_new_user_is_queued_at_the_tenth_rating(spark, hostile_tables, store,
     signed_up = register_users(spark, hostile_tables, store).where("request_id IS NOT NULL")
     user = max({row[0] for row in signed_up.collect()} - {row[1] for row in ROWS["user_ratings"]})
     movies = sorted({row[1] for row in ROWS["movies"]} - {None})[:12]
-    rated = [(at, datetime(2025, 1, 1), user, movie, "rate", 4.0) for at, movie in enumerate(movies)]
+    now = datetime(2025, 1, 1)
+    rated = [(at, now, user, movie, "rate", 4.0) for at, movie in enumerate(movies)]
     pq.write_table(arrow_table("feedback_events", rated), tmp_path / "inbox" / "0.parquet")
     theirs = job(spark, hostile_tables, store, feed=feed).where(f"user_id = {user}").collect()
     if job is stream_queue_to_pages:
         assert {row[-2:] for row in theirs} == {(True, 9)}
         assert not {row["movie_id"] for row in theirs} & set(movies)
     else:
-        assert theirs == [(user, 9, datetime(2025, 1, 1), 0)]
+        assert theirs == [(user, 9, now, 0)]
 
 
 def test_queue_to_pages(spark, follow, hostile_tables, store):

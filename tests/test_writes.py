@@ -203,7 +203,7 @@ def test_a_publication_is_verbatim_and_replaces_the_last(
     assert_same_rows(read, [row[1:] for row in sorted(ROWS["corpus_ratings"])])
 
 
-def test_a_plain_reader_sees_just_the_last_publication(spark, hostile_tables, store, stop_at_commit):
+def test_a_plain_reader_sees_the_last_publication(spark, hostile_tables, store, stop_at_commit):
     storage.publish_dataset(spark, hostile_tables, target=store)
     stop_at_commit(4)
     with pytest.raises(InterruptedError):
