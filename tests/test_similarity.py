@@ -211,6 +211,18 @@ def test_movie_neighbors_equal_brute_force(spark, sharding):
     assert_same_rows(rows_of(movies.movie_neighbors(units, 4, sharding=sharding)), sorted(expected))
 
 
+@pytest.mark.parametrize("k", [2, None])
+def test_shards_keep_ties_and_extreme_movie_ids(spark, k):
+    ids = [-(2**63), -5, 0, 7, 2**40, 2**63 - 1]
+    raters = {rater: {id_: 4.0 for id_ in ids if id_ != ids[rater % 6]} for rater in range(12)}
+    raters[99] = {3: 1.0}
+    units = movies.unit_ratings(frame(spark, raters, "rater_id"))
+    sharded = movies.movie_neighbors(units, k, sharding=movies.Sharding(15, fan_in=2, pairs=3))
+    whole = rows_of(movies.movie_neighbors(units, k))
+    assert len(whole) == len(ids) * (k or len(ids) - 1)
+    assert_same_rows(rows_of(sharded), whole)
+
+
 def test_an_unknown_weighting_is_refused():
     with pytest.raises(ValueError, match="weighting"):
         Goal("movies", "closeness", 3)
