@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from starfold.functions.columns import first_match
 from starfold.functions.numbers import is_finite
 from starfold.functions.times import to_epoch_seconds
-from starfold.operators.ordering import first_per_key, ordered_slices, overall_place, running_sum
+from starfold.operators.ordering import first_per_key, ordered_slices, running_sum
 
 PAIR = ["user_id", "movie_id"]
 BY_TIME = ["ts", "event_id"]
@@ -67,8 +67,7 @@ def replay(steps: DataFrame, order: list[str] = BY_TIME, key: list[str] = PAIR)
     One pair's steps may span many slices. Windows run within a slice, and one summary row
     per pair and slice carries over what they need from the others.
     """
-    sliced = ordered_slices(steps, [*key, *order])
-    numbered = sliced.withColumn("step_no", overall_place(sliced))
+    numbered = ordered_slices(steps, [*key, *order]).withColumnRenamed("place", "step_no")
     step_no, is_clear = F.col("step_no"), F.col("action") == "clear"
     anchor = F.when(~is_clear, step_no)
     piece = [*key, "slice"]

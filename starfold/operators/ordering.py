@@ -6,10 +6,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starfold.functions.columns import constant
-from starfold.sources.checkpoints import materialize
+from starfold.sources.checkpoints import materialize_with
 
 # monotonically_increasing_id counts a partition's rows in its low 33 bits.
 _PLACE_MASK = (1 << 33) - 1
+# A histogram with room for more bins than there are slices merges none, so its counts are exact.
+_MAX_SLICES = 1 << 24
 
 
 def first_per_key(rows: DataFrame, key: list[str], order: list[str]) -> DataFrame:
@@ -37,29 +39,27 @@ def highest(rows: DataFrame, column: str) -> int:
 
 
 def ordered_slices(rows: DataFrame, order: list[Column | str]) -> DataFrame:
-    """Cut the sorted rows into even runs, adding ``slice`` and the ``place`` within it.
+    """Cut the sorted rows into even runs, adding ``slice`` and the ``place`` from 0 among all.
 
-    The cuts are materialized, so every later step and every retry sees the same ones.
+    The cuts are materialized, so every later step and every retry sees the same ones. The same
+    pass fetches one count per slice.
     """
-    return materialize(
+    sliced, seen = materialize_with(
         rows.repartitionByRange(*order)
         .sortWithinPartitions(*order)
-        .withColumn("slice", F.spark_partition_id())
-        .withColumn("place", F.monotonically_increasing_id().bitwiseAND(_PLACE_MASK))
+        .withColumns({"slice": F.spark_partition_id(), "place": F.monotonically_increasing_id()}),
+        sizes=F.histogram_numeric("slice", F.lit(_MAX_SLICES)),
     )
-
-
-def overall_place(sliced: DataFrame) -> Column:
-    """The place from 0 among all rows of ``ordered_slices``. Fetches one count per slice."""
-    sizes = dict(sliced.groupBy("slice").count().collect())
+    sizes = {int(at): int(size) for at, size in seen["sizes"] or []}
     starts = accumulate((sizes.get(at, 0) for at in range(max(sizes, default=0))), initial=0)
-    return constant(list(starts), "array<bigint>")[F.col("slice")] + F.col("place")
+    start = constant(list(starts), "array<bigint>")[F.col("slice")]
+    return sliced.withColumn("place", start + F.col("place").bitwiseAND(_PLACE_MASK))
 
 
 def number_rows(rows: DataFrame, order: list[Column | str], name: str, after: int = 0) -> DataFrame:
     """Add consecutive numbers in ``order``, beginning with ``after + 1``."""
     sliced = ordered_slices(rows, order)
-    return sliced.withColumn(name, overall_place(sliced) + after + 1).drop("slice", "place")
+    return sliced.withColumn(name, F.col("place") + after + 1).drop("slice", "place")
 
 
 def running_sum(

@@ -78,7 +78,7 @@ def rating_patch(data: Store, touched: Measured, held: DataFrame, final: DataFra
     final = materialize(final.join(held.select(*PAIR, "rating_id"), PAIR, "left"))
     is_new = F.isnull("rating_id")
     inserted = number_rows(final.where(is_new), PAIR, "rating_id", data.last_id("user_ratings"))
-    return Patch(final.where(~is_new).unionByName(inserted).select(held.columns), touched.rows)
+    return Patch(final.where(~is_new).unionByName(inserted).select(held.columns), touched)
 
 
 def _unlogged(

@@ -19,7 +19,7 @@ from starfold.operators.validation import accepted, rejected
 from starfold.plans.inputs import corpus_of, user_ratings_of
 from starfold.session import side_by_side
 from starfold.sources import files
-from starfold.sources.checkpoints import materialize
+from starfold.sources.checkpoints import measure
 from starfold.sources.lines import lines_of
 from starfold.sources.store import Append, Patch, Replace, Store
 
@@ -179,9 +179,10 @@ def load_dataset(
     paths = {kind: release and files.join(release, f"{kind}.csv") for kind in only}
 
     def load_catalog() -> int:
-        last_movie = data.last_id("movies")
         if "movies" in paths:
-            _import_movies(data, paths["movies"])
+            last_movie, _ = _import_movies(data, paths["movies"])
+        else:
+            last_movie = data.last_id("movies")
         if "links" in paths:
             _import_links(data, paths["links"])
         return last_movie
@@ -247,12 +248,12 @@ def _import_links(data: Store, file: str | None) -> DataFrame:
     """Commit the linked catalog rows and return their positions."""
     movies = data.read_or_empty("movies")
     checked = validation.check_link_lines(lines_of(data, "link_lines", file), movies)
-    linked = materialize(merging.linked_movies(accepted(checked), movies))
-    positions = linked.select("catalog_pos")
+    linked = measure(merging.linked_movies(accepted(checked), movies))
+    positions = linked.only("catalog_pos")
     data.commit(
-        {"movies": Patch(linked, positions), "rejected_link_lines": Replace(rejected(checked))}
+        {"movies": Patch(linked.rows, positions), "rejected_link_lines": Replace(rejected(checked))}
     )
-    return positions
+    return positions.rows
 
 
 def _import_ratings(data: Store, file: str | None) -> int:

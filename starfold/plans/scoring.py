@@ -248,7 +248,7 @@ def score_and_store(
     of_due = ratings.join(due.rows, "user_id", "left_semi")
     lists = materialize(best_movies(of_due, raters).select(_LIST))
     scored = results.with_lists(due.rows, lists)
-    data.commit({"app_users": Patch(scored, due.rows.select("user_id"))})
+    data.commit({"app_users": Patch(scored, due.only("user_id"))})
     return due.rows, lists
 
 

@@ -40,6 +40,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_with(rows: DataFrame, **totals: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Materialize ``rows`` and take their ``totals`` in the same pass."""
+    observation = Observation()
+    named = [total.alias(name) for name, total in totals.items()]
+    return materialize(rows.observe(observation, *named)), observation.get
+
+
 @dataclass(frozen=True)
 class Measured:
     """Materialized rows, their number and size, and any further totals asked for."""
@@ -54,18 +61,14 @@ class Measured:
         names = [new_names.get(name, name) for name in self.rows.columns]
         return replace(self, rows=self.rows.toDF(*names))
 
+    def only(self, *columns: str) -> "Measured":
+        """Some columns of the same rows. Their ``bytes`` are now an upper bound."""
+        return replace(self, rows=self.rows.select(*columns))
+
 
 def measure(rows: DataFrame, **totals: Column) -> Measured:
     """Materialize ``rows`` and take their size and ``totals`` in the same pass."""
-    observation = Observation()
-    observed = rows.observe(
-        observation,
-        F.count("*").alias("count"),
-        F.sum(row_bytes(rows)).alias("bytes"),
-        *[total.alias(name) for name, total in totals.items()],
-    )
-    held = materialize(observed)
-    seen = observation.get
+    held, seen = materialize_with(rows, count=F.count("*"), bytes=F.sum(row_bytes(rows)), **totals)
     return Measured(held, seen["count"], seen["bytes"] or 0, {name: seen[name] for name in totals})
 
 

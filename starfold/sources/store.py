@@ -28,7 +28,7 @@ from starfold.operators.joins import lookup
 from starfold.operators.ordering import highest
 from starfold.session import side_by_side
 from starfold.sources import files
-from starfold.sources.checkpoints import new_folder
+from starfold.sources.checkpoints import Measured, measure, new_folder
 
 # A table gets twice as many buckets when they outgrow this size.
 _BUCKET_BYTES = 256 << 20
@@ -55,7 +55,7 @@ class Patch:
     """The table's rows that match a row of ``keys`` go, then ``rows`` are added."""
 
     rows: DataFrame
-    keys: DataFrame
+    keys: DataFrame | Measured
 
 
 @dataclass(frozen=True)
@@ -190,14 +190,15 @@ class Store:
             return self._add(name, _new_table(rows.schema) | {"form": form}, rows)
 
         keys = change.keys if isinstance(change, Patch) else None
+        keys = measure(keys) if isinstance(keys, DataFrame) else keys
         table = self._manifest["tables"].get(name, {"by": None, "buckets": []})
-        by = table["by"] or (change.by if keys is None else keys.columns[0])
+        by = table["by"] or (change.by if keys is None else keys.rows.columns[0])
         n_buckets = 1 << (self._size(name) // _BUCKET_BYTES).bit_length() if by else 1
         if n_buckets > len(table["buckets"]):
             rows = _patched(self.read_or_empty(name, rows.schema), rows, keys)
             table = _new_table(rows.schema) | table | {"buckets": [{}] * n_buckets}
         elif keys is not None:
-            touched = set(_buckets_of(table, keys))
+            touched = set(_buckets_of(table, keys.rows))
             rows = _patched(self._rows(table, touched), rows, keys)
             left = [{} if at in touched else old for at, old in enumerate(table["buckets"])]
             table = table | {"buckets": left}
@@ -246,9 +247,9 @@ def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.range(0).select(nulls).limit(0)
 
 
-def _patched(old: DataFrame, rows: DataFrame, keys: DataFrame | None) -> DataFrame:
+def _patched(old: DataFrame, rows: DataFrame, keys: Measured | None) -> DataFrame:
     if keys is not None:
-        old = lookup(old, keys, keys.columns, "left_anti").select(old.columns)
+        old = lookup(old, keys, keys.rows.columns, "left_anti").select(old.columns)
     return old.unionByName(rows)
 
 

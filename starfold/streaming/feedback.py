@@ -189,7 +189,7 @@ def stream_model_updates(
             return {}
         senders = measure(feedback.event_steps(events).select("user_id").distinct())
         fresh = solved(held_ratings(data, senders))
-        return {name: Patch(rows, senders.rows) for name, rows in fresh.items()}
+        return {name: Patch(rows, senders) for name, rows in fresh.items()}
 
     run(data, "model_updates", read_stream(data, "feedback_events", feed), step, feed)
     if is_outdated():

@@ -115,8 +115,8 @@ def _serve(data: Store, raters: RaterIndex) -> None:
         entry = F.inline(F.arrays_zip("movie_ids", "ratings")).alias("movie_id", "rating")
         lists = best_movies(pending.rows.select("user_id", entry), raters)
         scored = results.with_lists(pending.rows.select(unscored.columns), lists)
-        data.commit({"app_users": Patch(scored, pending.rows.select("user_id"))})
+        data.commit({"app_users": Patch(scored, pending.only("user_id"))})
     entries = results.ranked_entries(accounts())
     pages = serving.pages(entries, held_ratings(data, stale), data.read("movies"))
     served = {_SERVED: data.version_of("stale_pages")}
-    data.commit({"recommendation_pages": Patch(pages, stale.rows)}, served)
+    data.commit({"recommendation_pages": Patch(pages, stale)}, served)
