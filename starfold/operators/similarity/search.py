@@ -2,7 +2,7 @@
 
 Every rater counts for every user, also one who shares no movie with them. Rather than form
 those pairs, the search takes the raters in waves of ascending id, each many times larger
-than all before it. The first wave is one block, whatever the size of the corpus. After a
+than all before it. The first wave is small, whatever the size of the corpus. After a
 wave, the last score on a user's list is a floor, and the user is sent only to those sections
 of the next wave whose bound exceeds it. This is the threshold algorithm (Fagin, Lotem and
 Naor, 2001) on blocks. Bounds only ever skip work, so lists are exact on any data.
@@ -38,12 +38,14 @@ class Sizes:
 
     block: int = 1 << 22
     """Ratings of raters in one tile. A full block takes about 400 MB in its task."""
-    section: int = 1 << 20
+    section: int = 1 << 19
     """Small groups of like raters are combined into sections of up to this many ratings."""
     batch: int = 1 << 20
     """Ratings of users in one tile, plus the entries of their lists."""
     growth: int = 12
     """The factor by which a wave multiplies the raters searched."""
+    first_wave: int = 1 << 19
+    """Ratings of the raters that every user meets, if a block holds that many."""
 
 
 def hold_vectors(vectors: DataFrame) -> Measured:
@@ -94,10 +96,11 @@ class RaterIndex:
         return found
 
     def _cut_waves(self) -> None:
-        """Take the last wave off the raters, again and again, until one block is left."""
-        while (size := self._first_wave.totals["ratings"]) > self._layout.block:
+        """Take the last wave off the raters, again and again, until the first is left."""
+        limit = min(self._layout.first_wave, self._layout.block)
+        while (size := self._first_wave.totals["ratings"]) > limit:
             raters = self._first_wave.rows
-            share = min(0.5, max(1 / self._layout.growth, 0.8 * self._layout.block / size))
+            share = min(0.5, max(1 / self._layout.growth, 0.8 * limit / size))
             cut = raters.agg(F.percentile_approx("rater_id", share)).first()[0]
             earlier = hold_vectors(raters.where(F.col("rater_id") <= cut))
             if earlier.count == self._first_wave.count:
