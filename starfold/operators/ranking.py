@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 from starfold.operators.joins import lookup
 from starfold.sources.checkpoints import measure
 
+# Positions of a shared list whose skips by one user are gathered in one row.
+_RUN_LENGTH = 1 << 16
+
 
 def best_first(value: str = "score", tie: str = "movie_id") -> list[Column]:
     """The order of every list: highest value first, ties by smaller id."""
@@ -46,20 +49,32 @@ def first_unseen(
     has the list's columns and each user's ``slot`` from 1.
 
     Users are not paired with the list. Each works out the positions it needs from those it
-    has to skip, so the work is ``n`` rows per user plus one per rating.
+    has to skip, so the work is ``n`` rows per user plus two per rating. Skips are gathered per
+    run of positions, so no task holds all that one user has seen.
     """
-    shared = measure(listed)
-    skips = (
-        lookup(seen.join(users, "user_id"), shared, [*by, "movie_id"])
-        .groupBy("user_id")
-        .agg(F.collect_list("position").alias("skipped"))
+    shared, length = measure(listed), max(n, _RUN_LENGTH)
+    reader, own_run = ["user_id", *by], F.expr(f"(position - 1) div {length}")
+    # A run without skips fills any page. The first such run is run 0 or follows one with skips.
+    near = F.explode(F.array(own_run, own_run + 1)).alias("run")
+    skips = lookup(seen.join(users, "user_id"), shared, [*by, "movie_id"])
+    open_runs = (
+        skips.select(*reader, "position", near)
+        .unionByName(users.select(*reader, F.lit(0).alias("run")), allowMissingColumns=True)
+        .groupBy(*reader, "run")
+        .agg(F.collect_list(F.when(own_run == F.col("run"), F.col("position"))).alias("skipped"))
+        .where(F.size("skipped") < length)
     )
-    skipped = F.coalesce("skipped", F.array())
-    enough = F.sequence(F.lit(1).cast("bigint"), F.size(skipped) + n)
-    wanted = F.posexplode(F.slice(F.array_except(enough, skipped), 1, n)).alias("at", "position")
+
+    so_far = Window.partitionBy("user_id").orderBy("run")
+    free, filled = length - F.size("skipped"), F.col("filled").cast("int")
+    before = F.col("run") * length
+    enough = F.sequence(before + 1, before + F.least(F.size("skipped") + n, F.lit(length)))
+    wanted = F.slice(F.array_except(enough, "skipped"), 1, n - filled)
     slots = (
-        users.join(skips, "user_id", "left")
-        .select("user_id", *by, wanted)
-        .withColumn("slot", F.col("at") + 1)
+        top_per_group(open_runs, "user_id", [F.col("run")], n)
+        .withColumn("filled", F.sum(free).over(so_far) - free)
+        .where(F.col("filled") < n)
+        .select(*reader, "filled", F.posexplode(wanted).alias("at", "position"))
+        .select(*reader, "position", (filled + F.col("at") + 1).alias("slot"))
     )
-    return lookup(slots, shared, [*by, "position"]).drop("at")
+    return lookup(slots, shared, [*by, "position"])

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from starfold import schemas
 from starfold.functions import text
 from starfold.functions.numbers import plain_decimal
-from starfold.operators import feedback
+from starfold.operators import feedback, ranking
 from starfold.operators.joins import lookup
 from starfold.operators.ordering import number_rows, ordered_slices, running_sum
 from starfold.operators.sessions import sessionize
@@ -111,3 +111,16 @@ def test_one_key_is_ordered_across_many_tasks(spark, as_on_a_cluster):
         totals[key] += value
         expected.append((value, key, totals[key]))
     assert rows_of(running_sum(rows, ["key"], ["id"], F.col("id"), "total")) == expected
+
+
+def test_unseen_movies_are_found_across_runs_of_the_list(spark, as_on_a_cluster, monkeypatch):
+    monkeypatch.setattr(ranking, "_RUN_LENGTH", 3)
+    seen, expected = [], []
+    for user, has_seen in enumerate(product([False, True], repeat=10)):
+        seen += [(user, -position) for position in range(1, 11) if has_seen[position - 1]]
+        unseen = [-position for position in range(1, 11) if not has_seen[position - 1]]
+        expected += [(user, slot, movie) for slot, movie in enumerate(unseen[:3], 1)]
+    listed = spark.range(1, 11).selectExpr("id AS position", "-id AS movie_id")
+    pairs = spark.createDataFrame(seen, "user_id bigint, movie_id bigint")
+    found = ranking.first_unseen(spark.range(1024).toDF("user_id"), listed, pairs, 3, [])
+    assert rows_of(found.select("user_id", "slot", "movie_id")) == expected
