@@ -114,7 +114,7 @@ class _MovieList:
         n_tying, n_all = by_rater.lengths[raters[only_ties]].sum(), by_rater.starts[-1]
         if n_tying * n_tying > _SCAN_COST * self.k * n_all:
             return self._with_ties(floor, raters[~only_ties], raters[only_ties])
-        return self._ranked(floor, *by_rater.take(raters, raters))
+        return self._read(floor, by_rater, raters)
 
     def _raised(self, floor: float) -> float:
         """A score that ``k`` movies are sure to have, from the top raters' favourite movies."""
@@ -122,7 +122,7 @@ class _MovieList:
         while (enough := arrays.kth_largest(self.reach, n_raters)) > floor:
             above, level = np.flatnonzero(self.reach > enough), np.flatnonzero(self.reach == enough)
             raters = np.concatenate([above, level])[:n_raters]
-            _, scores, *_ = self._ranked(floor, *self.block.favorites.take(raters, raters))
+            _, scores, *_ = self._read(floor, self.block.favorites, raters)
             if len(scores) == self.k:
                 return scores[-1]
             n_raters *= 4
@@ -143,6 +143,21 @@ class _MovieList:
             if n_settled == self.k or n_movies == len(self.is_seen):
                 return found
 
+    def _read(self, floor: float, rows: SparseRows, raters: np.ndarray) -> tuple:
+        """The list that these raters' rows give, read a slice at a time."""
+        lengths, parts = rows.lengths[raters], [raters]
+        if lengths.sum() > arrays.SLICE:
+            parts = [raters[run] for run in arrays.runs(lengths)]
+        found = self._ranked(floor, *rows.take(parts[0], parts[0]))
+        for part in parts[1:]:
+            found = self._extended(floor, found, rows.take(part, part))
+        return found
+
+    def _extended(self, floor: float, found: tuple, ratings: tuple) -> tuple:
+        """The list that a list and further ratings give."""
+        movie, _, rater, rating = found
+        return self._ranked(floor, *map(np.concatenate, zip((rater, movie, rating), ratings)))
+
     def _ranked(self, floor: float, rater: np.ndarray, movie: np.ndarray, rating: np.ndarray):
         """The list that these ratings give."""
         near = np.flatnonzero(self.weights[rater] * rating >= floor - SCORE_STEP)

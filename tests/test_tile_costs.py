@@ -35,3 +35,49 @@ def test_users_with_a_floor_are_ranked_together(monkeypatch, goal, kind, scale):
     monkeypatch.setattr(arrays, "kth_largest", lambda *_: pytest.fail("a user was searched alone"))
     found = kernels.search_tile(goal, queries, vector_table(raters, "rater_id")).select(COMPARED)
     assert_same_rows(rows_of(found), [row for row in expected if row[0] in floors])
+
+
+def crowd(stars, n_raters=4000, length=250):
+    """Raters who all rated movie 0, and their number of ratings."""
+    rng, offsets = np.random.default_rng(0), np.arange(n_raters + 1) * length
+    movie_ids = rng.integers(1, 9, (n_raters, length)).cumsum(axis=1)
+    movie_ids[:, 0], ratings = 0, rng.choice(stars, movie_ids.shape)
+    columns = {
+        "rater_id": rng.permutation(n_raters),
+        "movie_ids": pa.ListArray.from_arrays(offsets, movie_ids.ravel()),
+        "ratings": pa.ListArray.from_arrays(offsets, ratings.ravel()),
+        "norm": np.linalg.norm(ratings, axis=1),
+        "tile": np.zeros(n_raters, int),
+    }
+    return pa.table(columns), ratings.size
+
+
+def peak_bytes(action):
+    tracemalloc.start()
+    try:
+        action()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_a_list_that_never_fills_does_not_copy_the_block():
+    raters, n_ratings = crowd([1.0, 3.5, 5.0])
+    user = vector_table({1: dict.fromkeys(range(2000), 4.0)}, "query_id", floor=[-np.inf])
+    goal = Goal("movies", "distance", 100)
+    assert peak_bytes(lambda: kernels.search_tile(goal, user, raters)) < 45 * n_ratings
+
+
+@pytest.mark.parametrize("goal", GOALS)
+@pytest.mark.parametrize("few", [0, 10_000])
+def test_slices_change_no_list(monkeypatch, goal, few):
+    monkeypatch.setattr(arrays, "SLICE", 40)
+    settings = {"_FEW_RATERS": few, "_SCAN_COST": 0.1, "_DENSE_ROWS": 7, "_GROUP_ENTRIES": 1500}
+    for name, value in settings.items():
+        monkeypatch.setattr(kernels, name, value)
+    users, raters = (
+        {who: own for who, own in side.items() if norm(own)} for side in world("sparse")
+    )
+    queries = vector_table(users, "query_id", floor=[goal.lowest_score] * len(users))
+    found = kernels.search_tile(goal, queries, vector_table(raters, "rater_id")).select(COMPARED)
+    assert_same_rows(rows_of(found), brute_force(users, raters, goal))
