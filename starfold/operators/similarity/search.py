@@ -37,7 +37,7 @@ class Sizes:
     """How the work is cut up. These change the cost of a search, never its result."""
 
     block: int = 1 << 22
-    """Ratings of raters in one tile. A full block takes about 400 MB in its task."""
+    """Ratings of raters in one tile."""
     section: int = 1 << 19
     """Small groups of like raters are combined into sections of up to this many ratings."""
     batch: int = 1 << 20
@@ -185,10 +185,9 @@ def _visit(goal: Goal, queries: DataFrame, raters: DataFrame, shapes: list[Shape
 
 def merge_findings(findings: DataFrame, goal: Goal) -> DataFrame:
     """One list per query from the lists that several blocks gave, with a single shuffle."""
-    decisive = Window.partitionBy("query_id", "item_id").orderBy(best_first(tie="rater_id"))
-    best = (
-        findings.repartition("query_id")
-        .withColumn("list_rank", F.row_number().over(decisive))
-        .where(F.col("list_rank") == 1)
-    )
+    best = findings.repartition("query_id")
+    # A rater lies in one block only, whereas several blocks can offer the same movie.
+    if goal.items == "movies":
+        decisive = Window.partitionBy("query_id", "item_id").orderBy(best_first(tie="rater_id"))
+        best = best.withColumn("list_rank", F.row_number().over(decisive)).where("list_rank = 1")
     return top_per_group(best, "query_id", best_first(tie="item_id"), goal.k)

@@ -3,6 +3,8 @@
 import pytest
 
 from starfold.operators.joins import absent
+from starfold.operators.similarity.kernels import Goal
+from starfold.operators.similarity.search import merge_findings
 from starfold.plans import reports, serving
 from starfold.plans.inputs import user_ratings_of
 from starfold.sources.store import Store
@@ -43,3 +45,11 @@ def test_results_are_decoded_without_shuffle_or_python(spark, hostile_tables, pl
 def test_charts_are_cut_short_before_the_shuffle(spark, hostile_tables, plan_of):
     assert "TakeOrderedAndProject" in plan_of(reports.top_rated_movies(spark, hostile_tables))
     assert "3, Partial" in plan_of(reports.top_rated_per_genre(spark, hostile_tables))
+
+
+def test_lists_of_raters_are_merged_with_one_sort(spark, plan_of):
+    offers = [(1, rater, 0.5, rater, 1) for rater in (9, 3, 7)]
+    findings = spark.createDataFrame(offers, "query_id item_id score rater_id list_rank".split())
+    merged = merge_findings(findings, Goal("raters", "similarity", 2))
+    assert plan_of(merged).count(") Sort\n") == 1
+    assert sorted((row.list_rank, row.item_id) for row in merged.collect()) == [(1, 3), (2, 7)]
