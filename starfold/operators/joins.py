@@ -37,7 +37,9 @@ def lookup(
     hot = rows.select(digest.alias("key")).freqItems(["key"], _HOT_SHARE).first()[0]
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ways = F.when(digest.isin(hot), partitions).otherwise(1)
-    dealt = rows.withColumn("salt", bucket(ways, *rows.columns))
+    # Spark refuses to hash maps.
+    hashable = [name for name, kind in rows.dtypes if "map<" not in kind]
+    dealt = rows.withColumn("salt", bucket(ways, *hashable))
     copied = table.rows.withColumn("salt", F.explode(F.sequence(F.lit(0).cast("bigint"), ways - 1)))
     return dealt.join(copied.hint("merge"), [*key, "salt"], how).drop("salt")
 

@@ -35,8 +35,8 @@ def write_tables(folder: Path, **rows: list[tuple]) -> str:
 
 def sql_table(statement: str, tables: str) -> pa.Table:
     connection = duckdb.connect()
-    for name in schemas.TABLES:
-        connection.execute(f"CREATE VIEW {name} AS FROM '{tables}/{name}.parquet'")
+    for table in Path(tables).glob("*.parquet"):
+        connection.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
     return pa.table(connection.sql(statement))
 
 
