@@ -130,15 +130,18 @@ class _MovieList:
 
     def _with_ties(self, floor: float, above: np.ndarray, tying: np.ndarray) -> tuple:
         """Ties go to small ids, so read the tying raters by movie, only as far as it matters."""
-        by_movie, better = self.block.by_movie, self.block.by_rater.take(above, above)
-        is_tying, n_movies = np.zeros(by_movie.width, bool), self.k
+        by_movie, found = self.block.by_movie, self._read(floor, self.block.by_rater, above)
+        is_tying, n_movies = np.zeros(by_movie.width, bool), 0
         is_tying[tying] = True
         while True:
-            n_movies = min(3 * n_movies, len(self.is_seen))
-            at = np.flatnonzero(is_tying.take(by_movie.columns[: by_movie.starts[n_movies]]))
+            start = by_movie.starts[n_movies]
+            fitting = np.searchsorted(by_movie.starts, start + arrays.SLICE)
+            n_movies = min(3 * max(n_movies, self.k), fitting, len(self.is_seen))
+            raters = by_movie.columns[start : by_movie.starts[n_movies]]
+            at = start + np.flatnonzero(is_tying.take(raters))
             movie = np.searchsorted(by_movie.starts, at, "right") - 1
             ties = by_movie.columns[at], movie, by_movie.values[at]
-            movie, score, *_ = found = self._ranked(floor, *map(np.concatenate, zip(better, ties)))
+            movie, score, *_ = found = self._extended(floor, found, ties)
             n_settled = np.count_nonzero((score > floor) | (movie < n_movies))
             if n_settled == self.k or n_movies == len(self.is_seen):
                 return found

@@ -81,3 +81,10 @@ def test_slices_change_no_list(monkeypatch, goal, few):
     queries = vector_table(users, "query_id", floor=[goal.lowest_score] * len(users))
     found = kernels.search_tile(goal, queries, vector_table(raters, "rater_id")).select(COMPARED)
     assert_same_rows(rows_of(found), brute_force(users, raters, goal))
+
+
+def test_a_block_full_of_ties_is_not_copied():
+    raters, n_ratings = crowd([5.0])
+    seen = dict.fromkeys(range(2000), 0.0) | {-1: 4.0}
+    user, goal = vector_table({1: seen}, "query_id", floor=[5.0]), Goal("movies", "distance", 100)
+    assert peak_bytes(lambda: kernels.search_tile(goal, user, raters)) < 50 * n_ratings
