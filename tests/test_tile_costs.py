@@ -88,3 +88,12 @@ def test_a_block_full_of_ties_is_not_copied():
     seen = dict.fromkeys(range(2000), 0.0) | {-1: 4.0}
     user, goal = vector_table({1: seen}, "query_id", floor=[5.0]), Goal("movies", "distance", 100)
     assert peak_bytes(lambda: kernels.search_tile(goal, user, raters)) < 50 * n_ratings
+
+
+def test_a_hot_movie_does_not_copy_its_shard():
+    raters, n_ratings = crowd([0.1, 0.2])
+    assert peak_bytes(lambda: next(movies._products(raters, 1))) < 36 * n_ratings
+    _, others, dots, counts = next(movies._products(raters, 1))
+    rated, ratings = (np.array(raters[name].to_pylist()) for name in ("movie_ids", "ratings"))
+    assert np.array_equal(counts, np.bincount(rated.ravel())[others])
+    assert np.allclose(dots, np.bincount(rated.ravel(), (ratings * ratings[:, :1]).ravel())[others])
