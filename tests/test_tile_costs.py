@@ -97,3 +97,11 @@ def test_a_hot_movie_does_not_copy_its_shard():
     rated, ratings = (np.array(raters[name].to_pylist()) for name in ("movie_ids", "ratings"))
     assert np.array_equal(counts, np.bincount(rated.ravel())[others])
     assert np.allclose(dots, np.bincount(rated.ravel(), (ratings * ratings[:, :1]).ravel())[others])
+
+
+def test_offers_to_many_rare_movies_take_little_room():
+    n = 50_000
+    run = [(0, np.arange(1, n + 1), np.resize([0.1, 0.5], n), np.ones(n, np.int64))]
+    assert peak_bytes(lambda: movies._best_mirrored(run, None, 0.25)) < 200 * n
+    expected = [(other, 0, 0.5, 1, 1) for other in range(2, n + 1, 2)]
+    assert rows_of(movies._best_mirrored(run, None, 0.25)) == expected
