@@ -105,3 +105,27 @@ def test_offers_to_many_rare_movies_take_little_room():
     assert peak_bytes(lambda: movies._best_mirrored(run, None, 0.25)) < 200 * n
     expected = [(other, 0, 0.5, 1, 1) for other in range(2, n + 1, 2)]
     assert rows_of(movies._best_mirrored(run, None, 0.25)) == expected
+
+
+@pytest.fixture
+def entries_read(monkeypatch):
+    """Collects how many entries each reading of sparse rows gives."""
+
+    def spy(*arguments):
+        taken = take(*arguments)
+        counts.append(len(taken[0]))
+        return taken
+
+    counts, take = [], arrays.SparseRows.take
+    monkeypatch.setattr(arrays.SparseRows, "take", spy)
+    return counts
+
+
+def test_only_favourites_are_read_where_no_other_rating_reaches_the_floor(entries_read):
+    raters = {rater: dict.fromkeys(range(50), 1.0) | {100 + rater: 5.0} for rater in range(100)}
+    users, goal = {user: {user: 4.0} for user in range(30)}, Goal("movies", "similarity", 3)
+    expected = brute_force(users, raters, goal)
+    queries = vector_table(users, "query_id", floor=[expected[-1][3]] * len(users))
+    found = kernels.search_tile(goal, queries, vector_table(raters, "rater_id")).select(COMPARED)
+    assert_same_rows(rows_of(found), expected)
+    assert sum(entries_read) < 10 * len(users) * len(raters)
