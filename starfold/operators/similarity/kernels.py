@@ -217,7 +217,7 @@ class _Group:
 
     def _screened(self, floors: np.ndarray) -> Iterator[np.ndarray]:
         """Each user's contenders. Scores stay multiplied by the user's norm, which saves a pass."""
-        block, kind = self.block, self.dots.dtype
+        block, kind, k = self.block, self.dots.dtype, self.goal.k
         ends, error = [1], _ROUNDINGS * float(np.finfo(kind).eps)
         if self.goal.items == "movies":
             # A negative weight reaches a positive floor only with a negative rating.
@@ -229,7 +229,11 @@ class _Group:
         for dots, norm, floor in zip(self.dots, self.norms.tolist(), floors.tolist()):
             weights = norm - dots * block.inverse_norms if is_distance else dots
             reach = reduce(np.maximum, (weights * scale for scale in scales))
-            yield np.flatnonzero(reach >= (floor - margin) * norm)
+            near = np.flatnonzero(reach >= (floor - margin) * norm)
+            if self.goal.items == "raters" and len(near) > k:
+                scores = reach[near]
+                near = near[scores >= np.partition(scores, -k)[-k] - 2 * margin * norm]
+            yield near
 
     def _together(self, user: np.ndarray, rater: np.ndarray, floors: np.ndarray) -> tuple:
         """The user, item, score, rater and rating of the lists that these pairs give, in order."""

@@ -129,3 +129,16 @@ def test_only_favourites_are_read_where_no_other_rating_reaches_the_floor(entrie
     found = kernels.search_tile(goal, queries, vector_table(raters, "rater_id")).select(COMPARED)
     assert_same_rows(rows_of(found), expected)
     assert sum(entries_read) < 10 * len(users) * len(raters)
+
+
+@pytest.mark.parametrize("weighting", ["distance", "similarity"])
+def test_lists_of_raters_are_ranked_together_without_a_floor(monkeypatch, weighting):
+    table, _ = crowd([1.0, 3.5, 5.0], n_raters=1500, length=12)
+    raters = {
+        row["rater_id"]: dict(zip(row["movie_ids"], row["ratings"])) for row in table.to_pylist()
+    }
+    users, goal = {id_: {0: 2.0, id_: 4.0} for id_ in range(1, 9)}, Goal("raters", weighting, 5)
+    queries = vector_table(users, "query_id", floor=[goal.lowest_score] * len(users))
+    monkeypatch.setattr(kernels._Group, "_alone", lambda *_: pytest.fail("searched alone"))
+    found = kernels.search_tile(goal, queries, vector_table(raters, "rater_id")).select(COMPARED)
+    assert_same_rows(rows_of(found), brute_force(users, raters, goal))
