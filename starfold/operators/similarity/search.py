@@ -10,7 +10,7 @@ Naor, 2001) on blocks. Bounds only ever skip work, so lists are exact on any dat
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starfold.functions.columns import constant
@@ -188,6 +188,10 @@ def merge_findings(findings: DataFrame, goal: Goal) -> DataFrame:
     best = findings.repartition("query_id")
     # A rater lies in one block only, whereas several blocks can offer the same movie.
     if goal.items == "movies":
-        decisive = Window.partitionBy("query_id", "item_id").orderBy(best_first(tie="rater_id"))
-        best = best.withColumn("list_rank", F.row_number().over(decisive)).where("list_rank = 1")
-    return top_per_group(best, "query_id", best_first(tie="item_id"), goal.k)
+        key = ["query_id", "item_id"]
+        details = [name for name in findings.columns if name not in (*key, "score", "list_rank")]
+        decisive = F.min_by(F.struct(*details), F.struct(-F.col("score"), "rater_id"))
+        # Spark drops the details that no one reads, and finds the scores alone without a sort.
+        of_decisive = (decisive[name].alias(name) for name in details)
+        best = best.groupBy(key).agg(F.max("score").alias("score"), *of_decisive)
+    return top_per_group(best, "query_id", best_first(tie="item_id"), goal.k)[findings.columns]

@@ -53,3 +53,11 @@ def test_lists_of_raters_are_merged_with_one_sort(spark, plan_of):
     merged = merge_findings(findings, Goal("raters", "similarity", 2))
     assert plan_of(merged).count(") Sort\n") == 1
     assert sorted((row.list_rank, row.item_id) for row in merged.collect()) == [(1, 3), (2, 7)]
+
+
+def test_scores_of_movies_are_merged_with_one_sort(spark, plan_of):
+    offers = [(1, 5, 0.5, 2, 1), (1, 5, 0.75, 9, 1), (1, 5, 0.75, 4, 1), (1, 3, 0.25, 8, 2)]
+    findings = spark.createDataFrame(offers, "query_id item_id score rater_id list_rank".split())
+    merged = merge_findings(findings, Goal("movies", "distance", 2))
+    assert plan_of(merged.drop("rater_id")).count(") Sort\n") == 1
+    assert sorted(merged.collect()) == [(1, 3, 0.25, 8, 2), (1, 5, 0.75, 4, 1)]
