@@ -50,6 +50,7 @@ class Sections:
     raters: DataFrame
     sizes: list[int]
     summaries: Column
+    first_id: int | None
 
 
 def cut_sections(raters: DataFrame, goal: Goal, pivot_movie: int, section_size: int) -> Sections:
@@ -62,10 +63,11 @@ def cut_sections(raters: DataFrame, goal: Goal, pivot_movie: int, section_size:
         (F.min if extreme is min else F.max)(of_rater[name]).alias(name)
         for name, extreme in _EXTREMES.items()
     ]
-    cells = raters.groupBy(cell.alias("cell")).agg(F.sum("n_ratings").alias("size"), *extremes)
+    totals = F.sum("n_ratings").alias("size"), F.min("rater_id").alias("first_id")
+    cells = sorted(raters.groupBy(cell.alias("cell")).agg(*totals, *extremes).collect())
 
     sizes, summaries, section_of_cell = [], [], [0] * (2 * _BANDS**2)
-    for one in sorted(cells.collect()):
+    for one in cells:
         if not sizes or sizes[-1] + one["size"] > section_size:
             summaries.append({"section": len(sizes)} | {name: one[name] for name in _EXTREMES})
             sizes.append(0)
@@ -75,7 +77,15 @@ def cut_sections(raters: DataFrame, goal: Goal, pivot_movie: int, section_size:
         section_of_cell[one["cell"]] = len(sizes) - 1
 
     placed = raters.withColumn("section", constant(section_of_cell, "array<int>")[cell])
-    return Sections(placed, sizes, constant(summaries, f"array<{_SUMMARY}>"))
+    first_id = min((one["first_id"] for one in cells), default=None)
+    return Sections(placed, sizes, constant(summaries, f"array<{_SUMMARY}>"), first_id)
+
+
+def is_outlying(raters: DataFrame, pivot_movie: int, share: float, longest: float) -> Column:
+    """Whether a rater is in the ``share`` with the lowest pivot, among those up to ``longest``."""
+    pivot, is_short = traits(pivot_movie)["pivot"], F.col("n_ratings") <= longest
+    low = raters.where(is_short).agg(F.percentile_approx(pivot, share)).first()[0]
+    return is_short & (pivot < low)
 
 
 def weight_range(goal: Goal, user: Column, section: Column) -> tuple[Column, Column]:

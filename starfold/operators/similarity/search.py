@@ -6,6 +6,9 @@ than all before it. The first wave is small, whatever the size of the corpus. Af
 wave, the last score on a user's list is a floor, and the user is sent only to those sections
 of the next wave whose bound exceeds it. This is the threshold algorithm (Fagin, Lotem and
 Naor, 2001) on blocks. Bounds only ever skip work, so lists are exact on any data.
+
+The least similar raters are much the same few for all users. For lists of these, they are
+moved up into the first wave, so that floors are nearly final from the start.
 """
 
 from dataclasses import dataclass
@@ -24,6 +27,8 @@ from starfold.sources.checkpoints import Measured, materialize, measure
 
 # The movies with the smallest ids, which win all ties, are looked at one by one.
 _FRONT_LENGTH = 512
+# A rater with over this many times the mean of ratings shares movies with nearly every user.
+_LONGEST_OUTLIER = 4
 # Bounds are widened by this share to cover floating-point error.
 _SAFETY = 1e-12
 # A number must exceed a score by half a step to be rounded above it, and come within half a
@@ -64,8 +69,9 @@ class RaterIndex:
         self.sizes, self._layout = sizes, layout or sizes
         self._first_wave = hold_vectors(vectors)
         self.vectors, self.n_raters = self._first_wave.rows, self._first_wave.count
+        self._n_ratings = self._first_wave.totals["ratings"]
         self._later_waves: list[DataFrame] = []
-        self._sections: dict[tuple, Sections] = {}
+        self._waves: dict[tuple, tuple[Measured, list[Sections]]] = {}
         self._cut_waves()
         if self._later_waves:
             self._pivot_movie, self._front = self._telling_movies()
@@ -77,15 +83,16 @@ class RaterIndex:
         """
         users = queries.rows.withColumnRenamed(queries.rows.columns[0], "query_id")
         load = queries.totals["ratings"] + queries.count * goal.k
-        shape = self._shape(self._first_wave.totals["ratings"], load)
+        first_wave, later_waves = self._waves_for(goal)
+        shape = self._shape(first_wave.totals["ratings"], load)
         everyone = users.withColumns({"section": F.lit(0), "floor": F.lit(goal.lowest_score)})
-        first_raters = self._first_wave.rows.withColumn("section", F.lit(0))
+        first_raters = first_wave.rows.withColumn("section", F.lit(0))
         found = _visit(goal, everyone, first_raters, [shape])
         if shape.blocks > 1:
             found = merge_findings(found, goal)
 
-        for number in range(len(self._later_waves)):
-            found, wave = materialize(found), self._sections_of(number, goal)
+        for wave in later_waves:
+            found = materialize(found)
             visits = self._route(users, found, wave, goal)
             per_section = visits.groupBy("section").agg(F.sum(F.col("n_ratings") + goal.k))
             loads = dict(per_section.collect())
@@ -119,12 +126,26 @@ class RaterIndex:
         front = movies.orderBy("movie_id").limit(_FRONT_LENGTH).select("movie_id", "top")
         return pivot, [movie.asDict() for movie in front.collect()]
 
-    def _sections_of(self, wave: int, goal: Goal) -> Sections:
-        if (wave, goal.weighting) not in self._sections:
-            self._sections[wave, goal.weighting] = bounds.cut_sections(
-                self._later_waves[wave], goal, self._pivot_movie, self._layout.section
-            )
-        return self._sections[wave, goal.weighting]
+    def _waves_for(self, goal: Goal) -> tuple[Measured, list[Sections]]:
+        """The first wave, and the later ones cut into sections."""
+        wants_outliers = (goal.items, goal.weighting) == ("raters", "distance")
+        if (key := (goal.weighting, wants_outliers)) not in self._waves:
+            first, later, size = self._first_wave, self._later_waves, self._layout.section
+            if wants_outliers and later:
+                first, later = self._outliers_first()
+            sections = [bounds.cut_sections(wave, goal, self._pivot_movie, size) for wave in later]
+            self._waves[key] = first, sections
+        return self._waves[key]
+
+    def _outliers_first(self) -> tuple[Measured, list[DataFrame]]:
+        """The waves, with up to about a block of outlying raters moved into the first."""
+        share = min(1 / self._layout.growth, 0.5 * self._layout.block / self._n_ratings)
+        longest = _LONGEST_OUTLIER * self._n_ratings / self.n_raters
+        is_outlying = bounds.is_outlying(self.vectors, self._pivot_movie, share, longest)
+        first = self._first_wave.rows
+        for wave in self._later_waves:
+            first = first.union(wave.where(is_outlying))
+        return hold_vectors(first), [wave.where(~is_outlying) for wave in self._later_waves]
 
     def _shape(self, of_raters: int, of_users: int) -> Shape:
         return Shape(of_raters / self.sizes.block, of_users / self.sizes.batch)
@@ -139,10 +160,11 @@ class RaterIndex:
         )
         of_user = [trait.alias(name) for name, trait in bounds.traits(self._pivot_movie).items()]
         needed = F.filter(wave.summaries, lambda one: self._is_needed(one, goal, F.col("floor")))
+        tie_rating = self._tie_rating(goal, wave)
         routed = materialize(
             users.join(lists, "query_id", "left")
             .withColumn("floor", F.coalesce("floor", F.lit(goal.lowest_score)))
-            .withColumns({"traits": F.struct(*of_user), "tie_rating": self._tie_rating(goal)})
+            .withColumns({"traits": F.struct(*of_user), "tie_rating": tie_rating})
             .select(*users.columns, "floor", needed["section"].alias("sections"))
         )
         return routed.withColumn("section", F.explode("sections")).drop("sections")
@@ -155,7 +177,7 @@ class RaterIndex:
         reach_of_ties = F.least(reach, F.col("tie_rating") * weight * (1 + _SAFETY))
         return (reach >= floor + _TO_BEAT) | (reach_of_ties >= floor + _TO_TIE)
 
-    def _tie_rating(self, goal: Goal) -> Column:
+    def _tie_rating(self, goal: Goal, wave: Sections) -> Column:
         """The top rating of any item that would get on a user's list by a mere tie.
 
         Most lists on a large corpus consist of ties at the top of the scale, so this is what
@@ -164,7 +186,8 @@ class RaterIndex:
         if goal.weighting == "similarity":
             return F.lit(_INFINITY)
         if goal.items == "raters":
-            return F.lit(-_INFINITY)
+            comes_later = F.col("last_item") < F.lit(wave.first_id)
+            return F.when(comes_later, -_INFINITY).otherwise(_INFINITY)
 
         def is_rival(movie: Column) -> Column:
             taken = [F.array_contains(ids, movie["movie_id"]) for ids in ("listed", "movie_ids")]

@@ -166,6 +166,23 @@ def test_distance_lists_skip_most_of_the_corpus(spark, work, hot_movie):
     assert sum(work) < 0.4 * batches * blocks
 
 
+def test_the_least_similar_raters_are_met_first_whatever_their_ids(spark, work):
+    raters = {id_: {0: 4.0, 1 + id_ // 200: 3.0, 1000 + id_: 2.0} for id_ in range(300)}
+    raters |= {id_: {1000 + id_: 2.0} for id_ in range(300, 312)}
+    index = RaterIndex(rating_vectors(frame(spark, raters, "rater_id"), "rater_id"), SMALL)
+
+    def listed(users):
+        queries = hold_vectors(rating_vectors(frame(spark, users, "user_id"), "user_id"))
+        found = rows_of(index.search(queries, GOALS[2]).select(COMPARED))
+        assert_same_rows(found, brute_force(users, raters, GOALS[2]))
+        return [row[2] for row in found]
+
+    assert listed({7: {0: 5.0, 900: 3.0}}) == [300, 301, 302, 303, 304]
+    assert not any(work[1:])
+    # Raters who were met first still lose their ties to smaller ids.
+    assert listed({8: {1: 5.0}}) == [200, 201, 202, 203, 204]
+
+
 def test_a_tolerance_saves_work_and_bounds_the_loss(spark, work, monkeypatch):
     monkeypatch.setattr(tolerant, "_LAYOUT", SMALL)
     users, raters = world("hot movie")
