@@ -1,11 +1,14 @@
 """Which stored rows count as ratings, and the simple shapes built from them."""
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starfold import rules
 from starfold.functions.columns import draw, first_match
 from starfold.functions.numbers import is_finite
+from starfold.operators.grouping import map_groups
 from starfold.operators.joins import lookup
 from starfold.operators.ordering import first_per_key
 from starfold.sources.checkpoints import materialize
@@ -41,23 +44,27 @@ def rating_vectors(ratings: DataFrame, person: str, above: int = 0) -> DataFrame
 
     Columns: the person, n_ratings, movie_ids, ratings and the Euclidean norm.
     """
-    return (
-        ratings.groupBy(person)
-        .agg(
-            F.count("*").alias("n_ratings"),
-            F.collect_list(F.struct("movie_id", "rating")).alias("entries"),
-            F.sqrt(F.sum(F.col("rating") * F.col("rating"))).alias("norm"),
-        )
-        .where(F.col("n_ratings") > above)
-        .withColumn("entries", F.sort_array("entries"))
-        .select(
-            person,
-            "n_ratings",
-            F.col("entries.movie_id").alias("movie_ids"),
-            F.col("entries.rating").alias("ratings"),
-            "norm",
-        )
-    )
+    rows = ratings.select(person, "movie_id", "rating")
+    of_person, of_movie, of_rating = (kind for _, kind in rows.dtypes)
+    columns = {
+        person: of_person,
+        "n_ratings": "bigint",
+        "movie_ids": f"array<{of_movie}>",
+        "ratings": f"array<{of_rating}>",
+        "norm": "double",
+    }
+
+    def gather(batch: pa.RecordBatch, sizes: np.ndarray) -> pa.RecordBatch:
+        order, is_kept = [(name, "ascending") for name in batch.column_names], sizes > above
+        batch = batch.filter(is_kept.repeat(sizes)).sort_by(order, null_placement="at_start")
+        sizes, starts = sizes[is_kept], np.concatenate([[0], np.cumsum(sizes[is_kept])])
+        lists = [pa.ListArray.from_arrays(starts, batch[name]) for name in ("movie_id", "rating")]
+        squares = np.square(batch["rating"].fill_null(0).to_numpy(), dtype=float)
+        people, sums = batch[person].take(starts[:-1]), np.add.reduceat(squares, starts[:-1])
+        return pa.record_batch([people, sizes, *lists, np.sqrt(sums)], list(columns))
+
+    schema = ", ".join(f"`{name}` {kind}" for name, kind in columns.items())
+    return map_groups(rows, person, gather, schema)
 
 
 def active_ratings(corpus: DataFrame, above: int = rules.ACTIVE_RATER_ABOVE) -> DataFrame:

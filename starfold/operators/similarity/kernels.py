@@ -4,6 +4,7 @@ Pairs of people exist only as entries of a NumPy array. What leaves the task is
 per user.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -19,11 +20,11 @@ from starfold.operators.similarity.arrays import SCORE_STEP, SparseRows, flat, o
 _PROBE = 32
 # Weighs reading tied ratings by movie against reading them by rater. Found by timing both.
 _SCAN_COST = 8
-# A movie that this share of a tile's pairs have in common goes into the matrix product.
-_DENSE_FROM = 0.003
-# Entries of a dense matrix, be it of movies or of users against the raters, and its most rows.
-_DENSE_ENTRIES = 1 << 23
-_DENSE_ROWS = 256
+# A movie that this share of a block's raters rated gets a row of a dense matrix.
+_DENSE_FROM = 0.008
+# The bytes of that matrix, and its most rows.
+_DENSE_BYTES = 3 << 24
+_DENSE_ROWS = 1024
 # The most pairs and the most users that are ranked together.
 _GROUP_ENTRIES = 1 << 22
 _GROUP_USERS = 64
@@ -302,41 +303,71 @@ class _Group:
         return counts[place]
 
 
-def _dot_products(users: SparseRows, by_movie: SparseRows) -> Iterator[tuple[np.ndarray, ...]]:
+class _CommonMovies:
+    """A row with every rater's rating for each of the ``wanted`` movies that many have rated.
+
+    A user's dot products read only the rows of their own movies. Half stars are held doubled, a
+    byte each, and the rows that the user rated alike are added up before they are multiplied.
+    """
+
+    def __init__(self, block: _RaterBlock, wanted: np.ndarray):
+        by_movie, self.peak = block.by_movie, block.peak
+        self.kind, n_raters = by_movie.values.dtype.type, by_movie.width
+        # A byte holds the sum of ``run`` rows.
+        held, self.scale, self.run = self.kind, 1, _DENSE_ROWS
+        if self.kind is np.float32 and (run := int(np.iinfo(np.int8).max // (2 * self.peak))):
+            held, self.scale, self.run = np.int8, 2, run
+        n_rows = min(_DENSE_BYTES // (n_raters * np.dtype(held).itemsize), _DENSE_ROWS)
+        common = wanted[np.argsort(-by_movie.lengths[wanted], kind="stable")[:n_rows]]
+        self.movies = common[by_movie.lengths[common] > _DENSE_FROM * n_raters]
+        self.rows = dict(zip(self.movies.tolist(), np.zeros((len(self.movies), n_raters), held)))
+        for movie, row in self.rows.items():
+            raters, ratings = by_movie.row(movie)
+            row[raters] = self.scale * ratings
+
+    def write_dots(self, movies: np.ndarray, ratings: np.ndarray, out: np.ndarray) -> None:
+        """Fill ``out`` with the dot products of every rater and a user's ratings of such movies."""
+        alike, largest = defaultdict(list), 0.0
+        for movie, rating in zip(movies.tolist(), (self.scale * ratings).tolist()):
+            alike[rating].append(self.rows[movie])
+            largest += abs(rating) * self.scale * self.peak
+        wide = np.int16 if self.scale > 1 and largest < 1 << 15 else self.kind
+        dots = np.zeros(len(out), wide)
+        for rating, rows in alike.items():
+            for at in range(0, len(rows), self.run):
+                products = reduce(np.add, rows[at : at + self.run]).astype(wide)
+                products *= wide(rating)
+                dots += products
+        out[:] = dots
+        out *= self.scale**-2
+
+
+def _dot_products(users: SparseRows, block: _RaterBlock) -> Iterator[tuple[np.ndarray, ...]]:
     """The numbers of a few users at a time, and their dot products with every rater.
 
-    The movies that many pairs share go through a matrix product. The others are added one by one.
+    The movies that many have rated are added as whole rows, and the others rating by rating.
     """
-    n_users, n_raters, kind = len(users.lengths), by_movie.width, by_movie.values.dtype
-    n_rows = np.clip(_DENSE_ENTRIES // n_raters, 1, _DENSE_ROWS)
-    n_pairs = np.bincount(users.columns, minlength=users.width) * by_movie.lengths
-    common = np.argsort(-n_pairs, kind="stable")[:n_rows]
-    common = common[n_pairs[common] > _DENSE_FROM * n_users * n_raters]
-    dense, place = np.zeros((len(common), n_raters), kind), np.full(users.width, -1)
-    for at, movie in enumerate(common):
-        raters, ratings = by_movie.row(movie)
-        dense[at, raters], place[movie] = ratings, at
-    is_common = place[users.columns] >= 0
+    users, by_movie = users.only(users.values != 0), block.by_movie
+    n_users, n_raters = len(users.lengths), by_movie.width
+    common = _CommonMovies(block, np.unique(users.columns))
+    is_common = np.isin(users.columns, common.movies)
     of_common, of_rare = users.only(is_common), users.only(~is_common)
 
-    room = np.empty((min(n_rows, n_users), n_raters), kind)
     step = np.clip(_GROUP_ENTRIES // max(n_raters, users.width), 1, _GROUP_USERS)
-    for first in range(0, n_users, n_rows):
-        rows = np.arange(first, min(first + n_rows, n_users))
-        own = np.zeros((len(rows), len(common)), kind)
-        user, movie, rating = of_common.take(rows, rows - first)
-        own[user, place[movie]] = rating
-        products = np.matmul(own, dense, out=room[: len(rows)])
-        for at in range(0, len(rows), step):
-            group, dots = rows[at : at + step], products[at : at + step]
-            row, movie, rating = of_rare.take(group, np.arange(len(group)) * n_raters)
-            lengths = by_movie.lengths[movie]
-            for run in arrays.runs(lengths):
-                places, rater, theirs = by_movie.take(movie[run], row[run])
-                places += rater
-                theirs *= rating[run].repeat(lengths[run])
-                np.add.at(dots.reshape(-1), places, theirs)
-            yield group, dots
+    room = np.empty((min(step, n_users), n_raters), common.kind)
+    for first in range(0, n_users, step):
+        group = np.arange(first, min(first + step, n_users))
+        dots = room[: len(group)]
+        for user, own in zip(group, dots):
+            common.write_dots(*of_common.row(user), own)
+        row, movie, rating = of_rare.take(group, np.arange(len(group)) * n_raters)
+        lengths = by_movie.lengths[movie]
+        for run in arrays.runs(lengths):
+            places, rater, theirs = by_movie.take(movie[run], row[run])
+            places += rater
+            theirs *= rating[run].repeat(lengths[run])
+            np.add.at(dots.reshape(-1), places, theirs)
+        yield group, dots
 
 
 def _exact_type(queries: pa.Table, raters: pa.Table) -> type:
@@ -367,7 +398,7 @@ def _tile_lists(goal: Goal, queries: pa.Table, raters: pa.Table) -> Iterator[tup
     ratings = flat(queries, "ratings")[known].astype(kind)
     users = SparseRows(lengths, movie, ratings, len(block.movie_ids))
     query_ids, norms, floors = (queries[name].to_numpy() for name in ("query_id", "norm", "floor"))
-    for rows, dots in _dot_products(users, block.by_movie):
+    for rows, dots in _dot_products(users, block):
         group = _Group(goal, block, dots, norms[rows], users.take(rows, rows - rows[0])[:2])
         for user, *columns in group.lists(floors[rows]):
             yield query_ids[rows[user]], *columns

@@ -142,3 +142,17 @@ def test_lists_of_raters_are_ranked_together_without_a_floor(monkeypatch, weight
     monkeypatch.setattr(kernels._Group, "_alone", lambda *_: pytest.fail("searched alone"))
     found = kernels.search_tile(goal, queries, vector_table(raters, "rater_id")).select(COMPARED)
     assert_same_rows(rows_of(found), brute_force(users, raters, goal))
+
+
+@pytest.mark.parametrize("stars", [[4.5, 5.0], [-7.5, 0.0, 0.5, 7.5], [1.0, 63.5], [1.0, 64.0]])
+def test_common_movies_are_not_read_rating_by_rating(entries_read, stars):
+    def rated(n_movies):
+        return dict(enumerate(rng.choice(stars, n_movies).tolist()))
+
+    rng, goal = np.random.default_rng(0), Goal("raters", "similarity", 2)
+    raters = {rater: rated(600) for rater in range(60)}
+    users = {user: rated(600 if user % 4 else 30) for user in range(20)}
+    queries = vector_table(users, "query_id", floor=[goal.lowest_score] * len(users))
+    found = kernels.search_tile(goal, queries, vector_table(raters, "rater_id")).select(COMPARED)
+    assert_same_rows(rows_of(found), brute_force(users, raters, goal))
+    assert sum(entries_read) < 3 * 600 * len(raters)
