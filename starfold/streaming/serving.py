@@ -48,7 +48,10 @@ def stream_queue_to_pages(
     if entries.count or not data.has("page_queue"):
         affected = entries.rows if data.has("page_queue") else users
         data.commit(_queueing(data, entries.rows, affected.select("user_id")))
-        _serve(data, raters)
+        # A job that only catches up serves these users with its first batch, or at its end,
+        # rather than build pages that the batch replaces. A lasting one may wait long for a batch.
+        if feed.every:
+            _serve(data, raters)
 
     def step(steps: DataFrame) -> dict[str, Change]:
         touched = measure(steps.select(PAIR).distinct())

@@ -151,6 +151,20 @@ def test_queue_to_pages(spark, follow, hostile_tables, store):
     )
 
 
+def test_catching_up_in_one_batch_scores_and_builds_pages_once(
+    spark, hostile_tables, store, monkeypatch
+):
+    def spy(data, changes, *notes):
+        written.extend(changes)
+        return commit(data, changes, *notes)
+
+    written, commit = [], Store.commit
+    monkeypatch.setattr(Store, "commit", spy)
+    pages = stream_queue_to_pages(spark, hostile_tables, store)
+    assert written.count("app_users") == written.count("recommendation_pages") == 1
+    assert pages.where("is_fresh AND trigger_event_id IS NULL").count()
+
+
 def test_rating_import(spark, follow, hostile_tables, store):
     added = follow(corpus.stream_import_ratings, "rating_lines", in_order("rating_lines"))
     assert_matches_sql(added, final.IMPORTED_RATINGS, hostile_tables)
